@@ -10,16 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from harmonia.functions.text import has_special_char
-from harmonia.operators import quality
+from harmonia.functions.text import WHITESPACE_CLASS
+from harmonia.operators import conform, demand, fx, graph, history, lineage, masters, quality, sales
 from harmonia.operators.joins import find_hot_keys
 from harmonia.operators.transform import constant_enrich as add_constants
 from harmonia.operators.transform import null_out_matches, union_all
 from harmonia.plans import curation
 from harmonia.session import materialize
 from harmonia.schema import (
-    MATERIAL_CHECKED_COLUMNS, MATERIAL_COLUMNS, VENDOR_CHECKED_COLUMNS, VENDOR_COLUMNS,
-    VENDOR_OPTIONAL_COLUMNS,
+    FX_DATA_COLUMNS, MATERIAL_CHECKED_COLUMNS, MATERIAL_COLUMNS, MATERIAL_OUTPUT_COLUMNS,
+    VENDOR_CHECKED_COLUMNS, VENDOR_COLUMNS,
 )
 from harmonia.sources.tables import read_named_table, snapshot_rows
 
@@ -203,3 +203,147 @@ def vendor_coverage_by_plant(spark: SparkSession, folder: str) -> DataFrame:
                     .alias("rows_without_vendor"),
                     (F.col("rows_with_vendor") / F.col("published_rows") * 100)
                     .alias("coverage_pct")))
+
+
+# --- material history -------------------------------------------------------------------------
+
+def _tagged_materials(spark: SparkSession, folder: str) -> DataFrame:
+    return history.with_snapshot_tag(_materials(spark, folder))
+
+
+def material_current(spark: SparkSession, folder: str) -> DataFrame:
+    """Current material table: per part and plant, the latest snapshot's row."""
+    rows = _tagged_materials(spark, folder).where(F.col("O8_PART_NO").isNotNull())
+    cur = history.current_rows(rows, ["O8_PART_NO", "PLANT_CODE"], MATERIAL_COLUMNS)
+    rest = [c for c in MATERIAL_COLUMNS if c not in ("O8_PART_NO", "PLANT_CODE")]
+    return cur.select("O8_PART_NO", "PLANT_CODE", *rest, "first_tag", "last_tag")
+
+
+def material_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
+    """Parts added, removed or changed between consecutive snapshots."""
+    rows = _tagged_materials(spark, folder).where(F.col("O8_PART_NO").isNotNull())
+    return history.snapshot_diff(rows, ["O8_PART_NO", "PLANT_CODE"], MATERIAL_COLUMNS)
+
+
+def material_version_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Part and plant pairs with several curated versions, naming the differing columns."""
+    cur = curated_materials(spark, folder).where(F.col("PartNumber").isNotNull())
+    return history.version_conflicts(cur, ["PartNumber", "PlantCode"], MATERIAL_OUTPUT_COLUMNS)
+
+
+def replacement_part_resolution(spark: SparkSession, folder: str) -> DataFrame:
+    """Each part's replacement chain followed to its final successor."""
+    rows = _tagged_materials(spark, folder).where(F.col("O8_PART_NO").isNotNull())
+    per_tag = rows.groupBy("O8_PART_NO", "snapshot_tag").agg(
+        F.min("O8_REPLACEMENT_PART").alias("succ"))
+    latest = per_tag.groupBy("O8_PART_NO").agg(F.max_by("succ", "snapshot_tag").alias("succ"))
+    successors = latest.where(F.col("succ").isNotNull()).select(
+        F.col("O8_PART_NO").alias("node"), "succ")
+    nodes = rows.select(F.col("O8_PART_NO").alias("node"))
+    resolved = graph.resolve_successors(successors, nodes)
+    return resolved.select(F.col("node").alias("O8_PART_NO"), F.col("final").alias("final_part"),
+                           "hops", "status")
+
+
+def vendor_duplicate_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Vendor accounts grouped with those sharing an account or a normalised name and postal code."""
+    v = _vendors(spark, folder)
+    name = F.regexp_replace(F.lower("VENDOR_NAME_1"), r"[^\p{L}\p{Nd}]", "")
+    postal = F.regexp_replace(F.upper("VENDOR_POSTAL_CODE"), f"[{WHITESPACE_CLASS}]", "")
+    link = F.when((F.length(name) > 0) & (F.length(postal) > 0),
+                  F.concat(name, F.lit("\u0001"), postal))
+    members = v.where(F.col("VENDOR_OR_CREDITOR_ACCOUNT_NO").isNotNull()).select(
+        F.col("VENDOR_OR_CREDITOR_ACCOUNT_NO").alias("member"), link.alias("link"))
+    labels = graph.connected_labels(members)
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "label").select(
+        F.col("member").alias("VENDOR_OR_CREDITOR_ACCOUNT_NO"), F.col("label").alias("cluster_id"),
+        "cluster_size")
+
+
+def lead_time_quantiles_by_plant(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile lead time per plant."""
+    return conform.lead_time_quantiles(curated_materials(spark, folder))
+
+
+def conform_material_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Curated materials with sizes, lead times, price, dates and the active flag typed."""
+    return conform.conform(curated_materials(spark, folder), conform.material_conversions())
+
+
+# --- exchange rates ---------------------------------------------------------------------------
+
+def _fx(spark: SparkSession, folder: str) -> DataFrame:
+    return read_named_table(spark, folder, "fx_rate_feed")
+
+
+def conform_fx_types(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed exchange-rate rows."""
+    return fx.conform_fx(_fx(spark, folder))
+
+
+def fx_rate_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """One current rate per key, the latest landed file winning."""
+    return fx.upsert_rates(_fx(spark, folder))
+
+
+def fx_monthly_rate_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly mean, lowest and highest rate per type and currency pair."""
+    return fx.monthly_rate_summary(fx.upsert_rates(_fx(spark, folder)))
+
+
+def fx_file_lineage(spark: SparkSession, folder: str, load_id: int = 1) -> DataFrame:
+    """Exchange-rate rows stamped with a load id, file name and the file time from the name."""
+    return lineage.stamp_lineage(_fx(spark, folder), load_id, FX_DATA_COLUMNS[1:])
+
+
+# --- transactions -----------------------------------------------------------------------------
+
+def _transactions(spark: SparkSession, folder: str) -> DataFrame:
+    return read_named_table(spark, folder, "pos_transactions")
+
+
+def routed_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction rows with their route from the file-name prefix."""
+    return sales.route_transactions(_transactions(spark, folder))
+
+
+def conform_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed transactions."""
+    return sales.conform_transactions(_transactions(spark, folder))
+
+
+def daily_site_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily transactions, amount and quantity per site and currency."""
+    return sales.daily_site_sales(sales.conform_transactions(_transactions(spark, folder)))
+
+
+def transactions_in_reporting_currency(spark: SparkSession, folder: str, rate_type: str = "1000",
+                                       target: str = "USD") -> DataFrame:
+    """Transaction amounts converted at the latest rate on or before the sale date."""
+    typed = sales.conform_transactions(_transactions(spark, folder))
+    return sales.to_reporting_currency(typed, fx.upsert_rates(_fx(spark, folder)), rate_type,
+                                       target)
+
+
+# --- customers, hierarchy, demand -------------------------------------------------------------
+
+def current_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Current customer master, one row per customer code."""
+    return masters.current_customers(read_named_table(spark, folder, "customer_sheet"))
+
+
+def current_product_hierarchy(spark: SparkSession, folder: str) -> DataFrame:
+    """Current product hierarchy, one row per sub-category and country."""
+    return masters.current_product_hierarchy(read_named_table(spark, folder, "product_hierarchy"))
+
+
+def demand_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast error per plant and month."""
+    return demand.forecast_accuracy(read_named_table(spark, folder, "demand_forecast"))
+
+
+def demand_with_material_master(spark: SparkSession, folder: str) -> DataFrame:
+    """Demand rows with the matching current material attributes."""
+    return demand.demand_with_materials(read_named_table(spark, folder, "demand_forecast"),
+                                        material_current(spark, folder))
