@@ -15,7 +15,7 @@ from harmonia.operators import conform, demand, fx, graph, history, lineage, mas
 from harmonia.operators.joins import find_hot_keys
 from harmonia.operators.transform import constant_enrich as add_constants
 from harmonia.operators.transform import null_out_matches, union_all
-from harmonia.plans import curation
+from harmonia.plans import curation, stages
 from harmonia.session import materialize
 from harmonia.schema import (
     FX_DATA_COLUMNS, MATERIAL_CHECKED_COLUMNS, MATERIAL_COLUMNS, MATERIAL_OUTPUT_COLUMNS,
@@ -347,3 +347,8 @@ def demand_with_material_master(spark: SparkSession, folder: str) -> DataFrame:
     """Demand rows with the matching current material attributes."""
     return demand.demand_with_materials(read_named_table(spark, folder, "demand_forecast"),
                                         material_current(spark, folder))
+
+
+def control_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The control table with trimmed names and paths, one row per object."""
+    return stages.read_control_table(read_named_table(spark, folder, "control_objects"))
