@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from harmonia.functions.text import WHITESPACE_CLASS
-from harmonia.operators import conform, demand, fx, graph, history, lineage, masters, quality, sales
+from harmonia.operators import (
+    conform, demand, forecast, fx, graph, history, lineage, masters, quality, sales,
+)
 from harmonia.operators.joins import find_hot_keys
 from harmonia.operators.transform import constant_enrich as add_constants
 from harmonia.operators.transform import null_out_matches, union_all
@@ -352,3 +354,8 @@ def demand_with_material_master(spark: SparkSession, folder: str) -> DataFrame:
 def control_table(spark: SparkSession, folder: str) -> DataFrame:
     """The control table with trimmed names and paths, one row per object."""
     return stages.read_control_table(read_named_table(spark, folder, "control_objects"))
+
+
+def demand_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted monthly demand for the material, customer and plant months with no actual yet."""
+    return forecast.forecast_open_months(read_named_table(spark, folder, "demand_forecast"))
