@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 INT_MIN, INT_MAX = -2147483648, 2147483647
@@ -34,7 +34,8 @@ def jdbc_table_export(df: DataFrame, url: str, table: str, narrow: list[str],
     """
     ok, rejects = split_int_range(df, narrow)
     rejects.write.mode("overwrite").parquet(reject_path)
-    counted = ok.observe("exported", F.count(F.lit(1)).alias("rows"))
+    obs = Observation("exported")
+    counted = ok.observe(obs, F.count(F.lit(1)).alias("rows"))
     (counted.write.format("jdbc").mode("overwrite").option("url", url).option("dbtable", table)
      .option("truncate", "true").options(**(options or {})).save())
-    return ok.count()
+    return int(obs.get["rows"])
