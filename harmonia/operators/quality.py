@@ -89,14 +89,27 @@ def _text_columns(df: DataFrame, columns: list[str] | None) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
 
 
-def question_mark_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def row_count(df: DataFrame) -> DataFrame:
+    """One row: total_rows."""
+    return df.agg(F.count(F.lit(1)).alias("total_rows"))
+
+
+def pattern_profile(df: DataFrame, pattern: str, columns: list[str] | None = None,
+                    regex: bool = True) -> DataFrame:
     """Per column with a match: column_name, matched_rows, total_rows, pct.
 
-    A cell matches when it contains '?'; NULL cells count in the total only.
+    A cell matches when the regular expression ``pattern`` finds a match in it
+    (or, with ``regex=False``, when it contains ``pattern``); NULL cells count
+    in the total only. One aggregate pass computes every column.
     """
     cols = _text_columns(df, columns)
+
+    def matches(c: str) -> Column:
+        hit = F.col(c).rlike(pattern) if regex else F.col(c).contains(pattern)
+        return F.coalesce(hit, F.lit(False))
+
     aggs = [F.count(F.lit(1)).alias("total_rows")]
-    aggs += [F.count_if(contains_question_mark(c)).alias(f"m{i}") for i, c in enumerate(cols)]
+    aggs += [F.count_if(matches(c)).alias(f"m{i}") for i, c in enumerate(cols)]
     one = df.agg(*aggs)
     exploded = one.select("total_rows", F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"m{i}").alias("matched_rows"))
@@ -107,6 +120,17 @@ def question_mark_profile(df: DataFrame, columns: list[str] | None = None) -> Da
                      * 100).alias("pct")))
 
 
+def pattern_columns(df: DataFrame, pattern: str, columns: list[str] | None = None,
+                    regex: bool = True) -> DataFrame:
+    """The columns having at least one cell that matches ``pattern``."""
+    return pattern_profile(df, pattern, columns, regex).select("column_name")
+
+
+def question_mark_profile(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Per column with a cell containing '?': column_name, matched_rows, total_rows, pct."""
+    return pattern_profile(df, "?", columns, regex=False)
+
+
 def question_mark_columns(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """The columns having at least one cell that contains '?'."""
     return question_mark_profile(df, columns).select("column_name")
