@@ -78,50 +78,49 @@ def snapshot_diff(rows: DataFrame, key: list[str], columns: list[str],
     """Keys added, removed or changed between each snapshot tag and the one before it.
 
     A key's content in a tag is its set of distinct rows over ``columns``.
-    ``changed_columns`` names the columns whose value sets differ (empty for
-    added and removed keys). Tags order as text.
+    Rows are shuffled once, hashed on the key; in each task the rows of a key
+    and tag are gathered into one sorted array, and ``lag``/``lead`` over the
+    key's tags find what it held in the neighbouring snapshots, so no join of
+    the history with itself is needed. ``changed_columns`` names the columns
+    whose value sets differ (empty for added and removed keys). Tags order as text.
     """
-    distinct = rows.select(tag, *columns).dropDuplicates()
-    per_key = distinct.groupBy(tag, *key).agg(
-        F.array_sort(F.collect_set(F.struct(*[F.col(c) for c in columns]))).alias("__rows"),
-        *[_value_set(c).alias(f"__s{i}") for i, c in enumerate(columns)])
-
-    # One row per snapshot tag: as many as there are snapshots, so broadcasting is safe.
-    tags = distinct.select(tag).distinct()
+    row = F.struct(*[F.col(c) for c in columns])
+    per_key = (rows.repartition(*[F.col(k) for k in key])
+               .groupBy(*key, tag)
+               .agg(F.array_sort(F.array_distinct(F.collect_list(row))).alias("rows")))
+    by_key = Window.partitionBy(*[F.col(k) for k in key]).orderBy(tag)
+    walked = (per_key.withColumn("lag_tag", F.lag(tag).over(by_key))
+              .withColumn("lag_rows", F.lag("rows").over(by_key))
+              .withColumn("lead_tag", F.lead(tag).over(by_key)))
+
+    # One row per snapshot tag (as many as there are snapshots), so broadcasting is safe.
+    tags = rows.select(tag).distinct()
     order = Window.orderBy(tag)
-    tag_pairs = tags.select(F.col(tag).alias("t"), F.lag(tag).over(order).alias("p"),
-                            F.lead(tag).over(order).alias("n"))
-
-    cur = per_key.join(F.broadcast(tag_pairs), per_key[tag] == tag_pairs["t"]) \
-        .where(F.col("p").isNotNull()).drop("t", "n")
-    prv = per_key.join(F.broadcast(tag_pairs), per_key[tag] == tag_pairs["t"]) \
-        .where(F.col("n").isNotNull()).drop("t", "p")
-    cur_cols = {c: f"c_{c}" for c in cur.columns}
-    prv_cols = {c: f"p_{c}" for c in prv.columns}
-    cur = cur.select(*[F.col(c).alias(a) for c, a in cur_cols.items()])
-    prv = prv.select(*[F.col(c).alias(a) for c, a in prv_cols.items()])
-    cond = F.col(f"c_{tag}") == F.col("p_n")
-    for k in key:
-        cond = cond & F.col(f"c_{k}").eqNullSafe(F.col(f"p_{k}"))
-    joined = cur.join(prv, cond, "full_outer")
-
-    in_cur = F.col(f"c_{tag}").isNotNull()
-    in_prv = F.col(f"p_{tag}").isNotNull()
-    change = (F.when(in_cur & ~in_prv, F.lit("added"))
-              .when(~in_cur & in_prv, F.lit("removed"))
-              .when(F.col("c___rows") != F.col("p___rows"), F.lit("changed")))
-    changed_cols = F.when(
-        in_cur & in_prv,
-        F.filter(F.array(*[F.when(F.col(f"c___s{i}") != F.col(f"p___s{i}"), F.lit(c))
-                           for i, c in enumerate(columns)]), lambda x: x.isNotNull())
-    ).otherwise(F.array().cast("array<string>"))
-    out = joined.select(
-        F.coalesce(F.col(f"c_{tag}"), F.col("p_n")).alias("snapshot_tag"),
-        F.coalesce(F.col("c_p"), F.col(f"p_{tag}")).alias("previous_tag"),
-        *[F.when(in_cur, F.col(f"c_{k}")).otherwise(F.col(f"p_{k}")).alias(k) for k in key],
-        change.alias("change_type"),
-        changed_cols.alias("changed_columns"))
-    return out.where(F.col("change_type").isNotNull())
+    tag_pairs = tags.select(F.col(tag).alias("__t"), F.lag(tag).over(order).alias("__p"),
+                            F.lead(tag).over(order).alias("__n"))
+    linked = walked.join(F.broadcast(tag_pairs), walked[tag] == tag_pairs["__t"])
+
+    def values(side: str, c: str) -> Column:
+        return F.array_sort(F.array_distinct(F.transform(
+            F.col(side), lambda r: F.struct(r[c].alias("v")))))
+
+    held_before = F.col("lag_tag").isNotNull() & (F.col("lag_tag") == F.col("__p"))
+    differs = F.col("rows") != F.col("lag_rows")
+    changed_cols = F.filter(
+        F.array(*[F.when(values("rows", c) != values("lag_rows", c), F.lit(c)) for c in columns]),
+        lambda x: x.isNotNull())
+    none = F.array().cast("array<string>")
+    here = F.when(F.col("__p").isNotNull(), F.struct(
+        F.col(tag).alias("snapshot_tag"), F.col("__p").alias("previous_tag"),
+        F.when(~held_before, F.lit("added")).when(differs, F.lit("changed")).alias("change_type"),
+        F.when(held_before & differs, changed_cols).otherwise(none).alias("changed_columns")))
+    gone = F.when(F.col("__n").isNotNull()
+                  & (F.col("lead_tag").isNull() | (F.col("lead_tag") != F.col("__n"))), F.struct(
+        F.col("__n").alias("snapshot_tag"), F.col(tag).alias("previous_tag"),
+        F.lit("removed").alias("change_type"), none.alias("changed_columns")))
+    events = linked.select(*key, F.explode(F.array(here, gone)).alias("e"))
+    return (events.where(F.col("e").isNotNull() & F.col("e.change_type").isNotNull())
+            .select("e.snapshot_tag", "e.previous_tag", *key, "e.change_type", "e.changed_columns"))
 
 
 def version_conflicts(df: DataFrame, key: list[str], columns: list[str]) -> DataFrame:
@@ -129,15 +128,18 @@ def version_conflicts(df: DataFrame, key: list[str], columns: list[str]) -> Data
 
     ``versions`` counts distinct rows over ``columns`` (NULL equal to NULL);
     a column differs when it holds more than one distinct value in the key's
-    rows, NULL counting as a value.
+    rows, NULL counting as a value. One shuffle on the key: each task keeps a
+    partial set of distinct rows per key, and the sets are merged.
     """
     others = [c for c in columns if c not in key]
-    distinct = df.select(*columns).dropDuplicates()
-    grouped = distinct.groupBy(*key).agg(
-        F.count(F.lit(1)).alias("versions"),
-        *[F.size(F.collect_set(F.struct(F.col(c).alias("v")))).alias(f"__n{i}")
-          for i, c in enumerate(others)])
-    differing = F.filter(F.array(*[F.when(F.col(f"__n{i}") > 1, F.lit(c))
-                                   for i, c in enumerate(others)]), lambda x: x.isNotNull())
-    return grouped.where(F.col("versions") > 1).select(
-        *key, "versions", differing.alias("differing_columns"))
+    grouped = df.groupBy(*key).agg(
+        F.collect_set(F.struct(*[F.col(c) for c in others])).alias("__rows"))
+
+    def distinct_values(c: str) -> Column:
+        return F.size(F.array_distinct(F.transform("__rows", lambda r: F.struct(r[c].alias("v")))))
+
+    differing = F.filter(F.array(*[F.when(distinct_values(c) > 1, F.lit(c)) for c in others]),
+                         lambda x: x.isNotNull())
+    return grouped.where(F.size("__rows") > 1).select(
+        *key, F.size("__rows").cast("bigint").alias("versions"),
+        differing.alias("differing_columns"))
