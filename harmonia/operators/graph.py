@@ -2,7 +2,7 @@
 
 Both algorithms are rounds of joins and aggregations over edge tables. Each
 round's result is checkpointed to the shared folder so lineage stays short and
-a lost executor costs one round, and the only values reaching the driver are
+a lost executor costs one round, and the only values reaching the Spark driver are
 per-round counts used to detect convergence.
 """
 

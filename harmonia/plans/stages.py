@@ -102,7 +102,7 @@ def object_paths(control: DataFrame, names: list[str], root: str = "") -> dict[s
 
     Raises before anything is written when a name is missing from the control
     table, listed twice there, or has no handling rule. Only the listed
-    objects' rows (one each) reach the driver.
+    objects' rows (one each) reach the Spark driver.
     """
     unknown = [n for n in names if n not in OBJECT_RULES]
     if unknown:

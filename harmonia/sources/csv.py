@@ -117,7 +117,7 @@ def csv_drift_scan(spark: SparkSession, files: list[str], declared: list[str],
                    file_column: str | None = "source_file") -> DataFrame:
     """Read files whose headers differ in order and extent as one table aligned by name.
 
-    Files are grouped by their header (one small read per file on the driver);
+    Files are grouped by their header (one small read per file on the Spark driver);
     each group is one strict scan, and the groups are unioned by name. Output:
     the file name, the declared columns, then further header columns in order of
     first appearance; a column a file lacks is NULL for its rows.
