@@ -203,12 +203,10 @@ def validated_vendor_rows(spark: SparkSession, raw: str) -> DataFrame:
 def validate_vendors(spark: SparkSession, raw: str, acquisition: str,
                      file_name: str = VENDOR_ACQUISITION_FILE) -> int:
     """Keep complete vendor rows and write them as one named Parquet file; returns rows written."""
-    obs = Observation("valid_vendors")
     valid = completeness_filter(validated_vendor_rows(spark, raw)).select(
         *VENDOR_COLUMNS, *VENDOR_OPTIONAL_COLUMNS, "isValid")
-    single_file_parquet(valid.observe(obs, F.count(F.lit(1)).alias("rows")), acquisition,
-                        file_name)
-    return int(obs.get["rows"])
+    target = single_file_parquet(valid, acquisition, file_name)
+    return spark.read.parquet(target).count()
 
 
 def read_acquired_vendors(spark: SparkSession, acquisition: str,

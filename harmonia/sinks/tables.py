@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -77,23 +77,36 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType,
     return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
 
 
-def single_file_parquet(df: DataFrame, folder: str, file_name: str) -> str:
-    """Write ``df`` as one Parquet file named ``file_name`` inside ``folder``.
+def single_file_parquet(df: DataFrame, folder: str, file_name: str,
+                        max_single_file_rows: int = 5_000_000) -> str:
+    """Write ``df`` as Parquet named ``file_name`` inside ``folder``; returns the path.
 
-    The whole frame passes through one task, so use it for small dimension
-    tables only. An existing file of that name is kept under ``_previous/``.
+    The rows are first written in parallel to a staging folder, counting them
+    as they go. When there are at most ``max_single_file_rows`` they are
+    rewritten from that staging copy as one file of that name (one task reads
+    a small, bounded input); above the bound the staging folder itself takes
+    the name, so a growing dimension never funnels through one task. Spark
+    reads both layouts alike. An existing target is kept under ``_previous/``.
     """
     spark = df.sparkSession
     folder = folder.rstrip("/")
-    staging = fs.staging_path(f"{folder}/{file_name}")
-    df.repartition(1).write.mode("error").parquet(staging)
-    parts = fs.list_files(spark, staging, "part-*")
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one output file, found {len(parts)}")
     target = f"{folder}/{file_name}"
+    staging = fs.staging_path(target)
+    obs = Observation("single_file_rows")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("error").parquet(staging)
+    rows = int(obs.get["rows"])
     if fs.exists(spark, target):
         fs.rename(spark, target, fs.previous_version_path(target))
+    if rows > max_single_file_rows:
+        fs.rename(spark, staging, target)
+        return target
+    compact = fs.staging_path(target, "compact")
+    spark.read.parquet(staging).coalesce(1).write.mode("error").parquet(compact)
+    parts = fs.list_files(spark, compact, "part-*")
+    if len(parts) != 1:
+        raise RuntimeError(f"expected one output file, found {len(parts)}")
     fs.rename(spark, parts[0][0], target)
+    fs.remove_own(spark, compact)
     fs.remove_own(spark, staging)
     return target
 

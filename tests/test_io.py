@@ -184,3 +184,12 @@ def test_control_binding_fails_before_writing(spark):
         stages.object_paths(control, ["vendor_master_data"])
     with pytest.raises(ValueError):
         stages.object_paths(control, ["o8_master_data_archive"])
+
+
+def test_single_named_file_and_large_fallback(spark, scratch):
+    df = spark.range(0, 50, numPartitions=4).selectExpr("cast(id as string) as v")
+    small = tables.single_file_parquet(df, f"{scratch}/acq", "vendors.parquet")
+    assert os.path.isfile(small.replace("file:", ""))
+    big = tables.single_file_parquet(df, f"{scratch}/acq2", "vendors.parquet", max_single_file_rows=10)
+    assert os.path.isdir(big.replace("file:", ""))
+    assert spark.read.parquet(small).count() == spark.read.parquet(big).count() == 50
