@@ -37,7 +37,7 @@ from harmonia.sinks.tables import (
 )
 from harmonia.sources.csv import (
     RAW_DIALECT, SOURCE_DIALECT, CsvDialect, csv_drift_scan, csv_scan, header_columns,
-    matching_files,
+    landed_file_name, matching_files,
 )
 
 
@@ -124,25 +124,41 @@ def object_paths(control: DataFrame, names: list[str], root: str = "") -> dict[s
 
 # --- stage 1: landing -------------------------------------------------------------------------
 
+# Source files above this size are landed as a folder of part files written in parallel.
+LARGE_FILE_BYTES = 512 * 1024 * 1024
+
+
 def land_files(spark: SparkSession, source: str, raw: str, glob: str,
-               dialect: CsvDialect = SOURCE_DIALECT) -> int:
+               dialect: CsvDialect = SOURCE_DIALECT,
+               large_file_bytes: int = LARGE_FILE_BYTES) -> int:
     """Copy every matching source CSV file under ``source`` into ``raw`` as fully quoted CSV.
 
     Files are grouped by header so each keeps its own columns; within a group
-    one Spark job writes every file in parallel. Returns the rows landed.
+    one Spark job writes every file in parallel. A file larger than
+    ``large_file_bytes`` (known from the listing, nothing is read to decide)
+    lands as a folder of its name holding part files, so it is written by
+    many tasks. Returns the rows landed.
     """
-    files = matching_files(spark, source, glob)
-    if not files:
+    listed = fs.list_landed_files(spark, source, glob)
+    if not listed:
         raise FileNotFoundError(f"no file matches {glob!r} under {source}")
+    sizes: dict[str, int] = {}
+    for path, size in listed:
+        name = path.rsplit("/", 1)[1]
+        if name.startswith("part-"):
+            name = path.rsplit("/", 2)[1]
+        sizes[name] = sizes.get(name, 0) + size
+    large = {n for n, b in sizes.items() if b > large_file_bytes}
     groups: dict[tuple[str, ...], list[str]] = {}
-    for path in files:
+    for path, _ in listed:
         groups.setdefault(tuple(header_columns(spark, path, dialect)), []).append(path)
     total = 0
     for header, paths in groups.items():
         obs = Observation("landed")
         rows = csv_scan(spark, paths, list(header), dialect).observe(
             obs, F.count(F.lit(1)).alias("rows"))
-        write_files_by_name(rows, raw, "source_file", "csv", RAW_DIALECT.write_options())
+        write_files_by_name(rows, raw, "source_file", "csv", RAW_DIALECT.write_options(),
+                            large_names=large)
         total += int(obs.get["rows"])
     return total
 
@@ -154,7 +170,7 @@ def landed_file_counts(spark: SparkSession, object_name: str, raw: str, glob: st
         raise FileNotFoundError(f"no file matches {glob!r} under {raw}")
     lines = (spark.read.options(**RAW_DIALECT.read_options()).option("header", "true")
              .schema("__first string").option("mode", "PERMISSIVE").csv(files)
-             .select(F.col("_metadata.file_name").alias("file_name")))
+             .select(landed_file_name().alias("file_name")))
     return lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("row_count")).select(
         F.lit(object_name).alias("object_name"), "file_name", "row_count")
 

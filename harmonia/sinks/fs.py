@@ -67,6 +67,30 @@ def list_files(spark: SparkSession, folder: str, glob: str = "*",
     return sorted(out)
 
 
+def list_landed_files(spark: SparkSession, folder: str, glob: str = "*",
+                      recursive: bool = True) -> list[tuple[str, int]]:
+    """Like ``list_files``, also taking part files inside a folder whose name matches ``glob``."""
+    jvm = spark.sparkContext._jvm
+    fs, root = _fs(spark, folder)
+    if not fs.exists(root):
+        return []
+    pattern = jvm.org.apache.hadoop.fs.GlobPattern(glob)
+    out: list[tuple[str, int]] = []
+    it = fs.listFiles(root, recursive)
+    while it.hasNext():
+        st = it.next()
+        p = st.getPath()
+        name = p.getName()
+        if name.startswith((".", "_")):
+            continue
+        parent = p.getParent().getName() if p.getParent() is not None else ""
+        in_named_folder = (name.startswith("part-") and pattern.matches(parent)
+                           and not parent.startswith((".", "_")))
+        if pattern.matches(name) or in_named_folder:
+            out.append((p.toString(), int(st.getLen())))
+    return sorted(out)
+
+
 def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     fs, root = _fs(spark, folder)
     if not fs.exists(root):

@@ -14,7 +14,7 @@ lists the folder between the two renames finds it missing.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -121,29 +121,48 @@ def register_external_table(spark: SparkSession, name: str, path: str,
 
 
 def write_files_by_name(df: DataFrame, folder: str, name_column: str, fmt: str = "csv",
-                        options: Mapping[str, str] | None = None) -> list[str]:
-    """Write one file per value of ``name_column``, named by that value, inside ``folder``.
-
-    Rows are hashed to tasks by file name, so each file is written by exactly
-    one task and many files are written in parallel; the name column itself is
-    not written. A file already present under a name is kept under
+                        options: Mapping[str, str] | None = None,
+                        large_names: Collection[str] = ()) -> list[str]:
+    """Write one output per value of ``name_column``, named by that value, inside ``folder``.
+
+    Rows of ordinary names are hashed to tasks by name, so each becomes exactly
+    one file and many files are written in parallel. Names listed in
+    ``large_names`` are written straight from the tasks that hold their rows,
+    without a shuffle, as a folder of that name holding several part files, so
+    one very large source never funnels through one task (readers in
+    ``sources.csv`` attribute those parts to the folder's name). The name column
+    itself is not written. An existing output of the same name is kept under
     ``_previous/``. Returns the written paths.
     """
     spark = df.sparkSession
     folder = folder.rstrip("/")
+    large = list(large_names)
+    name = F.col(name_column)
+    written: list[str] = []
+    small_rows = df.where(~name.isin(large)) if large else df
     staging = fs.staging_path(f"{folder}/files")
-    (df.repartition(F.col(name_column)).write.mode("error").format(fmt)
+    (small_rows.repartition(name).write.mode("error").format(fmt)
      .options(**(options or {})).partitionBy(name_column).save(staging))
-    written = []
     for part_dir in fs.list_dirs(spark, staging):
-        name = fs.partition_value(part_dir.rsplit("/", 1)[1])
+        value = fs.partition_value(part_dir.rsplit("/", 1)[1])
         files = fs.list_files(spark, part_dir, "part-*")
         if len(files) != 1:
-            raise RuntimeError(f"expected one file for {name}, found {len(files)}")
-        target = f"{folder}/{name}"
-        if fs.exists(spark, target):
-            fs.rename(spark, target, fs.previous_version_path(target))
-        fs.rename(spark, files[0][0], target)
-        written.append(target)
+            raise RuntimeError(f"expected one file for {value}, found {len(files)}")
+        written.append(_move_into_place(spark, files[0][0], f"{folder}/{value}"))
     fs.remove_own(spark, staging)
+    if large:
+        staging = fs.staging_path(f"{folder}/large")
+        (df.where(name.isin(large)).write.mode("error").format(fmt)
+         .options(**(options or {})).partitionBy(name_column).save(staging))
+        for part_dir in fs.list_dirs(spark, staging):
+            value = fs.partition_value(part_dir.rsplit("/", 1)[1])
+            written.append(_move_into_place(spark, part_dir, f"{folder}/{value}"))
+        fs.remove_own(spark, staging)
     return written
+
+
+def _move_into_place(spark: SparkSession, src: str, target: str) -> str:
+    if fs.exists(spark, target):
+        fs.rename(spark, target, fs.previous_version_path(target))
+    fs.rename(spark, src, target)
+    return target

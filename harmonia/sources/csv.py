@@ -76,6 +76,14 @@ def header_columns(spark: SparkSession, path: str, dialect: CsvDialect) -> list[
     return next(reader)
 
 
+def landed_file_name(path_column: str = "_metadata.file_path"):
+    """The landed file a row came from: the file's name, or, for a part file inside a
+    folder named like a file (the layout of very large landed files), that folder's name."""
+    path = F.col(path_column)
+    folder = F.regexp_extract(path, r"/([^/]+\.[A-Za-z0-9]+)/part-[^/]*$", 1)
+    return F.when(folder != "", folder).otherwise(F.regexp_extract(path, r"([^/]+)$", 1))
+
+
 def csv_scan(spark: SparkSession, paths: list[str] | str, columns: list[str],
              dialect: CsvDialect = SOURCE_DIALECT, header: bool = True,
              file_column: str | None = "source_file") -> DataFrame:
@@ -88,13 +96,16 @@ def csv_scan(spark: SparkSession, paths: list[str] | str, columns: list[str],
               .option("header", str(header).lower()).option("enforceSchema", "false"))
     df = reader.csv(paths)
     if file_column:
-        df = df.select(F.col("_metadata.file_name").alias(file_column), *columns)
+        df = df.select(landed_file_name().alias(file_column), *columns)
     return df
 
 
 def matching_files(spark: SparkSession, root: str, glob: str, recursive: bool = True) -> list[str]:
-    """Files under ``root`` whose names match ``glob``; searching sub-folders when recursive."""
-    return [p for p, _ in fs.list_files(spark, root, glob, recursive)]
+    """Files under ``root`` whose names match ``glob``, searching sub-folders when recursive.
+
+    Part files inside a folder whose name matches (a very large landed file) are included.
+    """
+    return [p for p, _ in fs.list_landed_files(spark, root, glob, recursive)]
 
 
 def csv_glob_scan(spark: SparkSession, root: str, glob: str, dialect: CsvDialect = SOURCE_DIALECT,

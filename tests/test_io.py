@@ -193,3 +193,21 @@ def test_single_named_file_and_large_fallback(spark, scratch):
     big = tables.single_file_parquet(df, f"{scratch}/acq2", "vendors.parquet", max_single_file_rows=10)
     assert os.path.isdir(big.replace("file:", ""))
     assert spark.read.parquet(small).count() == spark.read.parquet(big).count() == 50
+
+
+def test_large_sources_land_as_named_folders_and_read_back(spark, scratch):
+    src = f"{scratch}/source"
+    rows = [("o8_master_data_20260113.csv", str(i), f"v{i}") for i in range(40)] + \
+           [("o8_master_data_20260213.csv", "x", "y")]
+    df = spark.createDataFrame(rows, "source_file string, a string, b string").repartition(4)
+    tables.write_files_by_name(df, src, "source_file", "csv",
+                               csvsrc.SOURCE_DIALECT.write_options(quote_all=False))
+    stages.land_files(spark, src, f"{scratch}/raw", "o8_master_data_*.csv", large_file_bytes=200)
+    assert os.path.isdir(f"{scratch}/raw/o8_master_data_20260113.csv")
+    assert os.path.isfile(f"{scratch}/raw/o8_master_data_20260213.csv")
+    counts = {r.file_name: r.row_count for r in stages.landed_file_counts(
+        spark, "o8_master_data", f"{scratch}/raw", "o8_master_data_*.csv").collect()}
+    assert counts == {"o8_master_data_20260113.csv": 40, "o8_master_data_20260213.csv": 1}
+    back = csvsrc.csv_scan(spark, csvsrc.matching_files(spark, f"{scratch}/raw", "o8_master_data_*.csv"),
+                           ["a", "b"], csvsrc.RAW_DIALECT)
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
