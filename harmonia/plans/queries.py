@@ -347,8 +347,9 @@ def demand_forecast_accuracy(spark: SparkSession, folder: str) -> DataFrame:
 
 def demand_with_material_master(spark: SparkSession, folder: str) -> DataFrame:
     """Demand rows with the matching current material attributes."""
-    return demand.demand_with_materials(read_named_table(spark, folder, "demand_forecast"),
-                                        material_current(spark, folder))
+    rows = read_named_table(spark, folder, "demand_forecast")
+    hot = find_hot_keys(rows.select(F.col("MATERIAL_NO").cast("string").alias("k")), "k", 0.02)
+    return demand.demand_with_materials(rows, material_current(spark, folder), hot)
 
 
 def control_table(spark: SparkSession, folder: str) -> DataFrame:
