@@ -7,7 +7,7 @@ decides when to act on it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from harmonia.functions.text import WHITESPACE_CLASS
@@ -68,7 +68,13 @@ def merged_snapshots(spark: SparkSession, folder: str, tags: list[str] | None =
     """Distinct 58-column rows of the chosen snapshot tags (all by default)."""
     rows = _materials(spark, folder)
     if tags is not None:
-        rows = rows.where(F.regexp_extract("source_file", r"(\d{8})", 1).isin(list(tags)))
+        tags = list(tags)
+        # The substring test reaches the Parquet reader (row groups and files are skipped);
+        # the exact tag test then decides.
+        maybe = F.lit(False)
+        for t in tags:
+            maybe = maybe | F.col("source_file").contains(t)
+        rows = rows.where(maybe & F.regexp_extract("source_file", r"(\d{8})", 1).isin(tags))
     return curation.distinct_materials(rows)
 
 
@@ -360,3 +366,62 @@ def control_table(spark: SparkSession, folder: str) -> DataFrame:
 def demand_forecast_model(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted monthly demand for the material, customer and plant months with no actual yet."""
     return forecast.forecast_open_months(read_named_table(spark, folder, "demand_forecast"))
+
+
+# --- further checks on the landed data ------------------------------------------------------
+
+def supplier_code_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Orphan supplier codes that a trim or zero padding would match to a vendor account.
+
+    One row per orphan code and working repair: the code, its curated rows, the
+    repaired code, the repair ('trim', 'zero_pad' or 'trim_zero_pad') and how
+    many curated vendor rows hold the repaired code. Codes and vendor keys are
+    first reduced to one row each, so both joins run on distinct keys.
+    """
+    codes = (curated_materials(spark, folder).where(F.col("SupplierCode").isNotNull())
+             .groupBy("SupplierCode").agg(F.count(F.lit(1)).alias("material_rows")))
+    keys = (curated_vendors(spark, folder).groupBy(F.col("VendorAccountNumber").alias("key"))
+            .agg(F.count(F.lit(1)).alias("vendor_rows")))
+    orphans = codes.join(keys, codes["SupplierCode"] == keys["key"], "left_anti")
+    trimmed = F.regexp_replace("SupplierCode", f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$", "")
+    padded = F.when(F.col("SupplierCode").rlike(r"^[0-9]{1,9}$"), F.lpad("SupplierCode", 10, "0"))
+    trim_padded = F.when(trimmed.rlike(r"^[0-9]{1,9}$"), F.lpad(trimmed, 10, "0"))
+    candidates = orphans.select("SupplierCode", "material_rows", F.explode(F.array(
+        F.struct(trimmed.alias("code"), F.lit("trim").alias("repair")),
+        F.struct(padded.alias("code"), F.lit("zero_pad").alias("repair")),
+        F.struct(trim_padded.alias("code"), F.lit("trim_zero_pad").alias("repair")))).alias("c"))
+    return (candidates.where(F.col("c.code").isNotNull() & (F.col("c.code") != F.col("SupplierCode")))
+            .join(keys, F.col("c.code") == keys["key"])
+            .select("SupplierCode", "material_rows", F.col("c.code").alias("repaired_code"),
+                    F.col("c.repair").alias("repair"), "vendor_rows"))
+
+
+def late_fx_files(spark: SparkSession, folder: str, max_delay_days: int = 7) -> DataFrame:
+    """Exchange-rate files that landed more than ``max_delay_days`` after the time in their name."""
+    files = (_fx(spark, folder).groupBy("file_name")
+             .agg(F.max("file_modified").alias("landed"), F.count(F.lit(1)).alias("rows")))
+    named = files.withColumn("named_time", lineage.name_timestamp("file_name"))
+    delay = F.datediff(F.to_date("landed"), F.to_date("named_time"))
+    return (named.withColumn("delay_days", delay)
+            .where(F.col("delay_days") > max_delay_days)
+            .select("file_name", "named_time", F.col("landed").alias("file_modified"), "delay_days",
+                    "rows"))
+
+
+def late_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Material snapshot files that landed after a file of a later snapshot had landed.
+
+    One row per such file: its name, tag, landing time, and the earliest
+    landing time among files of later tags. The per-file table has one row per
+    landed file, so ordering it in one window is cheap.
+    """
+    files = (_tagged_materials(spark, folder).groupBy("source_file", "snapshot_tag")
+             .agg(F.max("file_modified").alias("file_modified")))
+    per_tag = files.groupBy("snapshot_tag").agg(F.min("file_modified").alias("tag_first"))
+    ahead = per_tag.select("snapshot_tag", F.min("tag_first").over(
+        Window.orderBy(F.col("snapshot_tag").desc()).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("next_landed"))
+    return (files.join(ahead, "snapshot_tag")
+            .where(F.col("file_modified") > F.col("next_landed"))
+            .select("source_file", "snapshot_tag", "file_modified",
+                    F.col("next_landed").alias("later_snapshot_landed")))

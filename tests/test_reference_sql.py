@@ -33,7 +33,8 @@ REPORTS = {
     "current_customers": q.current_customers, "current_product_hierarchy": q.current_product_hierarchy,
     "demand_forecast_accuracy": q.demand_forecast_accuracy,
     "demand_with_material_master": q.demand_with_material_master,
-    "read_control_table": q.control_table,
+    "read_control_table": q.control_table, "supplier_code_repair": q.supplier_code_repair,
+    "late_fx_files": q.late_fx_files, "late_snapshot_files": q.late_snapshot_files,
 }
 
 
@@ -50,3 +51,13 @@ def test_report_matches_reference_sql(spark, data_root, scale, name):
     ref = duckdb_views(tables).execute(reference_sql(name))
     assert df.columns == [d[0] for d in ref.description]
     assert bag(got) == bag(ref.fetchall())
+
+
+def test_merge_laws(spark, data_root):
+    from harmonia.plans import curation
+    tables = os.path.join(data_root, "sf0.001")
+    a = q.merged_snapshots(spark, tables, ["20260313", "20260413"])
+    b = q.merged_snapshots(spark, tables, ["20260413", "20260313"])
+    assert bag(a.collect()) == bag(b.collect())
+    assert a.count() == a.distinct().count()
+    assert bag(curation.distinct_materials(a).collect()) == bag(a.collect())
