@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from harmonia.operators.joins import find_hot_keys
-from harmonia.operators.quality import completeness_flag, completeness_filter
+from harmonia.operators.quality import completeness_filter, completeness_flag, reject_incomplete
 from harmonia.plans import curation
 from harmonia.schema import (
     MATERIAL_COLUMNS, MATERIAL_OBJECT, VENDOR_COLUMNS, VENDOR_OBJECT, VENDOR_OPTIONAL_COLUMNS,
@@ -33,7 +33,8 @@ from harmonia.schema import (
 from harmonia.sinks import fs
 from harmonia.sinks.audit import RunInfo, audited, observed_overwrite
 from harmonia.sinks.tables import (
-    read_partitioned, register_external_table, single_file_parquet, write_files_by_name,
+    read_partitioned, register_external_table, safe_overwrite, single_file_parquet,
+    write_files_by_name,
 )
 from harmonia.sources.csv import (
     RAW_DIALECT, SOURCE_DIALECT, CsvDialect, csv_drift_scan, csv_scan, header_columns,
@@ -217,11 +218,19 @@ def validated_vendor_rows(spark: SparkSession, raw: str) -> DataFrame:
 
 
 def validate_vendors(spark: SparkSession, raw: str, acquisition: str,
-                     file_name: str = VENDOR_ACQUISITION_FILE) -> int:
-    """Keep complete vendor rows and write them as one named Parquet file; returns rows written."""
-    valid = completeness_filter(validated_vendor_rows(spark, raw)).select(
-        *VENDOR_COLUMNS, *VENDOR_OPTIONAL_COLUMNS, "isValid")
+                     file_name: str = VENDOR_ACQUISITION_FILE,
+                     quarantine: str | None = None) -> int:
+    """Keep complete vendor rows and write them as one named Parquet file; returns rows written.
+
+    With ``quarantine`` the incomplete rows are stored there too, with their
+    file name and the missing fields named, so no input row is silently lost.
+    """
+    rows = validated_vendor_rows(spark, raw)
+    valid = completeness_filter(rows).select(*VENDOR_COLUMNS, *VENDOR_OPTIONAL_COLUMNS, "isValid")
     target = single_file_parquet(valid, acquisition, file_name)
+    if quarantine is not None:
+        rejects = reject_incomplete(rows.drop("isValid"), VENDOR_COLUMNS)
+        safe_overwrite(rejects, quarantine)
     return spark.read.parquet(target).count()
 
 
@@ -238,10 +247,16 @@ def acquire_objects(spark: SparkSession, paths: dict[str, ObjectPaths], names: l
         if OBJECT_RULES[n].kind == "materials":
             total += convert_materials(spark, p.raw, p.acquisition)
         else:
-            total += validate_vendors(spark, p.raw, p.acquisition)
+            total += validate_vendors(spark, p.raw, p.acquisition,
+                                      quarantine=quarantine_path(p.acquisition))
     return total
 
 
+def quarantine_path(acquisition: str) -> str:
+    """Where an object's rejected rows are stored: beside its acquisition folder."""
+    return acquisition.rstrip("/") + "_quarantine"
+
+
 def acquired_file_counts(spark: SparkSession, paths: dict[str, ObjectPaths],
                          names: list[str]) -> DataFrame:
     """(object_name, file_name, row_count): rows stored in acquisition per source file."""

@@ -47,3 +47,18 @@ def test_route_is_case_sensitive(spark):
     df = spark.createDataFrame([("RTSP_TXN_1.csv",), ("NONRTSP_TXN_1.csv",), ("rtsp_x.csv",)],
                                "source_file string")
     assert [r.route for r in sales.route_transactions(df).collect()] == ["rtsp", "nonrtsp", "unrouted"]
+
+
+def test_merging_files_one_by_one_equals_one_upsert(spark, data_root):
+    import os
+    from pyspark.sql import functions as F
+    feed = spark.read.parquet(os.path.join(data_root, "odd", "fx_rate_feed.parquet"))
+    names = [r[0] for r in feed.select("file_name").distinct().orderBy("file_name").collect()]
+    current = fx.upsert_rates(feed.limit(0), keep_landing_time=True)
+    for i in range(0, len(names), 7):
+        current = fx.merge_rates(current, feed.where(F.col("file_name").isin(names[i:i + 7]))).cache()
+    again = fx.merge_rates(current, feed.where(F.col("file_name") == names[0]))
+    once = fx.upsert_rates(feed)
+    key = lambda r: repr(r)
+    assert sorted(current.drop("file_modified").collect(), key=key) == sorted(once.collect(), key=key)
+    assert sorted(again.collect(), key=key) == sorted(current.collect(), key=key)

@@ -211,3 +211,16 @@ def test_large_sources_land_as_named_folders_and_read_back(spark, scratch):
     back = csvsrc.csv_scan(spark, csvsrc.matching_files(spark, f"{scratch}/raw", "o8_master_data_*.csv"),
                            ["a", "b"], csvsrc.RAW_DIALECT)
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
+
+
+def test_vendor_validation_quarantines_rejects(spark, scratch):
+    raw = f"{scratch}/raw"
+    os.makedirs(raw)
+    with open(f"{raw}/vendor_master_data_01.csv", "w") as fh:
+        fh.write('"VENDOR_OR_CREDITOR_ACCOUNT_NO","VENDOR_NAME_1","VENDOR_ADDRESS","VENDOR_CITY_NAME","VENDOR_POSTAL_CODE","VENDOR_RECORD_CREATE_BY"\n')
+        fh.write('"0000000001","A"," ","C","1","U"\n"0000000002","B","","C","1","U"\n')
+    kept = stages.validate_vendors(spark, raw, f"{scratch}/acq", quarantine=f"{scratch}/q")
+    rejects = spark.read.parquet(f"{scratch}/q").collect()
+    assert kept == 1
+    assert [(r.VENDOR_OR_CREDITOR_ACCOUNT_NO, r.missing_columns) for r in rejects] == [
+        ("0000000002", ["VENDOR_ADDRESS"])]
