@@ -15,7 +15,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from harmonia.operators.joins import left_join
+from collections.abc import Callable
+
+from harmonia.operators.joins import balanced_left_join, left_join
 from harmonia.operators.quality import all_present
 from harmonia.operators.transform import distinct_rows, null_out_matches, rename_and_select
 from harmonia.schema import (
@@ -51,14 +53,28 @@ def curate_vendors(vendors: DataFrame) -> DataFrame:
 
 
 def harmonise(materials: DataFrame, vendors: DataFrame,
-              hot_keys: list[tuple[str, float]] | None = None) -> DataFrame:
-    """The published 29-column table: curated materials left-joined to curated vendors."""
-    joined = left_join(materials, vendors, "SupplierCode", "VendorAccountNumber",
-                       hot_keys=hot_keys)
+              hot_keys: list[tuple[str, float]] | Callable[[], list[tuple[str, float]]] | None = None,
+              broadcast_max_rows: int | None = None) -> DataFrame:
+    """The published 29-column table: curated materials left-joined to curated vendors.
+
+    With ``broadcast_max_rows`` the vendor side is broadcast when its row count
+    is within the bound; otherwise (or without it) the join shuffles, salting
+    the hot supplier codes (a list, or a function computing it on demand).
+    """
+    if broadcast_max_rows is not None:
+        finder = hot_keys if callable(hot_keys) else (lambda: hot_keys or [])
+        joined = balanced_left_join(materials, vendors, "SupplierCode", "VendorAccountNumber",
+                                    finder, broadcast_max_rows)
+    else:
+        listed = hot_keys() if callable(hot_keys) else hot_keys
+        joined = left_join(materials, vendors, "SupplierCode", "VendorAccountNumber",
+                           hot_keys=listed)
     return joined.select(*HARMONISED_COLUMNS)
 
 
 def vendor_lookup(materials: DataFrame, vendors: DataFrame,
-                  hot_keys: list[tuple[str, float]] | None = None) -> DataFrame:
+                  hot_keys: list[tuple[str, float]] | Callable[[], list[tuple[str, float]]] | None = None,
+                  broadcast_max_rows: int | None = None) -> DataFrame:
     """The narrow part-to-vendor view; same rows as the published join."""
-    return harmonise(materials, vendors, hot_keys).select(*VENDOR_LOOKUP_COLUMNS)
+    return harmonise(materials, vendors, hot_keys, broadcast_max_rows).select(
+        *VENDOR_LOOKUP_COLUMNS)

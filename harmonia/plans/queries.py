@@ -51,17 +51,26 @@ def material_hot_supplier_codes(spark: SparkSession, folder: str,
                          "O8_SUPPLIER_CODE", min_share)
 
 
+# Vendor tables up to this many rows are broadcast to the published join.
+VENDOR_BROADCAST_ROWS = 500_000
+
+
 def harmonised_master(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage 4: the 29-column published table, hot supplier codes salted."""
-    hot = material_hot_supplier_codes(spark, folder)
-    return curation.harmonise(curated_materials(spark, folder), curated_vendors(spark, folder), hot)
+    """Stage 4: the 29-column published table.
+
+    Vendors are broadcast when their row count is within the bound; otherwise
+    the join shuffles with hot supplier codes salted.
+    """
+    return curation.harmonise(curated_materials(spark, folder), curated_vendors(spark, folder),
+                              lambda: material_hot_supplier_codes(spark, folder),
+                              VENDOR_BROADCAST_ROWS)
 
 
 def vendor_lookup_view(spark: SparkSession, folder: str) -> DataFrame:
     """Part, description, supplier code and the vendor's name, address, city and postal code."""
-    hot = material_hot_supplier_codes(spark, folder)
     return curation.vendor_lookup(curated_materials(spark, folder), curated_vendors(spark, folder),
-                                  hot)
+                                  lambda: material_hot_supplier_codes(spark, folder),
+                                  VENDOR_BROADCAST_ROWS)
 
 
 def merged_snapshots(spark: SparkSession, folder: str, tags: list[str] | None = None) -> DataFrame:

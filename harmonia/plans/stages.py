@@ -310,8 +310,10 @@ def harmonise_objects(spark: SparkSession, paths: dict[str, ObjectPaths],
         raise ValueError(f"{MATERIAL_OBJECT} has no harmonised path in the control table")
     materials = spark.read.parquet(mat.enriched_unharmonised)
     vendors = spark.read.parquet(ven.enriched_unharmonised)
-    hot = find_hot_keys(materials.select("SupplierCode"), "SupplierCode", 0.02)
-    rows = observed_overwrite(curation.harmonise(materials, vendors, hot), mat.enriched_harmonised)
+    published = curation.harmonise(
+        materials, vendors, lambda: find_hot_keys(materials.select("SupplierCode"), "SupplierCode", 0.02),
+        broadcast_max_rows=500_000)
+    rows = observed_overwrite(published, mat.enriched_harmonised)
     register_external_table(spark, table_name, mat.enriched_harmonised)
     return rows
 

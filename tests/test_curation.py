@@ -97,3 +97,14 @@ def test_row_count_law_on_tables(spark, tables_dir):
     expected = (mats.join(matches, mats.SupplierCode == matches.VendorAccountNumber, "left")
                 .select(F.sum(F.coalesce("count", F.lit(1)))).first()[0])
     assert queries.harmonised_master(spark, tables_dir).count() == expected
+
+
+def test_broadcast_and_shuffle_paths_agree(spark, tables_dir):
+    from harmonia.plans import queries
+    mats = queries.curated_materials(spark, tables_dir)
+    vens = queries.curated_vendors(spark, tables_dir)
+    hot = lambda: queries.material_hot_supplier_codes(spark, tables_dir)
+    small = curation.harmonise(mats, vens, hot, broadcast_max_rows=10_000)
+    large = curation.harmonise(mats, vens, hot, broadcast_max_rows=1)
+    assert "BroadcastHashJoin" in small._jdf.queryExecution().executedPlan().toString()
+    assert sorted(small.collect(), key=repr) == sorted(large.collect(), key=repr)
