@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from harmonia.functions.text import WHITESPACE_CLASS
 from harmonia.operators.joins import find_hot_keys
 from harmonia.operators.quality import completeness_filter, completeness_flag, reject_incomplete
 from harmonia.plans import curation
@@ -76,16 +77,22 @@ class ObjectPaths:
     enriched_harmonised: str | None
 
 
+def strip_white_space(col: str):
+    """The text without leading and trailing white space (any kind); NULL stays NULL."""
+    edge = f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"
+    return F.regexp_replace(F.col(col), edge, "")
+
+
 def read_control_table(control: DataFrame) -> DataFrame:
     """One row per control row with trimmed names and paths; nothing filtered."""
     return control.select(
         F.col("ObjectID").cast("bigint").alias("object_id"),
-        F.trim("ObjectName").alias("object_name"),
-        F.trim("SourcePath").alias("source_path"),
-        F.trim("RawPath").alias("raw_path"),
-        F.trim("AcquisitionPath").alias("acquisition_path"),
-        F.trim("EnrichedUnharmonisedPath").alias("enriched_unharmonised_path"),
-        F.trim("EnrichedHarmonisedPath").alias("enriched_harmonised_path"),
+        strip_white_space("ObjectName").alias("object_name"),
+        strip_white_space("SourcePath").alias("source_path"),
+        strip_white_space("RawPath").alias("raw_path"),
+        strip_white_space("AcquisitionPath").alias("acquisition_path"),
+        strip_white_space("EnrichedUnharmonisedPath").alias("enriched_unharmonised_path"),
+        strip_white_space("EnrichedHarmonisedPath").alias("enriched_harmonised_path"),
         F.col("ApprovalStatus").alias("approval_status"),
         F.col("Comments").alias("comments"))
 
