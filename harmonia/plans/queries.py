@@ -88,7 +88,12 @@ def merged_snapshots(spark: SparkSession, folder: str, tags: list[str] | None =
 
 
 def snapshots_by_position(spark: SparkSession, folder: str) -> DataFrame:
-    """All rows of all snapshot files, concatenated by column position."""
+    """All rows of all snapshot files, concatenated by column position.
+
+    One frame per file, each selecting its file's rows: with the acquisition
+    layout (partitioned by file name) or file-clustered row groups, each frame
+    reads only its own file's data, so the whole table is read about once.
+    """
     rows = _materials(spark, folder)
     files = [r[0] for r in rows.select("source_file").distinct().orderBy("source_file").collect()]
     frames = [rows.where(F.col("source_file") == f).select(*MATERIAL_COLUMNS) for f in files]
