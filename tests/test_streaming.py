@@ -54,7 +54,7 @@ def run_dedupe(spark, root, per_trigger):
                                  f"{root}/ckpt", COLS, max_files_per_trigger=per_trigger)
     schema = StructType.fromDDL(ingest.DEDUPE_SCHEMA)
     return sorted((str(r.exchange_date), r.exchange_rate)
-                  for r in ingest.read_batches(spark, f"{root}/out", schema).collect())
+                  for r in ingest.read_batches(spark, f"{root}/out", schema, ("exchange_month",)).collect())
 
 
 def test_rate_dedupe_is_independent_of_batching(spark, scratch):
