@@ -439,3 +439,40 @@ def late_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
             .where(F.col("file_modified") > F.col("next_landed"))
             .select("source_file", "snapshot_tag", "file_modified",
                     F.col("next_landed").alias("later_snapshot_landed")))
+
+
+def harmonised_snapshot(spark: SparkSession, folder: str, tag: str = "20260313") -> DataFrame:
+    """The published table built from one snapshot tag only (its resend file included).
+
+    Lets one month be republished or compared without the others; the rules are
+    those of the full table.
+    """
+    rows = _materials(spark, folder).where(
+        F.col("source_file").contains(tag) & (F.regexp_extract("source_file", r"(\d{8})", 1) == tag))
+    return curation.harmonise(curation.curate_materials(rows), curated_vendors(spark, folder),
+                              lambda: material_hot_supplier_codes(spark, folder),
+                              VENDOR_BROADCAST_ROWS)
+
+
+def vendor_golden_records(spark: SparkSession, folder: str) -> DataFrame:
+    """One surviving vendor record per duplicate cluster.
+
+    Clusters are those of ``vendor_duplicate_clusters``. Among the cluster's
+    complete rows (six declared fields present) the newest file wins: the
+    largest eight-digit date in the file name, a name without a date counting
+    as oldest; then the greater file name, then the smallest row. Output: the
+    cluster id and size, the surviving row's six fields, its file, and how many
+    complete rows the cluster had. A cluster without a complete row gives no record.
+    """
+    v = _vendors(spark, folder)
+    clusters = vendor_duplicate_clusters(spark, folder)
+    complete = curation.complete_vendors(v).withColumn(
+        "file_date", F.coalesce(F.regexp_extract("source_file", r"(\d{8})", 1), F.lit("")))
+    member = complete.join(clusters, "VENDOR_OR_CREDITOR_ACCOUNT_NO")
+    order = [F.col("file_date").desc(), F.col("source_file").desc()] + [
+        F.col(c).asc_nulls_first() for c in VENDOR_COLUMNS]
+    counted = member.withColumn("complete_rows", F.count(F.lit(1)).over(
+        Window.partitionBy("cluster_id")))
+    best = history.latest_per_key(counted, ["cluster_id"], order)
+    return best.select("cluster_id", "cluster_size", *VENDOR_COLUMNS, "source_file",
+                       "complete_rows")

@@ -131,3 +131,30 @@ def test_label_propagation_on_a_long_path(spark):
     labels = connected_labels(spark.createDataFrame(pairs, "member string, link string"))
     assert {r.label for r in labels.collect()} == {"m000"}
     assert labels.where(F.col("label") != "m000").count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_golden_records_match_python(spark, data_root, scale):
+    tables = os.path.join(data_root, scale)
+    v = spark.read.parquet(f"{tables}/vendor_extract.parquet")
+    cols = ["VENDOR_OR_CREDITOR_ACCOUNT_NO", "VENDOR_NAME_1", "VENDOR_ADDRESS", "VENDOR_CITY_NAME",
+            "VENDOR_POSTAL_CODE", "VENDOR_RECORD_CREATE_BY"]
+    rows = [r.asDict() for r in v.collect()]
+    clusters = python_clusters([(r[cols[0]], r["VENDOR_NAME_1"], r["VENDOR_POSTAL_CODE"]) for r in rows])
+    best = {}
+    for r in rows:
+        if any(r[c] is None for c in cols):
+            continue
+        cid, size = clusters[r[cols[0]]]
+        m = re.search(r"(\d{8})", r["source_file"])
+        rank = (m.group(1) if m else "", r["source_file"])
+        entry = best.setdefault(cid, {"n": 0, "size": size, "best": None})
+        entry["n"] += 1
+        key = (rank, tuple(r[c] for c in cols))
+        cur = entry["best"]
+        if cur is None or key[0] > cur[0] or (key[0] == cur[0] and key[1] < cur[1]):
+            entry["best"] = key
+    expected = {cid: (e["size"], e["best"][1], e["best"][0][1], e["n"]) for cid, e in best.items()}
+    got = {r.cluster_id: (r.cluster_size, tuple(r[c] for c in cols), r.source_file, r.complete_rows)
+           for r in queries.vendor_golden_records(spark, tables).collect()}
+    assert got == expected
