@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from harmonia.functions.parse import parse_date, parse_decimal
-from harmonia.operators.conform import conform
 from harmonia.operators.fx import daily_rate_calendar
 from harmonia.sinks.sizing import broadcast_if_small
 
