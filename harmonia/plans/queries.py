@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from harmonia.functions.parse import parse_decimal
 from harmonia.functions.text import WHITESPACE_CLASS
 from harmonia.operators import (
     conform, demand, forecast, fx, graph, history, lineage, masters, quality, sales,
@@ -476,3 +477,33 @@ def vendor_golden_records(spark: SparkSession, folder: str) -> DataFrame:
     best = history.latest_per_key(counted, ["cluster_id"], order)
     return best.select("cluster_id", "cluster_size", *VENDOR_COLUMNS, "source_file",
                        "complete_rows")
+
+
+def material_price_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Standard-price changes per part and plant between the snapshots holding them.
+
+    In each snapshot tag a part and plant takes the row the current table would
+    take (latest file time, then the smallest row) and its price is read as
+    decimal(18,2), a decimal comma accepted. One row per tag whose price differs
+    (NULL counting as a value) from the key's previous tag: both tags, both
+    prices, the change and the change in percent. Rows are shuffled once, on
+    the key; both windows reuse that partitioning.
+    """
+    key = ["O8_PART_NO", "PLANT_CODE"]
+    rows = _tagged_materials(spark, folder).where(F.col("O8_PART_NO").isNotNull()) \
+        .repartition(*[F.col(k) for k in key])
+    per_tag = history.latest_per_key(
+        rows, key + ["snapshot_tag"],
+        [F.col("file_modified").desc()] + [F.col(c).asc_nulls_first() for c in MATERIAL_COLUMNS])
+    priced = per_tag.select(*key, "snapshot_tag",
+                            parse_decimal("STANDARD_PRICE", 18, 2, signed=False).alias("standard_price"))
+    by_key = Window.partitionBy(*[F.col(k) for k in key]).orderBy("snapshot_tag")
+    walked = (priced.withColumn("previous_tag", F.lag("snapshot_tag").over(by_key))
+              .withColumn("previous_price", F.lag("standard_price").over(by_key)))
+    changed = walked.where(F.col("previous_tag").isNotNull()
+                           & ~F.col("standard_price").eqNullSafe(F.col("previous_price")))
+    change = F.col("standard_price") - F.col("previous_price")
+    return changed.select(*key, "snapshot_tag", "previous_tag", "previous_price", "standard_price",
+                          change.alias("change"),
+                          (F.try_divide(change.cast("double"), F.col("previous_price").cast("double"))
+                           * 100).alias("change_pct"))

@@ -55,3 +55,8 @@ def test_scans_prune_columns(spark, tables_dir):
     plan = physical(q.vendor_special_char_rate(spark, tables_dir))
     read = re.search(r"FileScan parquet \[([^\]]*)\]", plan).group(1)
     assert "source_file" not in read and "VENDOR_COUNTRY_CODE" not in read
+
+
+def test_price_history_shuffles_once(spark, tables_dir):
+    plan = physical(q.material_price_history(spark, tables_dir))
+    assert shuffles(plan) == 1

@@ -35,7 +35,7 @@ REPORTS = {
     "demand_with_material_master": q.demand_with_material_master,
     "read_control_table": q.control_table, "supplier_code_repair": q.supplier_code_repair,
     "late_fx_files": q.late_fx_files, "late_snapshot_files": q.late_snapshot_files,
-    "harmonised_snapshot": q.harmonised_snapshot,
+    "harmonised_snapshot": q.harmonised_snapshot, "material_price_history": q.material_price_history,
 }
 
 
