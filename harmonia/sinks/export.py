@@ -7,6 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from harmonia.sinks.tables import safe_overwrite
+
 INT_MIN, INT_MAX = -2147483648, 2147483647
 
 
@@ -33,7 +35,7 @@ def jdbc_table_export(df: DataFrame, url: str, table: str, narrow: list[str],
     Returns the rows exported.
     """
     ok, rejects = split_int_range(df, narrow)
-    rejects.write.mode("overwrite").parquet(reject_path)
+    safe_overwrite(rejects, reject_path)
     obs = Observation("exported")
     counted = ok.observe(obs, F.count(F.lit(1)).alias("rows"))
     (counted.write.format("jdbc").mode("overwrite").option("url", url).option("dbtable", table)
