@@ -1,8 +1,9 @@
 """Report and job entry points over a folder of landed tables.
 
 Each function takes a session and the folder holding the tables
-(``<folder>/<table>.parquet``) and returns a lazy DataFrame; the caller
-decides when to act on it.
+(``<folder>/<table>.parquet``) and returns a DataFrame; the caller decides
+when to act on it. A few first run a small, bounded action to choose their
+plan (a size check before broadcasting, the hot-key list, graph rounds).
 """
 
 from __future__ import annotations
