@@ -19,6 +19,9 @@ RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Parse every CSV field even when a query needs only some, so a record with the wrong
+    # number of fields always fails a strict read instead of passing under a projection.
+    "spark.sql.csv.parser.columnPruning.enabled": "false",
 }
 
 

@@ -90,7 +90,8 @@ def csv_scan(spark: SparkSession, paths: list[str] | str, columns: list[str],
     """Read CSV files whose header lists exactly ``columns``, in order, as text.
 
     A header naming other columns fails the read (values never shift between
-    columns), as does a record with the wrong number of fields.
+    columns), as does a record with the wrong number of fields (under a
+    projection too, with the session settings of ``harmonia.session``).
     """
     reader = (spark.read.options(**dialect.read_options()).schema(text_schema(columns))
               .option("header", str(header).lower()).option("enforceSchema", "false"))

@@ -247,3 +247,11 @@ def test_ingestion_log_marks_unreadable_files_failed(spark, scratch):
                    "fx_DE_daily_1000_03022024_010203.csv": ("Failed", 0, "2024-02-03", True)}
     loaded = spark.read.parquet(f"{scratch}/bronze")
     assert loaded.count() == 2
+
+
+def test_short_record_fails_even_under_projection(spark, scratch):
+    path = os.path.join(scratch, "short.csv")
+    with open(path, "w") as fh:
+        fh.write("a,b,c\n1,2,3\n4,5\n")
+    with pytest.raises(Exception):
+        csvsrc.csv_scan(spark, path, ["a", "b", "c"]).select("a").collect()
