@@ -49,21 +49,31 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
+def _hidden_below(root_uri: str, path_uri: str) -> bool:
+    """True when a path segment below ``root_uri`` starts with '.' or '_' (staging, kept copies)."""
+    rest = path_uri[len(root_uri):] if path_uri.startswith(root_uri) else path_uri
+    return any(seg.startswith((".", "_")) for seg in rest.strip("/").split("/") if seg)
+
+
 def list_files(spark: SparkSession, folder: str, glob: str = "*",
                recursive: bool = False) -> list[tuple[str, int]]:
-    """(path, length) of the files in a folder whose names match ``glob``."""
+    """(path, length) of the files in a folder whose names match ``glob``.
+
+    Like Spark's own listing, anything under a name starting with '.' or '_' is skipped.
+    """
     jvm = spark.sparkContext._jvm
     fs, root = _fs(spark, folder)
     if not fs.exists(root):
         return []
+    root_uri = fs.makeQualified(root).toString()
     pattern = jvm.org.apache.hadoop.fs.GlobPattern(glob)
     out: list[tuple[str, int]] = []
     it = fs.listFiles(root, recursive)
     while it.hasNext():
         st = it.next()
-        name = st.getPath().getName()
-        if pattern.matches(name) and not name.startswith((".", "_")):
-            out.append((st.getPath().toString(), int(st.getLen())))
+        path = st.getPath().toString()
+        if pattern.matches(st.getPath().getName()) and not _hidden_below(root_uri, path):
+            out.append((path, int(st.getLen())))
     return sorted(out)
 
 
@@ -74,6 +84,7 @@ def list_landed_files(spark: SparkSession, folder: str, glob: str = "*",
     fs, root = _fs(spark, folder)
     if not fs.exists(root):
         return []
+    root_uri = fs.makeQualified(root).toString()
     pattern = jvm.org.apache.hadoop.fs.GlobPattern(glob)
     out: list[tuple[str, int]] = []
     it = fs.listFiles(root, recursive)
@@ -81,7 +92,7 @@ def list_landed_files(spark: SparkSession, folder: str, glob: str = "*",
         st = it.next()
         p = st.getPath()
         name = p.getName()
-        if name.startswith((".", "_")):
+        if _hidden_below(root_uri, p.toString()):
             continue
         parent = p.getParent().getName() if p.getParent() is not None else ""
         in_named_folder = (name.startswith("part-") and pattern.matches(parent)

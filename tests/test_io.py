@@ -255,3 +255,17 @@ def test_short_record_fails_even_under_projection(spark, scratch):
         fh.write("a,b,c\n1,2,3\n4,5\n")
     with pytest.raises(Exception):
         csvsrc.csv_scan(spark, path, ["a", "b", "c"]).select("a").collect()
+
+
+def test_landing_twice_counts_each_file_once(spark, scratch):
+    src = f"{scratch}/source"
+    rows = [("o8_master_data_20260113.csv", str(i), "v") for i in range(5)]
+    df = spark.createDataFrame(rows, "source_file string, a string, b string")
+    tables.write_files_by_name(df, src, "source_file", "csv",
+                               csvsrc.SOURCE_DIALECT.write_options(quote_all=False))
+    for _ in range(2):
+        stages.land_files(spark, src, f"{scratch}/raw", "o8_master_data_*.csv")
+    counts = [(r.file_name, r.row_count) for r in stages.landed_file_counts(
+        spark, "o8_master_data", f"{scratch}/raw", "o8_master_data_*.csv").collect()]
+    assert counts == [("o8_master_data_20260113.csv", 5)]
+    assert os.path.isdir(f"{scratch}/raw/_previous")
