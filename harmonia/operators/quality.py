@@ -8,6 +8,8 @@ runs per column as its own job, and nothing calls into Python.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -179,20 +181,23 @@ def null_profile(df: DataFrame, table_name: str) -> DataFrame:
 
 
 def approx_cardinality(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per column: exact NULL count and a HyperLogLog++ estimate of distinct non-NULL values.
+    """Per column: exact NULL count and a HyperLogLog estimate of distinct non-NULL values.
 
-    Values compare as exact text. Cells are exploded into (column, value) pairs
-    inside each task and aggregated per column, so every task keeps one fixed
-    size sketch per column and only the sketches are shuffled.
+    Values compare as exact text. Each column gets a DataSketches HLL sketch in
+    one aggregate pass; sketches have a fixed size set by ``rsd`` (relative
+    standard error) and merge across tasks, so memory per task does not grow
+    with the data. The column profile is exploded from that single row.
     """
+    lg_k = max(4, min(21, math.ceil(math.log2((1.04 / rsd) ** 2))))
     fields = df.schema.fields
-    cells = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.col(f.name).cast("string").alias("v"))
-        for i, f in enumerate(fields)])).alias("cell")).select("cell.*")
-    per_column = cells.groupBy("i").agg(
-        F.count_if(F.col("v").isNull()).alias("exact_nulls"),
-        F.approx_count_distinct("v", rsd).cast("bigint").alias("approx_distinct"))
-    names = df.sparkSession.createDataFrame(
-        [(i, f.name) for i, f in enumerate(fields)], "i int, column_name string")
-    return (per_column.join(F.broadcast(names), "i")
-            .select("column_name", "exact_nulls", "approx_distinct"))
+    aggs = []
+    for i, f in enumerate(fields):
+        aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"n{i}"))
+        aggs.append(F.hll_sketch_estimate(F.hll_sketch_agg(F.col(f.name).cast("string"), lg_k))
+                    .alias(f"d{i}"))
+    one = df.agg(*aggs)
+    exploded = one.select(F.explode(F.array(*[
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f"n{i}").alias("exact_nulls"),
+                 F.col(f"d{i}").cast("bigint").alias("approx_distinct"))
+        for i, f in enumerate(fields)])).alias("p"))
+    return exploded.select("p.*")

@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from harmonia.operators import quality
@@ -71,8 +72,10 @@ def test_null_profile_counts_blanks_for_text_only(spark):
     assert rows["n"] == (3, 1, 0, 1 / 3 * 100)
 
 
-def test_approx_cardinality_within_bounds(spark, tables_dir):
-    m = spark.read.parquet(f"{tables_dir}/material_snapshot.parquet")
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "odd"])
+def test_approx_cardinality_within_bounds(spark, data_root, scale):
+    import os
+    m = spark.read.parquet(os.path.join(data_root, scale, "material_snapshot.parquet"))
     approx = {r.column_name: (r.exact_nulls, r.approx_distinct)
               for r in quality.approx_cardinality(m).collect()}
     for c in m.columns:
