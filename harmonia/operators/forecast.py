@@ -7,7 +7,7 @@ median log deviation per demand class over the training months, shrunk toward
 zero for classes with few rows. Medians come from ``percentile_approx``
 (mergeable summaries per task), so huge orders cannot drag the fit and
 training is one grouped aggregate; the learned table has one row per class
-and is broadcast to score.
+and is broadcast to score after a bounded row count.
 
 Held-out checks on the landed data showed gradient-boosted trees over the
 same features doing worse than the forecast alone, which is why this simpler
@@ -19,6 +19,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from harmonia.sinks.sizing import broadcast_if_small
+
 SERIES_KEY = ["MATERIAL_NO", "CUSTOMER_CODE", "PLANT", "YEAR_NO", "MONTH_NO"]
 
 
@@ -61,7 +63,7 @@ def fit_corrections(train: DataFrame, keys: tuple[str, ...] = ("class_key",),
 def predict(series: DataFrame, corrections: DataFrame,
             keys: tuple[str, ...] = ("class_key",)) -> DataFrame:
     """Score rows: ``pred_log`` on the log scale and ``predicted_demand`` in units."""
-    scored = series.join(F.broadcast(corrections), list(keys), "left")
+    scored = series.join(broadcast_if_small(corrections, 1_000_000), list(keys), "left")
     scored = scored.withColumn("pred_log", F.col("forecast_log") + F.coalesce("correction", F.lit(0.0)))
     return scored.withColumn("predicted_demand", signed_exp(F.col("pred_log")))
 

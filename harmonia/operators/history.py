@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from harmonia.functions.files import snapshot_tag
+from harmonia.sinks.sizing import broadcast_if_small
 
 
 def with_snapshot_tag(df: DataFrame, file_column: str = "source_file",
@@ -93,12 +94,12 @@ def snapshot_diff(rows: DataFrame, key: list[str], columns: list[str],
               .withColumn("lag_rows", F.lag("rows").over(by_key))
               .withColumn("lead_tag", F.lead(tag).over(by_key)))
 
-    # One row per snapshot tag (as many as there are snapshots), so broadcasting is safe.
+    # One row per snapshot tag (as many as there are snapshots), broadcast after a bounded count.
     tags = rows.select(tag).distinct()
     order = Window.orderBy(tag)
     tag_pairs = tags.select(F.col(tag).alias("__t"), F.lag(tag).over(order).alias("__p"),
                             F.lead(tag).over(order).alias("__n"))
-    linked = walked.join(F.broadcast(tag_pairs), walked[tag] == tag_pairs["__t"])
+    linked = walked.join(broadcast_if_small(tag_pairs, 1_000_000), walked[tag] == tag_pairs["__t"])
 
     def values(side: str, c: str) -> Column:
         return F.array_sort(F.array_distinct(F.transform(

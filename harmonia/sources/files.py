@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from harmonia.sinks.sizing import broadcast_if_small
 from harmonia.sources.csv import SOURCE_DIALECT, CsvDialect, csv_scan, matching_files
 
 
@@ -27,8 +28,8 @@ def fx_feed_scan(spark: SparkSession, config: DataFrame, root: str, columns: lis
 
     Country is trimmed and upper-cased, frequency trimmed and lower-cased. All
     feed files are read in one scan and matched to configurations by the
-    country and frequency in their names, with the (small, fixed) configuration
-    table broadcast; a configuration without files gives no rows.
+    country and frequency in their names, with the configuration table
+    broadcast after a bounded row count; a configuration without files gives no rows.
     """
     files = matching_files(spark, root, "fx_*.csv")
     cfg = config.select("config_id", F.upper(F.trim("country_CODE")).alias("__country"),
@@ -39,5 +40,5 @@ def fx_feed_scan(spark: SparkSession, config: DataFrame, root: str, columns: lis
     rows = csv_scan(spark, files, columns, dialect, file_column="file_name")
     named = rows.withColumn("__country", F.regexp_extract("file_name", r"^fx_([^_]+)_", 1)) \
         .withColumn("__freq", F.regexp_extract("file_name", r"^fx_[^_]+_([^_]+)_.*\.csv$", 1))
-    joined = named.join(F.broadcast(cfg), ["__country", "__freq"])
+    joined = named.join(broadcast_if_small(cfg, 100_000), ["__country", "__freq"])
     return joined.select("config_id", "file_name", *columns)
