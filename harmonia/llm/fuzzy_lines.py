@@ -16,7 +16,7 @@ from harmonia.llm.staging import stored
 # UTF-8 bytes of a shingle; bands and hashes of a band. Lines of similarity 0.8 share a band
 # with a probability of 0.96, lines of similarity 0.9 with 0.998.
 SHINGLE, BANDS, ROWS = 12, 6, 4
-SIMILARITY = 0.8
+PERCENT = 80
 
 
 def _starts(line: str) -> Column:
@@ -31,12 +31,12 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 
 def _similar(lines: DataFrame) -> DataFrame:
-    """Links (a, b) between the keys of lines whose shingles have a Jaccard similarity of ``SIMILARITY``."""
+    """Links (a, b) between the keys of lines whose shingles have a Jaccard similarity of ``PERCENT``."""
     shingles = lines.select("key", F.col("line").cast("binary").alias("line"), F.explode(_starts("line")).alias("at"))
-    hashed = shingles.select("key", F.xxhash64(F.substring("line", F.col("at"), F.lit(SHINGLE))).alias("h"))
+    hashed = shingles.select("key", F.hash(F.substring("line", F.col("at"), F.lit(SHINGLE))).alias("h"))
     # One hash serves as many: which shingle is smallest depends on the bits that are flipped.
-    flips = [F.xxhash64(F.lit(k)) for k in range(BANDS * ROWS)]
-    smallest = hashed.groupBy("key").agg(*[F.min(F.shiftright(F.col("h").bitwiseXOR(flip), 32).cast("int")).alias(f"m{k}") for k, flip in enumerate(flips)])
+    flips = [F.hash(F.lit(k)) for k in range(BANDS * ROWS)]
+    smallest = hashed.groupBy("key").agg(*[F.min(F.col("h").bitwiseXOR(flip)).alias(f"m{k}") for k, flip in enumerate(flips)])
     bands = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)])
     banded = stored(smallest.select("key", bands.alias("bands")), "bands").select("key", F.explode("bands").alias("band"))
     shared = banded.groupBy("band").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("n")).where("n > 1")
@@ -48,12 +48,11 @@ def _similar(lines: DataFrame) -> DataFrame:
     texts = stored(lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "lines")
     both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x")), "a")
             .join(texts.select(F.col("key").alias("b"), F.col("line").alias("y")), "b"))
-    sizes = F.octet_length("x") / F.octet_length("y")
     hashes = lambda line: F.array_distinct(F.transform(_starts(line), lambda at: F.xxhash64(F.substring(F.col(line).cast("binary"), at, F.lit(SHINGLE)))))
-    # Lines of very different length can't be alike, unless they repeat themselves.
-    sets = both.select("a", "b", hashes("x").alias("x"), hashes("y").alias("y"), sizes.alias("ratio"))
-    common = F.size(F.array_intersect("x", "y"))
-    return sets.where(common >= SIMILARITY * (F.size("x") + F.size("y") - common)).select("a", "b")
+    # As the argument of a function, a pair's sets are made once and not at each of their uses.
+    sets = F.array(F.struct(hashes("x").alias("x"), hashes("y").alias("y")))
+    sizes = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s["x"], s["y"])).alias("common"), (F.size(s["x"]) + F.size(s["y"])).alias("both")))
+    return both.where(F.exists(sizes, lambda s: (100 + PERCENT) * s["common"] >= PERCENT * s["both"])).select("a", "b")
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
