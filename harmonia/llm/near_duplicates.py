@@ -5,9 +5,9 @@ the first ``n - ceil(0.8 n) + 1`` of each. With a prefix that is longer by ``m -
 Every document picks the ``m`` with the lowest estimated cost, so that texts full of common
 passages need many shared shingles before anything is compared.
 
-Documents with the same set are one node. Each node is first compared with one other node for
-each shingle it shares; only nodes that this leaves in different components are then joined
-pair by pair. So large groups of copies cost links, not pairs, and no link that matters is lost.
+Documents with the same set are one node. Each node is first compared with one other, with which it
+shares much; only nodes that this leaves in different components are then joined pair by
+pair. So large groups of copies cost links, not pairs, and no link that matters is lost.
 """
 
 from __future__ import annotations
@@ -121,6 +121,15 @@ def _near() -> Column:
         100 * F.least("x.n", "y.n") >= PERCENT * F.greatest("x.n", "y.n"))
 
 
+def _least_common() -> Column:
+    """How many shingles the prefixes of similar sets ``x`` and ``y`` share at least.
+
+    All that they share, less what can lie behind the prefix that ends first.
+    """
+    common = F.ceil((F.col("x.n") + F.col("y.n")) * PERCENT / (100 + PERCENT))
+    return F.greatest(F.least("x.need", "y.need"), common - F.greatest(F.col("x.n") - F.col("x.p"), F.col("y.n") - F.col("y.p")))
+
+
 def _wanted_sets(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     """(node, shingles) of the given nodes, made from the texts again; only a table of fixed size is sent out."""
     slot = F.shiftrightunsigned("node", 64 - _WANTED_BITS)
@@ -143,8 +152,10 @@ def _wanted_sets(documents: DataFrame, nodes: DataFrame) -> DataFrame:
     return stored(made.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "sets")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+def _verified(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs (a, b) whose sets really are similar."""
+    pairs = stored(pairs, "pairs")
+    sets = _wanted_sets(documents, pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,7 +168,7 @@ def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     of = lambda node, name: sets.select(F.col("node").alias(node), F.col("shingles").alias(name))
-    return pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long")
+    return stored(pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long"), "links")
 
 
 def near_duplicate_components(documents: DataFrame) -> DataFrame:
@@ -174,12 +185,15 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     shared = entries.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub != other").drop("other")
     lists = stored(entries.join(stored(shared, "shared"), "shingle").dropDuplicates(["shingle", "node"]), "lists")
     nodes = lists.select("node").distinct()
-    facts = stored(prefixes.drop("doc_id", "prefix").join(nodes, "node", "left_semi").dropDuplicates(["node"]), "facts")
-    sets = _wanted_sets(documents, facts.select("node"))
+    facts = prefixes.select("node", "n", F.size("prefix").alias("p"), "need", "b0", "b1", "b2", "b3")
+    facts = stored(facts.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "facts")
 
-    stars = lists.select(F.col("hub").alias("a"), F.col("node").alias("b")).where("a != b").distinct()
-    near = (stars.join(facts.alias("x"), F.col("a") == F.col("x.node")).join(facts.alias("y"), F.col("b") == F.col("y.node")).where(_near()).select("a", "b"))
-    links = stored(_verified(near, sets), "links")
+    hubs = lists.where("hub != node").groupBy("node", "hub").agg(F.count("*").alias("n"))
+    hubs = hubs.groupBy("node").agg(F.max_by("hub", "n").alias("hub"), F.max("n").alias("shared"))
+    near = (hubs.alias("h").join(facts.alias("x"), F.col("h.node") == F.col("x.node")).join(facts.alias("y"), F.col("h.hub") == F.col("y.node"))
+            # A hub that has hubs itself is found for fewer shingles than it shares.
+            .where(_near() & (2 * F.col("shared") >= _least_common())).select(F.col("h.hub").alias("a"), F.col("h.node").alias("b")))
+    links = _verified(documents, near)
 
     labels = component_labels(links)
     labelled = lists.select("shingle", "node").join(labels, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component"))
@@ -187,9 +201,9 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     rows = stored(labelled.join(open_, "shingle", "left_semi").join(facts, "node"), "open")
     apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
     pairs = (rows.alias("x").join(rows.alias("y"), apart & _near())
-             .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.count("*").alias("n"), F.min(F.least("x.need", "y.need")).alias("need"))
-             .where("n >= need").select("a", "b"))
-    more = stored(_verified(pairs, sets), "links")
+             .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.count("*").alias("n"), F.min(_least_common()).alias("least"))
+             .where("n >= least").select("a", "b"))
+    more = _verified(documents, pairs)
     if not more.isEmpty():
         labels = component_labels(links.unionByName(more))
 
