@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from harmonia.llm import textarrays as ta
 from harmonia.llm.staging import stored
 
-LENGTH, GRAM, BLOCK = 100, 32, 25
+LENGTH, GRAM, BLOCK = 100, 32, 50
 # Surroundings merged by one task at a time, and of one shard; bytes.
 GROUP_BYTES, SHARD_BYTES = 4_000_000, 500_000
 # An anchor with more different surroundings has its strings grouped one by one instead.
@@ -128,48 +128,59 @@ def later_strings(surroundings: list[bytes], doc: np.ndarray, first: np.ndarray)
     return of[later], within[later]
 
 
-def _repeated_grams(documents: DataFrame) -> np.ndarray:
-    """Bits by gram hash: set for each gram that is an anchor more than once. The table has a fixed size."""
+def _bit_table(hashes: DataFrame) -> np.ndarray:
+    """Bits by the leading bits of 64-bit ``hashes`` (h): set for each that occurs. The table has a fixed size."""
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(h, {64 - _TABLE_BITS}) % 64))")
+    word = (F.shiftrightunsigned("h", 64 - _TABLE_BITS) / 64).cast("int")
+    words = hashes.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
+    table = np.zeros(1 << (_TABLE_BITS - 6), np.int64)
+    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return table.view(np.uint8)
+
+
+def _repeated_grams(documents: DataFrame) -> DataFrame:
+    """Hashes (h) of the grams that are an anchor more than once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, bounds = ta.text_bytes(batch.column("text"))
             for i, j in ta.blocks(bounds):
                 grams, counts = np.unique(anchors(data[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i])["gram"], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts > 1)], names=["gram", "again"])
+                yield pa.RecordBatch.from_arrays([pa.array(grams.view(np.int64)), pa.array(counts > 1)], names=["h", "again"])
 
-    found = documents.select("text").mapInArrow(run, "gram long, again boolean").groupBy("gram").agg(F.count("*").alias("n"), F.max("again").alias("again"))
-    slot = F.shiftrightunsigned("gram", 64 - _TABLE_BITS)
-    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(gram, {64 - _TABLE_BITS}) % 64))")
-    words = found.where("n > 1 or again").groupBy((slot / 64).cast("int").alias("word")).agg(F.bit_or(bit).alias("bits")).toPandas()
-    table = np.zeros(1 << (_TABLE_BITS - 6), np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return np.unpackbits(table.view(np.uint8), bitorder="little").view(bool)
+    found = documents.select("text").mapInArrow(run, "h long, again boolean")
+    return found.groupBy("h").agg(F.count("*").alias("n"), F.max("again").alias("again")).where("n > 1 or again")
 
 
-def _surroundings(documents: DataFrame, repeated: np.ndarray) -> DataFrame:
-    """doc, first, count, gram, around and bytes of the anchors that may occur repeatedly."""
-    packed = np.packbits(repeated)
+def _surroundings(documents: DataFrame, wanted: np.ndarray, by: str) -> DataFrame:
+    """Anchors whose ``by`` (gram or place) is in the bit table ``wanted``.
+
+    Columns: doc, first, count, gram, around and place, a hash that tells all anchors apart; if picked by
+    place, also the bytes of the strings that share the anchor.
+    """
+    names = ["doc", "first", "count", "gram", "around", "place"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = np.unpackbits(packed).view(bool)
+        table = np.unpackbits(wanted, bitorder="little").view(bool)
         for batch in batches:
             data, bounds = ta.text_bytes(batch.column("text"))
             doc = batch.column("doc").to_numpy()
             for i, j in ta.blocks(bounds):
                 block, edges = data[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i]
                 found = anchors(block, edges)
-                kept = table[found["gram"] >> np.uint64(64 - _TABLE_BITS)]
-                text, first, count, gram, around = (found[k][kept] for k in ("text", "first", "count", "gram", "around"))
-                size = count + LENGTH - 1
-                ends = np.concatenate([[0], np.cumsum(size)])
-                inside = np.repeat(first - ends[:-1], size) + np.arange(ends[-1])
-                strings = pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(block[inside])])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc[i:j][text]), pa.array(first - edges[text]), pa.array(count), pa.array(gram.view(np.int64)), pa.array(around.view(np.int64)), strings],
-                    names=["doc", "first", "count", "gram", "around", "bytes"])
+                start, own = found["first"] - edges[found["text"]], doc[i:j][found["text"]]
+                found["place"] = ta.mixed(ta.mixed(own.view(np.uint64)) + start.view(np.uint64))
+                kept = table[found[by] >> np.uint64(64 - _TABLE_BITS)]
+                columns = [own[kept], start[kept], *(found[k][kept].view(np.int64) for k in names[2:])]
+                arrays = [pa.array(c) for c in columns]
+                if by == "place":
+                    size = found["count"][kept] + LENGTH - 1
+                    ends = np.concatenate([[0], np.cumsum(size)])
+                    inside = np.repeat(found["first"][kept] - ends[:-1], size) + np.arange(ends[-1])
+                    arrays.append(pa.Array.from_buffers(pa.binary(), len(size), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(block[inside])]))
+                yield pa.RecordBatch.from_arrays(arrays, names=[*names, "bytes"][:len(arrays)])
 
-    return documents.mapInArrow(run, "doc long, first long, count long, gram long, around long, bytes binary")
+    return documents.mapInArrow(run, ", ".join(f"{k} long" for k in names) + ", bytes binary" * (by == "place"))
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -177,17 +188,20 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
 
     Spans may overlap. ``doc`` gives the documents' order.
     """
-    found = stored(_surroundings(documents, _repeated_grams(documents)), "surroundings")
-    places = found.select("doc", "first", "count", "gram", "around")
+    found = stored(_surroundings(documents, _bit_table(_repeated_grams(documents)), "gram"), "anchors")
     # Of equal surroundings, all but the first are repeats from end to end.
-    firsts = stored(places.groupBy("gram", "around").agg(F.min(F.struct("doc", "first")).alias("lead"), F.count("*").alias("n")), "firsts")
-    copies = places.join(firsts.where("n > 1"), ["gram", "around"]).where(F.struct("doc", "first") > F.col("lead"))
+    firsts = found.groupBy("around").agg(F.min(F.struct("doc", "first", "place")).alias("lead"), F.min("gram").alias("gram"), F.count("*").alias("n"))
+    firsts = stored(firsts, "firsts")
+    copies = found.select("doc", "first", "count", "around").join(firsts.where("n > 1").select("around", "lead.doc", "lead.first").toDF("around", "doc0", "first0"), "around")
+    copies = copies.where(F.struct("doc", "first") > F.struct("doc0", "first0"))
     spans = copies.select("doc", "first", (F.col("first") + F.col("count") + (LENGTH - 1)).alias("end"))
     # The first ones are compared with the different surroundings of the same anchor.
     groups = stored(firsts.groupBy("gram").agg(F.count("*").alias("size")).where("size > 1"), "groups")
     total = groups.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
-    leads = firsts.join(groups, "gram").select("gram", "around", "size", F.col("lead.doc").alias("doc"), F.col("lead.first").alias("first"))
-    opened = stored(found.join(leads, ["gram", "around", "doc", "first"]), "opened")
+    leads = stored(firsts.join(groups, "gram").select("lead.place", "size"), "leads")
+    opened = _surroundings(documents, _bit_table(leads.select(F.col("place").alias("h"))), "place").drop("around")
+    # Rows that share a doc_id and their text have the same places.
+    opened = stored(opened.join(leads, "place").dropDuplicates(["place"]), "opened")
     tasks = int(total * 1.5 * LENGTH // GROUP_BYTES) + 1
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
