@@ -196,7 +196,8 @@ def train_word_model(documents: DataFrame, lexicon: Lexicon) -> WordModel:
     outputs, model = lexicon.outputs(), WordModel()
     ids = lambda column: (lambda found: (outputs[lexicon.find(found[0])], found[1]))(tokens(column))
     known = documents.where("length(text) between 1 and 20000").select("text")
-    few = sorted(r[0] for r in known.orderBy(F.xxhash64("text")).limit(FIRST_DOCUMENTS).collect())
+    share = FIRST_DOCUMENTS / max(1, known.count())
+    few = sorted(r[0] for r in known.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share * (1 << 30)).collect())
     if not few:
         return model
     adam = gru.Adam(model.values, 0.01)

@@ -208,7 +208,9 @@ def plan_patterns(lengths: np.ndarray, counts: np.ndarray, size: int, gap: float
         if times:
             plan.append((pattern, times))
             left -= times * pattern
-    return plan + fill_greedily(lengths, left, size)
+    plan += fill_greedily(lengths, left, size)
+    # With few pieces of each length, much is left by rounding; filling up alone can then need fewer sequences.
+    return min(plan, fill_greedily(lengths, counts, size), key=lambda p: sum(times for _, times in p))
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, size: int = SEQUENCE) -> DataFrame:
