@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from harmonia.session import materialize
 
 
-def resolve_successors(successors: DataFrame, nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def resolve_successors(successors: DataFrame, nodes: DataFrame) -> DataFrame:
     """Follow every node's successor chain to its end by pointer jumping.
 
     ``successors``: (node, succ) with one row per node that has a successor.
@@ -29,9 +29,7 @@ def resolve_successors(successors: DataFrame, nodes: DataFrame, max_rounds: int
     step = successors.select(F.col("node"), F.col("succ").alias("ptr"), F.lit(1).alias("hops"))
     state = materialize(step)
     pending = state.join(successors.select(F.col("node").alias("ptr")), "ptr", "left_semi").count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending:
         ahead = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("ptr2"),
                              F.col("hops").alias("hops2"))
         jumped = state.join(ahead, "ptr", "left").select(
@@ -57,7 +55,7 @@ def resolve_successors(successors: DataFrame, nodes: DataFrame, max_rounds: int
         .otherwise(F.lit("dangling")).alias("status"))
 
 
-def connected_labels(memberships: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_labels(memberships: DataFrame) -> DataFrame:
     """Connected groups of members linked through shared link keys.
 
     ``memberships``: (member, link) pairs; ``link`` may be NULL for a member
@@ -71,7 +69,7 @@ def connected_labels(memberships: DataFrame, max_rounds: int = 100) -> DataFrame
     edges = materialize(memberships.where(F.col("link").isNotNull())
                         .select("member", "link").distinct())
     labels = materialize(members.select("member", F.col("member").alias("label")))
-    for _ in range(max_rounds):
+    while True:
         link_min = edges.join(labels, "member").groupBy("link").agg(F.min("label").alias("lm"))
         via_links = edges.join(link_min, "link").groupBy("member").agg(F.min("lm").alias("nl"))
         moved = labels.join(via_links, "member", "left").select(

@@ -89,8 +89,8 @@ def to_reporting_currency(typed: DataFrame, rates: DataFrame, rate_type: str, ta
     joined = tx.join(d, ["__ccy", "__day"], "left").join(lst, "__ccy", "left")
     same = F.col("__ccy") == F.lit(target)
     use_last = F.col("__drate").isNull() & (F.col("__ldate") <= F.col("__day"))
-    rate = (F.when(F.col("__day").isNull(), F.lit(None).cast("double"))
-            .when(same, F.lit(1.0))
+    rate = (F.when(same, F.lit(1.0))
+            .when(F.col("__day").isNull(), F.lit(None).cast("double"))
             .when(F.col("__drate").isNotNull(), F.col("__drate"))
             .when(use_last, F.col("__lrate")))
     rate_date = (F.when(F.col("__day").isNull(), F.lit(None).cast("date"))

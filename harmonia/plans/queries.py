@@ -401,7 +401,7 @@ def supplier_code_repair(spark: SparkSession, folder: str) -> DataFrame:
     orphans = codes.join(keys, codes["SupplierCode"] == keys["key"], "left_anti")
     trimmed = F.regexp_replace("SupplierCode", f"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$", "")
     padded = F.when(F.col("SupplierCode").rlike(r"^[0-9]{1,9}$"), F.lpad("SupplierCode", 10, "0"))
-    trim_padded = F.when(trimmed.rlike(r"^[0-9]{1,9}$"), F.lpad(trimmed, 10, "0"))
+    trim_padded = F.when((trimmed != F.col("SupplierCode")) & trimmed.rlike(r"^[0-9]{1,9}$"), F.lpad(trimmed, 10, "0"))
     candidates = orphans.select("SupplierCode", "material_rows", F.explode(F.array(
         F.struct(trimmed.alias("code"), F.lit("trim").alias("repair")),
         F.struct(padded.alias("code"), F.lit("zero_pad").alias("repair")),
@@ -419,7 +419,7 @@ def late_fx_files(spark: SparkSession, folder: str, max_delay_days: int = 7) ->
     named = files.withColumn("named_time", lineage.name_timestamp("file_name"))
     delay = F.datediff(F.to_date("landed"), F.to_date("named_time"))
     return (named.withColumn("delay_days", delay)
-            .where(F.col("delay_days") > max_delay_days)
+            .where(F.col("landed") > F.col("named_time") + F.make_interval(days=F.lit(max_delay_days)))
             .select("file_name", "named_time", F.col("landed").alias("file_modified"), "delay_days",
                     "rows"))
 

@@ -5,4 +5,4 @@ n AS (SELECT *, CASE WHEN regexp_matches(regexp_extract(file_name, '([^_/]*)_([^
                      THEN try_strptime(regexp_extract(file_name, '([^_/]*)_([^_/]*)[.]csv$', 1) || regexp_extract(file_name, '([^_/]*)_([^_/]*)[.]csv$', 2), '%d%m%Y%H%M%S') END AS named_time FROM f)
 SELECT file_name, named_time, landed AS file_modified,
        CAST(datediff('day', CAST(named_time AS DATE), CAST(landed AS DATE)) AS INTEGER) AS delay_days, rows
-FROM n WHERE datediff('day', CAST(named_time AS DATE), CAST(landed AS DATE)) > 7
+FROM n WHERE landed > named_time + INTERVAL 7 DAY

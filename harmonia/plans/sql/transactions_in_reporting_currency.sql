@@ -19,13 +19,13 @@ u AS (SELECT * FROM k WHERE exchange_date IS NOT NULL AND exchange_rate IS NOT N
                                  ORDER BY file_modified DESC, file_name DESC, exchange_rate DESC) = 1)
 SELECT rate_type, from_currency, to_currency, country_cd, exchange_date, exchange_rate, file_name FROM u
 ),
-pick AS (SELECT from_currency, exchange_date, arg_min(exchange_rate, country_cd) AS rate
+pick AS (SELECT from_currency, exchange_date, arg_min(exchange_rate, coalesce('a' || country_cd, 'b')) AS rate
          FROM r WHERE rate_type = '1000' AND to_currency = 'USD' GROUP BY ALL),
 tx AS (SELECT *, CAST(transaction_ts AS DATE) AS day, upper(trim(CURRENCY)) AS ccy FROM t),
 j AS (SELECT tx.*, pick.rate AS prate, pick.exchange_date AS pdate
       FROM tx ASOF LEFT JOIN pick ON tx.ccy = pick.from_currency AND tx.day >= pick.exchange_date)
 SELECT ARN, SITE_ID, transaction_ts, CURRENCY, amount,
        CASE WHEN day IS NULL THEN NULL WHEN ccy = 'USD' THEN day ELSE pdate END AS rate_date,
-       CASE WHEN day IS NULL THEN NULL WHEN ccy = 'USD' THEN 1.0 ELSE prate END AS rate,
-       CAST(amount AS DOUBLE) * (CASE WHEN day IS NULL THEN NULL WHEN ccy = 'USD' THEN 1.0 ELSE prate END) AS amount_target
+       CASE WHEN ccy = 'USD' THEN 1.0 WHEN day IS NULL THEN NULL ELSE prate END AS rate,
+       CAST(amount AS DOUBLE) * (CASE WHEN ccy = 'USD' THEN 1.0 WHEN day IS NULL THEN NULL ELSE prate END) AS amount_target
 FROM j

@@ -26,7 +26,10 @@ from harmonia.sinks import fs
 def safe_overwrite(df: DataFrame, path: str, fmt: str = "parquet",
                    partition_by: list[str] | None = None,
                    options: Mapping[str, str] | None = None) -> str:
-    """Replace the table at ``path`` with ``df``; returns where the previous copy was kept ('' if none)."""
+    """Replace the table at ``path`` with ``df``; returns where the previous copy was kept ('' if none).
+
+    If the new table cannot be moved into place, the previous one is moved back.
+    """
     spark = df.sparkSession
     path = path.rstrip("/")
     staging = fs.staging_path(path)
@@ -38,7 +41,12 @@ def safe_overwrite(df: DataFrame, path: str, fmt: str = "parquet",
     if fs.exists(spark, path):
         kept = fs.previous_version_path(path)
         fs.rename(spark, path, kept)
-    fs.rename(spark, staging, path)
+    try:
+        fs.rename(spark, staging, path)
+    except Exception:
+        if kept:
+            fs.rename(spark, kept, path)
+        raise
     return kept
 
 

@@ -40,7 +40,8 @@ class CsvDialect:
         opts = {"sep": self.sep, "quote": self.quote, "escape": self.escape,
                 "encoding": self.encoding, "multiLine": str(self.multi_line).lower(),
                 "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-                "mode": "FAILFAST"}
+                # Every field is parsed even if few are read, so that a record with the wrong number fails.
+                "mode": "FAILFAST", "columnPruning": "false"}
         if self.line_sep is not None:
             opts["lineSep"] = self.line_sep
         opts.update(self.extra)

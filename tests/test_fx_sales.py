@@ -62,3 +62,17 @@ def test_merging_files_one_by_one_equals_one_upsert(spark, data_root):
     key = lambda r: repr(r)
     assert sorted(current.drop("file_modified").collect(), key=key) == sorted(once.collect(), key=key)
     assert sorted(again.collect(), key=key) == sorted(current.collect(), key=key)
+
+
+def test_rates_without_country_or_sale_date(spark):
+    day = dt.date(2024, 1, 1)
+    rates = spark.createDataFrame([("1000", None, "EUR", "USD", day, 9.0), ("1000", "DE", "EUR", "USD", day, 1.2),
+                                   ("1000", None, "GBP", "USD", day, 1.5)],
+                                  "rate_type string, country_cd string, from_currency string, to_currency string, "
+                                  "exchange_date date, exchange_rate double")
+    when = dt.datetime(2024, 1, 3)
+    tx = spark.createDataFrame([("a", "S", when, "EUR", Decimal("1.00")), ("b", "S", when, "GBP", Decimal("1.00")),
+                                ("c", "S", None, "USD", Decimal("1.00"))],
+                               "ARN string, SITE_ID string, transaction_ts timestamp_ntz, CURRENCY string, amount decimal(18,2)")
+    got = {r.ARN: r.rate for r in sales.to_reporting_currency(tx, rates, "1000", "USD").collect()}
+    assert got == {"a": 1.2, "b": 1.5, "c": 1.0}

@@ -65,3 +65,20 @@ def test_rate_dedupe_is_independent_of_batching(spark, scratch):
     # a kept key and 2024-01-05 is kept; file 3's limit is 2024-03-20 minus 30 days.
     assert one == [("2023-11-01", 1.9), ("2024-01-05", 1.4), ("2024-01-10", 1.1),
                    ("2024-02-25", 1.5), ("2024-03-20", 1.2)]
+
+
+def test_old_time_stamps_and_missing_countries(spark, scratch):
+    day = 86_400
+    land(f"{scratch}/in", "fx_a.csv", ["1000,,Germany,EUR,USD,1.1,2024-01-01"], 1_700_000_000)
+    ingest.incremental_csv_ingest(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", COLS)
+    land(f"{scratch}/in", "fx_b.csv", ["1000,,Germany,EUR,USD,1.2,2024-01-01"], 1_700_000_000 - 20 * day)
+    ingest.incremental_csv_ingest(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", COLS)
+    assert spark.read.parquet(f"{scratch}/out").count() == 2
+    counts = []
+    for per_trigger in (1, 10):
+        root = f"{scratch}/dedupe-{per_trigger}"
+        ingest.fx_rate_dedupe_stream(spark, f"{scratch}/in", f"{root}/out", f"{root}/progress", f"{root}/ck", COLS,
+                                     max_files_per_trigger=per_trigger)
+        schema = StructType.fromDDL(ingest.DEDUPE_SCHEMA)
+        counts.append(ingest.read_batches(spark, f"{root}/out", schema, ("exchange_month",)).count())
+    assert counts == [1, 1]
