@@ -70,12 +70,13 @@ def merge_ranks(model: dict) -> dict[bytes, int] | None:
     """Each token's bytes and id, if merges apply in the order of ids; a faster encoder then gives the same ids."""
     vocabulary = model["vocab"]
     merged = [vocabulary.get("".join(m.split(" ") if isinstance(m, str) else m)) for m in model["merges"]]
-    if None in merged or any(a >= b for a, b in zip(merged, merged[1:])):
+    if not merged or None in merged or any(a >= b for a, b in zip(merged, merged[1:])):
         return None
     # Byte-level vocabularies write a byte as its Latin-1 character if that is visible, the others as U+0100 and on.
     visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
     byte = {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(b for b in range(256) if b not in visible)}
-    return {bytes(byte[c] for c in token): k for token, k in vocabulary.items() if set(token) <= byte.keys() and k <= max(merged)}
+    last = max(merged)
+    return {bytes(byte[c] for c in token): k for token, k in vocabulary.items() if set(token) <= byte.keys() and k <= last}
 
 
 @lru_cache(maxsize=1)
