@@ -23,6 +23,12 @@ def _starts(line: str) -> Column:
     return F.sequence(F.lit(1), F.greatest(F.octet_length(line) - (SHINGLE - 1), F.lit(1)))
 
 
+def _shingle_set(line: str) -> Column:
+    """The distinct shingles of a line, as hashes."""
+    of_bytes = lambda whole: F.array_distinct(F.transform(_starts(line), lambda at: F.xxhash64(F.substring(whole, at, F.lit(SHINGLE)))))
+    return F.transform(F.array(F.col(line).cast("binary")), of_bytes)[0]
+
+
 def _lines(documents: DataFrame) -> DataFrame:
     """Every line with a letter, digit or sign in it: doc_id, pos, line and its key."""
     lines = documents.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
@@ -32,7 +38,9 @@ def _lines(documents: DataFrame) -> DataFrame:
 
 def _similar(lines: DataFrame) -> DataFrame:
     """Links (a, b) between the keys of lines whose shingles have a Jaccard similarity of ``PERCENT``."""
-    shingles = lines.select("key", F.col("line").cast("binary").alias("line"), F.explode(_starts("line")).alias("at"))
+    # Converted before the lines are exploded: otherwise every shingle copies its whole line.
+    whole = lines.select("key", F.col("line").cast("binary").alias("line"), _starts("line").alias("starts"))
+    shingles = whole.select("key", "line", F.explode("starts").alias("at"))
     hashed = shingles.select("key", F.hash(F.substring("line", F.col("at"), F.lit(SHINGLE))).alias("h"))
     # One hash serves as many: which shingle is smallest depends on the bits that are flipped.
     flips = [F.hash(F.lit(k)) for k in range(BANDS * ROWS)]
@@ -48,9 +56,8 @@ def _similar(lines: DataFrame) -> DataFrame:
     texts = stored(lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "lines")
     both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x")), "a")
             .join(texts.select(F.col("key").alias("b"), F.col("line").alias("y")), "b"))
-    hashes = lambda line: F.array_distinct(F.transform(_starts(line), lambda at: F.xxhash64(F.substring(F.col(line).cast("binary"), at, F.lit(SHINGLE)))))
-    # As the argument of a function, a pair's sets are made once and not at each of their uses.
-    sets = F.array(F.struct(hashes("x").alias("x"), hashes("y").alias("y")))
+    # As the argument of a function, a line's bytes and a pair's sets are made once and not at each of their uses.
+    sets = F.array(F.struct(_shingle_set("x").alias("x"), _shingle_set("y").alias("y")))
     sizes = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s["x"], s["y"])).alias("common"), (F.size(s["x"]) + F.size(s["y"])).alias("both")))
     return both.where(F.exists(sizes, lambda s: (100 + PERCENT) * s["common"] >= PERCENT * s["both"])).select("a", "b")
 
