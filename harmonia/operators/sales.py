@@ -28,8 +28,7 @@ def transaction_conversions() -> dict[str, Column]:
     ts = F.col("TRANSACTION_DATE")
     ts_ok = ts.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$")
     return {
-        "transaction_ts": F.when(ts_ok, F.try_to_timestamp(ts, F.lit("yyyy-MM-dd HH:mm:ss"))
-                                 .cast("timestamp_ntz")),
+        "transaction_ts": F.when(ts_ok, ts.try_cast("timestamp_ntz")),
         "settlement_date": parse_date(F.col("SETTLEMENT_DATE"), ["yyyy-MM-dd"]),
         "amount": parse_decimal("TRANSACTION_AMOUNT", 18, 2),
         "quantity": parse_decimal("QUANTITY", 18, 3),
