@@ -135,7 +135,10 @@ def test_fuzzy_lines_find_copies_and_leave_other_lines(spark):
     removed = {r.doc_id: r.removed for r in fuzzy_lines.line_report(frame).collect()}
     assert len(removed) == len(docs)
     assert removed[0] == [] and removed[39] == [0, 2] and removed[202] == [1]
-    assert sum(removed[100 + k] == [0] for k in range(40)) >= 38
+    shingles = lambda line: {line[i:i + 12] for i in range(len(line) - 11)}
+    similar = {k for k in range(40) if 10 * len(shingles(lines[k]) & shingles(near[k])) >= 8 * len(shingles(lines[k]) | shingles(near[k]))}
+    found = {k for k in range(40) if removed[100 + k] == [0]}
+    assert found <= similar and len(found) >= 0.95 * len(similar)
     assert removed[200] == removed[201] == removed[203] == []
     kept = {r.doc_id: (r.text, r.n_chars) for r in fuzzy_lines.without_repeated_lines(frame).collect()}
     assert 39 not in kept and kept[202] == ("new", 3) and kept[200] == (None, 0) and kept[201] == ("", 0)
