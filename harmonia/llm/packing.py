@@ -1,7 +1,7 @@
 """Packing token sequences: a cutting-stock plan by column generation.
 
-Documents are cut into full sequences, at most one shorter piece of whole ``UNIT``s, and a rest. Under
-a hundred lengths remain, and they are planned by their histogram: a linear program chooses
+Documents are cut into full sequences, a piece of whole quarters of one, a piece of whole ``UNIT``s, and a
+rest. Under a hundred lengths remain, and they are planned by their histogram: a linear program chooses
 how often to use each pattern of lengths, and a knapsack over the program's prices proposes
 better patterns until none helps. Rounded patterns are then handed to the pieces by their
 rank within each length.
@@ -11,15 +11,14 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
-from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -32,38 +31,70 @@ from harmonia.llm.staging import stored
 SEQUENCE, END = 2048, 1
 # Shorter pieces than a sequence have a multiple of this length, or less than it.
 UNIT = 64
-# The tokenizer never joins two words across a single space, so words are encoded on their own and
-# remembered. Longer runs of white space are one token or several, so texts with them are encoded whole.
-_RUN = re.compile(r"\s (?:\s|$)")
-_REMEMBERED = 500_000
+# The tokenizer never joins two words across a single space, so texts are taken apart and every distinct word is
+# encoded once. Longer runs of white space are one token or several; texts with them are encoded whole.
+_RUN = r" (?:[\s\pZ\pC]|$)"
+# Texts are taken apart together, up to so many bytes at a time; a longer text is taken apart alone.
+_TOGETHER = 8_000_000
 # How byte-level tokenizers split a text before they merge bytes.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-class WordIds(dict):
-    """Token ids of words, each with the space before it, as little-endian 32-bit bytes."""
+class Encoder:
+    """Token ids of many texts at once."""
 
     def __init__(self, vocabulary: str) -> None:
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         ranks = merge_ranks(json.loads(vocabulary)["model"])
         self.quick = tiktoken.Encoding("words", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={}) if ranks else None
-
-    def encode(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def __missing__(self, word: str) -> bytes:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        ids = self[word] = array("I", self.quick.encode_ordinary(" " + word)).tobytes() if self.quick else self.encode(" " + word)
-        return ids
-
-    def of_text(self, text: str) -> bytes:
-        if _RUN.search(text) or any(token in text for token in self.special):
-            return self.encode(text)
-        first, *words = text.split(" ")
-        return self.encode(first) + b"".join(map(self.__getitem__, words))
+        if ranks:
+            self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
+            self.widths[list(ranks.values())] = [*map(len, ranks)]
+
+    def of_text(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def of_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of words with a space before each, and how many each word has."""
+        if not len(words):
+            return np.zeros(0, "<u4"), np.zeros(0, np.int64)
+        line = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), pa.scalar(" ", words.type))[0].as_py()
+        ids = self.quick.encode_to_numpy(" " + line, disallowed_special=()).astype("<u4")
+        stops = np.cumsum(pc.binary_length(words).to_numpy() + 1)
+        return ids, np.diff(np.searchsorted(np.cumsum(self.widths[ids]), stops) + 1, prepend=0)
+
+    def of_texts(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and where each text's ids end."""
+        whole = pc.match_substring_regex(texts, _RUN) if self.quick else pa.array(np.ones(len(texts), bool))
+        for token in self.special:
+            whole = pc.or_(whole, pc.match_substring(texts, token))
+        parts = pc.split_pattern(pc.if_else(whole, "", texts), " ")
+        begins, stops = parts.offsets.to_numpy()[:-1], parts.offsets.to_numpy()[1:]
+        # A text's first word has no space before it, and a text encoded whole counts as its own first word.
+        firsts = [*map(self.of_text, pc.if_else(whole, texts, parts.values.take(pa.array(begins))).to_pylist())]
+        later = np.ones(len(parts.values), bool)
+        later[begins] = False
+        words = pc.if_else(pa.array(later), parts.values, None).dictionary_encode()
+        ids, sizes = self.of_words(words.dictionary)
+        chosen = words.indices.fill_null(0).to_numpy().astype(np.int64)
+        chosen[begins] = len(sizes) + np.arange(len(texts))
+        ids, sizes = np.concatenate([ids, *firsts]), np.concatenate([sizes, [*map(len, firsts)]]).astype(np.int64)
+        taken = sizes[chosen]
+        ends = np.cumsum(taken)
+        return ids[np.repeat((np.cumsum(sizes) - sizes)[chosen] - ends + taken, taken) + np.arange(taken.sum())], ends[stops - 1]
+
+
+def together(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+    """Runs of neighbouring texts of up to ``_TOGETHER`` bytes, or single longer ones, and where they begin."""
+    reached, first = 0, 0
+    for k, size in enumerate(pc.binary_length(texts).to_pylist()):
+        if reached + size > _TOGETHER and k > first:
+            yield first, texts.slice(first, k - first)
+            reached, first = 0, k
+        reached += size
+    if first < len(texts):
+        yield first, texts.slice(first)
 
 
 def merge_ranks(model: dict) -> dict[bytes, int] | None:
@@ -80,15 +111,14 @@ def merge_ranks(model: dict) -> dict[bytes, int] | None:
 
 
 @lru_cache(maxsize=1)
-def word_ids(vocabulary: str) -> WordIds:
-    """The encoder of this process; what it remembers serves later tasks too."""
-    return WordIds(vocabulary)
+def shared_encoder(vocabulary: str) -> Encoder:
+    """The encoder of this process; it serves later tasks too."""
+    return Encoder(vocabulary)
 
 
 def cuts(n: int, size: int) -> list[int]:
     """Where the pieces of a document of ``n`` tokens begin, and its end."""
-    tail = n - n % size
-    return [*range(0, tail, size), *sorted({tail, n - n % UNIT} - {n}), n]
+    return sorted({*range(0, n, size), n - n % (size // 4), n - n % UNIT, n})
 
 
 def cut_documents(documents: DataFrame, tokenizer: str, size: int = SEQUENCE) -> DataFrame:
@@ -102,18 +132,20 @@ def cut_documents(documents: DataFrame, tokenizer: str, size: int = SEQUENCE) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
-        ids, end = word_ids(vocabulary), np.array([END], "<u4").tobytes()
+        encoder, end = shared_encoder(vocabulary), np.array([END], "<u4").tobytes()
         for batch in batches:
             rows, starts, lengths, sums, totals = [], [], [], [], []
-            for k, text in enumerate(batch.column("text")):
-                found = ids.of_text(text.as_py() or "") + end
-                at = cuts(len(found) // 4, size)
-                for start, stop in zip(at, at[1:]):
-                    rows.append(k)
-                    starts.append(start)
-                    lengths.append(stop - start)
-                    sums.append(zlib.crc32(found[4 * start:4 * stop]))
-                    totals.append(at[-1])
+            for row, texts in together(pc.fill_null(batch.column("text"), "").cast(pa.large_string())):
+                ids, ends = encoder.of_texts(texts)
+                for k, (begin, stop) in enumerate(zip([0, *ends.tolist()], ends.tolist()), row):
+                    found = ids[begin:stop].tobytes() + end
+                    at = cuts(len(found) // 4, size)
+                    for start, stop in zip(at, at[1:]):
+                        rows.append(k)
+                        starts.append(start)
+                        lengths.append(stop - start)
+                        sums.append(zlib.crc32(found[4 * start:4 * stop]))
+                        totals.append(at[-1])
             order = pd.Series(lengths, dtype="int64")
             nth = order.groupby(order).cumcount().to_numpy() + seen[order]
             np.add.at(seen, order.to_numpy(), 1)
@@ -148,19 +180,31 @@ def best_pattern(lengths: np.ndarray, prices: np.ndarray, size: int) -> tuple[fl
     return value[size], pattern
 
 
+def fullest_pattern(lengths: np.ndarray, counts: np.ndarray, size: int) -> np.ndarray:
+    """The choice among the pieces that are left that leaves least room in ``size``; longer ones come first."""
+    # Bit n of a sum's number says that pieces so far can make up n tokens together.
+    within, sums, bundles = (1 << size + 1) - 1, [1], []
+    for k, (length, count) in reversed([*enumerate(zip(lengths.tolist(), counts.tolist(), strict=True))]):
+        left, copies = min(count, size // length), 1
+        while left:
+            copies = min(copies, left)
+            bundles.append((k, copies, copies * length))
+            sums.append(sums[-1] | sums[-1] << copies * length & within)
+            left, copies = left - copies, 2 * copies
+    pattern, total = np.zeros_like(counts), sums.pop().bit_length() - 1
+    while bundles:
+        (k, copies, tokens), before = bundles.pop(), sums.pop()
+        if not before >> total & 1:
+            pattern[k] += copies
+            total -= tokens
+    return pattern
+
+
 def fill_greedily(lengths: np.ndarray, counts: np.ndarray, size: int) -> list[tuple[np.ndarray, int]]:
-    """Patterns that use up ``counts``: the longest that still fits first, each as often as counts allow."""
+    """Patterns that use up ``counts``: the fullest that is left first, each as often as counts allow."""
     counts, plan = counts.copy(), []
     while counts.any():
-        pattern, room = np.zeros_like(counts), size
-        while room > 0:
-            fits = np.flatnonzero((counts > pattern) & (lengths <= room))
-            if not len(fits):
-                break
-            k = fits[-1]
-            take = min(counts[k] - pattern[k], room // lengths[k])
-            pattern[k] += take
-            room -= take * lengths[k]
+        pattern = fullest_pattern(lengths, counts, size)
         used = pattern > 0
         times = int((counts[used] // pattern[used]).min())
         counts -= times * pattern

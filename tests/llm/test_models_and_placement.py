@@ -6,8 +6,10 @@ import math
 import random
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -76,6 +78,17 @@ def test_likelihoods_beat_the_base_line_and_count_exactly(spark):
     assert sum(r.score for r in held) > 0.8 * sum(r.base_score for r in held)
 
 
+def test_texts_encoded_together_have_the_tokenizers_ids():
+    """Random texts, made up of letters, marks and all kinds of white space."""
+    encoder = packing.Encoder(Path(packing.default_tokenizer()).read_text(encoding="utf-8"))
+    signs = ["a", "b", " ", " ", " ", "\n", "\t", "\x1c", "\x85", "\u3000", "\u200b", "é", "世", "1", ".", "'s", "😀"]
+    chance = random.Random(5)
+    texts = ["", " ", "a ", " a", "a<|endoftext|> b", *("".join(chance.choices(signs, k=chance.randint(1, 12))) for _ in range(5000))]
+    ids, ends = encoder.of_texts(pa.array(texts, pa.large_string()))
+    for text, found in zip(texts, np.split(ids, ends), strict=False):
+        assert found.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
+
+
 def test_packed_pieces_hold_every_token_once(spark):
     pick = random.Random(7)
     docs = [(k, " ".join(pick.choice(["the", "house", "Straße", "x1,", "\n"]) for _ in range(pick.choice([1, 40, 400, 4000])))) for k in range(60)] + ODD
