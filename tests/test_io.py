@@ -231,22 +231,28 @@ def test_ingestion_log_marks_unreadable_files_failed(spark, scratch):
     land = f"{scratch}/landing"
     os.makedirs(land)
     header = "Rate_type,Country_cd,Country_name,from_Currency,to_Currency,Exchange_rate,Exchange_date\n"
-    # Exchange-rate files made up for the test: one good, one malformed, one with another header.
+    # Exchange-rate files made up for the test: good, malformed, with another header, without rows, with a space in the name.
     with open(f"{land}/fx_DE_daily_1000_01022024_010203.csv", "w") as fh:
         fh.write(header + "1000,DE,Germany,EUR,USD,1.1,2024-02-01\n1000,DE,Germany,EUR,GBP,0.9,2024-02-01\n")
     with open(f"{land}/fx_DE_daily_1000_02022024_010203.csv", "w") as fh:
         fh.write(header + '1000,DE,"Germany,EUR,USD,1.1,2024-02-02\n')
     with open(f"{land}/fx_DE_daily_1000_03022024_010203.csv", "w") as fh:
         fh.write("a,b\n1,2\n")
+    with open(f"{land}/fx_DE_daily_1000_04022024_010203.csv", "w") as fh:
+        fh.write(header)
+    with open(f"{land}/fx DE_daily_1000_05022024_010203.csv", "w") as fh:
+        fh.write(header + "1000,DE,Germany,EUR,USD,1.1,2024-02-05\n")
     cols = header.strip().split(",")
     files = csvsrc.matching_files(spark, land, "*.csv")
     log = {r.file_name: (r.status, r.total_rows_inserted, str(r.file_date), r.file_size > 0)
            for r in load_files_with_log(spark, files, cols, f"{scratch}/bronze", 7, "bronze").collect()}
     assert log == {"fx_DE_daily_1000_01022024_010203.csv": ("Succeeded", 2, "2024-02-01", True),
                    "fx_DE_daily_1000_02022024_010203.csv": ("Failed", 0, "2024-02-02", True),
-                   "fx_DE_daily_1000_03022024_010203.csv": ("Failed", 0, "2024-02-03", True)}
+                   "fx_DE_daily_1000_03022024_010203.csv": ("Failed", 0, "2024-02-03", True),
+                   "fx_DE_daily_1000_04022024_010203.csv": ("Succeeded", 0, "2024-02-04", True),
+                   "fx DE_daily_1000_05022024_010203.csv": ("Succeeded", 1, "2024-02-05", True)}
     loaded = spark.read.parquet(f"{scratch}/bronze")
-    assert loaded.count() == 2
+    assert loaded.count() == 3
 
 
 def test_short_record_fails_even_under_projection(spark, scratch):
