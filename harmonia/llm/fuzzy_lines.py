@@ -17,6 +17,8 @@ from harmonia.llm.staging import stored
 # with a probability of 0.96, lines of similarity 0.9 with 0.998.
 SHINGLE, BANDS, ROWS = 12, 6, 4
 PERCENT = 80
+# Bands with more lines than this are taken apart before their lines are compared with one another.
+CROWD = 100
 
 
 def _starts(line: str) -> Column:
@@ -36,8 +38,8 @@ def _lines(documents: DataFrame) -> DataFrame:
     return trimmed.withColumn("key", F.xxhash64("line"))
 
 
-def _similar(lines: DataFrame) -> DataFrame:
-    """Links (a, b) between the keys of lines whose shingles have a Jaccard similarity of ``PERCENT``."""
+def _bands(lines: DataFrame) -> DataFrame:
+    """(key, band): every distinct line in each of its bands."""
     # Converted before the lines are exploded: otherwise every shingle copies its whole line.
     whole = lines.select("key", F.col("line").cast("binary").alias("line"), _starts("line").alias("starts"))
     shingles = whole.select("key", "line", F.explode("starts").alias("at"))
@@ -46,20 +48,75 @@ def _similar(lines: DataFrame) -> DataFrame:
     flips = [F.hash(F.lit(k)) for k in range(BANDS * ROWS)]
     smallest = hashed.groupBy("key").agg(*[F.min(F.col("h").bitwiseXOR(flip)).alias(f"m{k}") for k, flip in enumerate(flips)])
     bands = F.array(*[F.xxhash64(F.lit(b), *[f"m{b * ROWS + r}" for r in range(ROWS)]) for b in range(BANDS)])
-    banded = stored(smallest.select("key", bands.alias("bands")), "bands").select("key", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("n")).where("n > 1")
-    shared = stored(shared, "shared")
-    # Lines of larger groups are each compared with the group's first, not with one another.
-    more = banded.join(shared.where("n > 2").select("band", "a"), "band").select("a", F.col("key").alias("b"))
-    pairs = stored(shared.select("a", "b").unionByName(more).where("a != b").distinct(), "pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()
-    texts = stored(lines.select("key", "line").join(wanted, "key", "left_semi").dropDuplicates(["key"]), "lines")
+    return stored(smallest.select("key", bands.alias("bands")), "bands").select("key", F.explode("bands").alias("band"))
+
+
+def _texts(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """(key, line) of the given keys, each once."""
+    return lines.select("key", "line").join(keys, "key", "left_semi").dropDuplicates(["key"])
+
+
+def _verified(lines: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs (a, b) of keys whose lines have a Jaccard similarity of ``PERCENT``."""
+    pairs = stored(pairs, "pairs")
+    texts = stored(_texts(lines, pairs.select(F.explode(F.array("a", "b")).alias("key")).distinct()), "lines")
     both = (pairs.join(texts.select(F.col("key").alias("a"), F.col("line").alias("x")), "a")
             .join(texts.select(F.col("key").alias("b"), F.col("line").alias("y")), "b"))
     # As the argument of a function, a line's bytes and a pair's sets are made once and not at each of their uses.
     sets = F.array(F.struct(_shingle_set("x").alias("x"), _shingle_set("y").alias("y")))
     sizes = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s["x"], s["y"])).alias("common"), (F.size(s["x"]) + F.size(s["y"])).alias("both")))
-    return both.where(F.exists(sizes, lambda s: (100 + PERCENT) * s["common"] >= PERCENT * s["both"])).select("a", "b")
+    return stored(both.where(F.exists(sizes, lambda s: (100 + PERCENT) * s["common"] >= PERCENT * s["both"])).select("a", "b"), "similar")
+
+
+def _near() -> Column:
+    """Whether lines ``x`` and ``y`` can be similar: bits that differ show shingles that only one has."""
+    apart = sum((F.bit_count(F.col(f"x.b{k}").bitwiseXOR(F.col(f"y.b{k}"))) for k in range(4)), F.lit(0))
+    return (apart * (100 + PERCENT) <= (F.col("x.n") + F.col("y.n")) * (100 - PERCENT)) & (
+        100 * F.least("x.n", "y.n") >= PERCENT * F.greatest("x.n", "y.n"))
+
+
+def _rarest_shingles(lines: DataFrame, keys: DataFrame) -> DataFrame:
+    """(key, band): lines by their rarest shingles, so many that similar lines have one in common."""
+    shingles = stored(_texts(lines, keys).select("key", F.explode(_shingle_set("line")).alias("band")), "shingles")
+    counted = shingles.join(shingles.groupBy("band").agg(F.count("*").alias("n")), "band")
+    ordered = counted.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("n", "band"))).alias("all"))
+    first = F.size("all") - F.ceil(F.size("all") * PERCENT / 100).cast("int") + 1
+    return ordered.select("key", F.explode(F.slice("all", F.lit(1), first)).alias("one")).select("key", "one.band")
+
+
+def _across(lines: DataFrame, banded: DataFrame, labels: DataFrame) -> DataFrame:
+    """Pairs (a, b) of keys that share a band, may be similar and are in different components."""
+    placed = banded.join(labels.withColumnRenamed("node", "key"), "key", "left").withColumn("component", F.coalesce("component", "key"))
+    # The two lines of a smaller band have been compared.
+    mixed = placed.groupBy("band").agg(F.min("component").alias("a"), F.max("component").alias("b"), F.count("*").alias("size")).where("a != b and size > 2")
+    rows = stored(placed.join(mixed.select("band", "size"), "band"), "mixed")
+    shingles = _texts(lines, rows.select("key").distinct()).select("key", F.explode(_shingle_set("line")).alias("h"))
+    bit = F.expr("shiftleft(1L, int(h & 63))")
+    odd = [F.coalesce(F.bit_xor(F.when(F.shiftright("h", 6).bitwiseAND(3) == k, bit)), F.lit(0)).alias(f"b{k}") for k in range(4)]
+    facts = stored(shingles.groupBy("key").agg(F.count("*").alias("n"), *odd), "facts")
+    # Among many lines only those with a rare shingle in common are compared, which leaves out no similar ones.
+    crowded = rows.where(F.col("size") > CROWD).select("key", "component").distinct()
+    rare = _rarest_shingles(lines, crowded.select("key")).join(crowded, "key")
+    rows = rows.where(F.col("size") <= CROWD).select("key", "band", "component").unionByName(rare)
+    rows = stored(rows.join(facts, "key"), "open")
+    apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.key") < F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
+    return rows.alias("x").join(rows.alias("y"), apart & _near()).select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
+
+
+def _components(lines: DataFrame) -> DataFrame:
+    """(node, component) for the keys of all lines that are similar to another.
+
+    The lines of a band are first compared with one of them. Only those that this leaves in different
+    components are then compared with one another, so large groups of copies cost links, not pairs.
+    """
+    banded = _bands(lines)
+    shared = banded.groupBy("band").agg(F.min("key").alias("a"), F.max("key").alias("b"), F.count("*").alias("n")).where("n > 1")
+    shared = stored(shared, "shared")
+    more = banded.join(shared.where("n > 2").select("band", "a"), "band").select("a", F.col("key").alias("b"))
+    links = _verified(lines, shared.select("a", "b").unionByName(more).where("a != b").distinct())
+    labels = component_labels(links)
+    further = _verified(lines, _across(lines, banded, labels))
+    return labels if further.isEmpty() else component_labels(links.unionByName(further))
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
@@ -70,7 +127,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     and those without one count as the first document.
     """
     lines = _lines(documents)
-    labels = component_labels(_similar(lines))
+    labels = _components(lines)
     placed = lines.select("doc_id", "pos", "key").join(labels.withColumnRenamed("node", "key"), "key", "left")
     placed = stored(placed.select("doc_id", "pos", F.coalesce("component", "key").alias("component")), "placed")
     firsts = placed.groupBy("component").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n")).where("n > 1")

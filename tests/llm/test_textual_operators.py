@@ -144,6 +144,19 @@ def test_fuzzy_lines_find_copies_and_leave_other_lines(spark):
     assert 39 not in kept and kept[202] == ("new", 3) and kept[200] == (None, 0) and kept[201] == ("", 0)
 
 
+@pytest.mark.parametrize("crowd", [100, 3])
+def test_similar_lines_are_found_among_many_of_one_template(spark, monkeypatch, crowd):
+    """Every line has one similar partner, and shares much of its text with all others."""
+    monkeypatch.setattr(fuzzy_lines, "CROWD", crowd)
+    pick = random.Random(9)
+    text = lambda n: "".join(pick.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(n)).replace(" ", "-")
+    template, n = text(300), 200
+    lines = [template + text(90) for _ in range(n)]
+    frame = spark.createDataFrame([(k, line, None) for k, line in enumerate(lines)] + [(n + k, line + "!", None) for k, line in enumerate(lines)], DOCS)
+    removed = {r.doc_id: r.removed for r in fuzzy_lines.line_report(frame).collect()}
+    assert [k for k in range(2 * n) if removed[k]] == list(range(n, 2 * n))
+
+
 def test_licences_are_found_by_line_and_across_lines(spark):
     grant = licences.TEXTS["MIT"][0]
     docs = [(1, "Some prose.\nReleased under the MIT License.\nMore prose.", None), (2, grant.replace(", to deal", ",\nto deal"), None),
