@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from harmonia.llm.components import component_labels
 from harmonia.llm.staging import stored
 
-# UTF-8 bytes of a shingle; bands and hashes of a band. Lines of similarity 0.8 share a band
-# with a probability of 0.96, lines of similarity 0.9 with 0.998.
-SHINGLE, BANDS, ROWS = 12, 6, 4
+# UTF-8 bytes of a shingle; bands and hashes of a band. Shingles are short, so that a changed letter leaves
+# a line of 50 bytes similar. Lines of similarity 0.8 share a band with a probability of 0.96, lines
+# of similarity 0.9 with 0.998.
+SHINGLE, BANDS, ROWS = 5, 6, 4
 PERCENT = 80
 # Bands with more lines than this are taken apart before their lines are compared with one another.
 CROWD = 100

@@ -135,7 +135,7 @@ def test_fuzzy_lines_find_copies_and_leave_other_lines(spark):
     removed = {r.doc_id: r.removed for r in fuzzy_lines.line_report(frame).collect()}
     assert len(removed) == len(docs)
     assert removed[0] == [] and removed[39] == [0, 2] and removed[202] == [1]
-    shingles = lambda line: {line[i:i + 12] for i in range(len(line) - 11)}
+    shingles = lambda line: {line[i:i + 5] for i in range(len(line) - 4)}
     similar = {k for k in range(40) if 10 * len(shingles(lines[k]) & shingles(near[k])) >= 8 * len(shingles(lines[k]) | shingles(near[k]))}
     found = {k for k in range(40) if removed[100 + k] == [0]}
     assert found <= similar and len(found) >= 0.95 * len(similar)
@@ -144,6 +144,27 @@ def test_fuzzy_lines_find_copies_and_leave_other_lines(spark):
     assert 39 not in kept and kept[202] == ("new", 3) and kept[200] == (None, 0) and kept[201] == ("", 0)
 
 
+def test_short_lines_with_one_edit_are_found(spark):
+    """One changed letter, or one changed word, in lines of 30 to 120 characters."""
+    pick = random.Random(10)
+    word = lambda: "".join(pick.choice("abcdefghijklmnopqrstuvwxyz") for _ in range(pick.randint(2, 9)))
+    lines, edited = [], []
+    for k in range(300):
+        line, size = word(), pick.randint(30, 120)
+        while len(line) < size:
+            line += " " + word()
+        line = line[:size - 1] + "x"
+        at, words = pick.randrange(size), line.split(" ")
+        words[pick.randrange(len(words))] = word()
+        lines.append(line)
+        edited.append(line[:at] + "#" + line[at + 1:] if k % 2 else " ".join(words))
+    frame = spark.createDataFrame([(k, line, None) for k, line in enumerate(lines + edited)], DOCS)
+    removed = {r.doc_id for r in fuzzy_lines.line_report(frame).where("n_removed > 0").collect()}
+    shingles = lambda line: {line[i:i + 5] for i in range(len(line) - 4)}
+    similar = {300 + k for k in range(300) if 10 * len(shingles(lines[k]) & shingles(edited[k])) >= 8 * len(shingles(lines[k]) | shingles(edited[k]))}
+    assert removed <= similar and len(removed) >= 0.95 * len(similar) > 100
+
+
 @pytest.mark.parametrize("crowd", [100, 3])
 def test_similar_lines_are_found_among_many_of_one_template(spark, monkeypatch, crowd):
     """Every line has one similar partner, and shares much of its text with all others."""
