@@ -14,6 +14,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from harmonia.llm import language_id, likelihood, packing, sharding, vector_search
 
 ODD = [(9001, None), (9002, ""), (9003, "it's   <|endoftext|>\n \n x "), (9004, "12 34")]
@@ -50,6 +51,17 @@ def test_languages_are_told_apart_on_held_out_documents(spark):
     assert language_id.held_out_languages(frame.withColumn("lang", F.lit(None).cast("string"))).where("lang_pred != 'und'").count() == 0
 
 
+def test_texts_in_no_learned_language_are_dropped(spark):
+    """Labelled documents stay; dumps, random letters and another script, all made up for the test, go."""
+    pick = random.Random(11)
+    words = {"xx": ["the", "and", "over", "house", "with", "thing"], "yy": ["der", "und", "über", "haus", "mit", "zeit"]}
+    docs = [(k, " ".join(pick.choice(words[lang]) for _ in range(pick.randint(12, 80))), lang) for k in range(240) for lang in [pick.choice("xy") * 2]]
+    signs = ["0123456789abcdef", "abcdefghijklmnopqrstuvwxyz ", "абвгдежзиклмнопрст "]
+    strange = [(1000 + k, "".join(pick.choice(signs[k % 3]) for _ in range(400)), None) for k in range(30)]
+    frame = spark.createDataFrame(docs + strange, "doc_id long, text string, lang string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, frame, "").collect()) == list(range(240))
+
+
 def test_word_model_slopes():
     model, rng = likelihood.WordModel(), np.random.default_rng(0)
     n = likelihood.CLASSES * likelihood.CLASS_WORDS
