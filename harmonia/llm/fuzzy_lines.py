@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harmonia.llm.components import component_labels
-from harmonia.llm.staging import stored
+from harmonia.llm.staging import ROW, numbered, stored
 
 # UTF-8 bytes of a shingle; bands and hashes of a band. Shingles are short, so that a changed letter leaves
 # a line of 50 bytes similar. Lines of similarity 0.8 share a band with a probability of 0.96, lines
@@ -33,9 +33,9 @@ def _shingle_set(line: str) -> Column:
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """Every line with a letter, digit or sign in it: doc_id, pos, line and its key."""
-    lines = documents.select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
-    trimmed = lines.select("doc_id", "pos", F.trim("line").alias("line")).where("line != ''")
+    """Every line with a letter, digit or sign in it: doc_id, ``ROW``, pos, line and its key."""
+    lines = documents.select("doc_id", ROW, F.posexplode(F.split("text", "\n", -1)).alias("pos", "line"))
+    trimmed = lines.select("doc_id", ROW, "pos", F.trim("line").alias("line")).where("line != ''")
     return trimmed.withColumn("key", F.xxhash64("line"))
 
 
@@ -121,19 +121,18 @@ def _components(lines: DataFrame) -> DataFrame:
 
 
 def repeated_lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, removed) for documents that lose lines: the positions, from 0, of lines to leave out.
+    """(``ROW``, removed) for numbered documents that lose lines: the positions, from 0, of lines to leave out.
 
-    Of every group of equal or similar lines the first stays: smallest doc_id, then position. Blank
-    lines always stay and NULL texts have no lines. Rows that share a doc_id are treated alike,
-    and those without one count as the first document.
+    Of every group of equal or similar lines the first stays: smallest doc_id, then row, then position. Blank
+    lines always stay and NULL texts have no lines. Rows without a doc_id come first.
     """
     lines = _lines(documents)
     labels = _components(lines)
-    placed = lines.select("doc_id", "pos", "key").join(labels.withColumnRenamed("node", "key"), "key", "left")
-    placed = stored(placed.select("doc_id", "pos", F.coalesce("component", "key").alias("component")), "placed")
-    firsts = placed.groupBy("component").agg(F.min(F.struct("doc_id", "pos")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    again = placed.join(firsts, "component").where(~F.struct("doc_id", "pos").eqNullSafe(F.col("first")))
-    return again.groupBy("doc_id").agg(F.array_sort(F.collect_set("pos")).alias("removed"))
+    placed = lines.select("doc_id", ROW, "pos", "key").join(labels.withColumnRenamed("node", "key"), "key", "left")
+    placed = stored(placed.select("doc_id", ROW, "pos", F.coalesce("component", "key").alias("component")), "placed")
+    firsts = placed.groupBy("component").agg(F.min(F.struct("doc_id", ROW, "pos")).alias("first"), F.count("*").alias("n")).where("n > 1")
+    again = placed.join(firsts, "component").where(~F.struct("doc_id", ROW, "pos").eqNullSafe(F.col("first")))
+    return again.groupBy(ROW).agg(F.array_sort(F.collect_set("pos")).alias("removed"))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
@@ -142,8 +141,8 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     Documents without any line to lose, NULL and empty texts among them, stay as they are. ``n_chars`` is
     brought up to date if it is there; other columns are untouched.
     """
-    removed = repeated_lines(documents).select(F.col("doc_id").alias("__id"), F.col("removed").alias("__removed"))
-    joined = documents.join(removed, F.col("doc_id").eqNullSafe(F.col("__id")), "left")
+    rows = numbered(documents)
+    joined = rows.join(repeated_lines(rows).withColumnRenamed("removed", "__removed"), ROW, "left")
     left = F.filter(F.split("text", "\n", -1), lambda line, at: ~F.array_contains("__removed", at))
     text = F.when(F.col("__removed").isNull(), F.col("text")).otherwise(F.array_join(left, "\n"))
     changed = joined.withColumn("text", text).where("__removed is null or trim(text) != ''")
@@ -155,8 +154,8 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
 
 def line_report(documents: DataFrame) -> DataFrame:
     """One row per document: how many lines it has, and which of them repeat earlier ones."""
-    sizes = documents.select("doc_id", F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n", -1))).cast("long").alias("n_lines"))
-    removed = repeated_lines(documents).withColumnRenamed("doc_id", "__id")
-    return sizes.join(removed, F.col("doc_id").eqNullSafe(F.col("__id")), "left").select(
+    rows = numbered(documents.select("doc_id", "text"))
+    sizes = rows.select("doc_id", ROW, F.when(F.col("text").isNull(), 0).otherwise(F.size(F.split("text", "\n", -1))).cast("long").alias("n_lines"))
+    return sizes.join(repeated_lines(rows), ROW, "left").select(
         "doc_id", "n_lines", F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"),
         F.coalesce("removed", F.array().cast("array<int>")).alias("removed"))

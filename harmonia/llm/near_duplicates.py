@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from harmonia.llm import textarrays as ta
 from harmonia.llm.components import component_labels
-from harmonia.llm.staging import stored
+from harmonia.llm.staging import ROW, numbered, stored
 
 SHINGLE, PERCENT = 5, 80
 MOST_MATCHES = 8
@@ -215,8 +215,13 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
 
 
 def one_of_each(documents: DataFrame) -> DataFrame:
-    """The documents with the smallest doc_id of each component; of repeated rows, one stays."""
-    groups = near_duplicate_components(documents)
-    kept = groups.where("doc_id <=> component_id").select("doc_id").distinct().withColumnRenamed("doc_id", "__id")
-    found = documents.join(kept, F.col("doc_id").eqNullSafe(F.col("__id")), "left_semi")
-    return found.dropDuplicates(["doc_id"])
+    """The document with the smallest doc_id of each component, and all without words.
+
+    Rows are told apart by their texts alone: those without a doc_id, or with the same one, stay if their texts differ.
+    """
+    rows = numbered(documents)
+    # Rows without a doc_id come last.
+    place = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", ROW)
+    groups = near_duplicate_components(rows.select(place.alias("doc_id"), "text"))
+    kept = groups.where("doc_id = component_id").select(F.col(f"doc_id.{ROW}").alias(ROW))
+    return rows.join(kept, ROW, "left_semi").select(*documents.columns)

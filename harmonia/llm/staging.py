@@ -3,10 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from harmonia.session import scratch_folder
 
 
+# The column that tells rows apart whatever their ids are.
+ROW = "__row"
+
+
+def numbered(frame: DataFrame) -> DataFrame:
+    """Store a frame with a number of its own in ``ROW`` for every row, which stays the same at every reading."""
+    return stored(frame.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame as Parquet under ``spark.checkpoint.dir`` and return it read back."""
     spark, path = frame.sparkSession, scratch_folder(frame.sparkSession, purpose)

@@ -178,6 +178,19 @@ def test_similar_lines_are_found_among_many_of_one_template(spark, monkeypatch,
     assert [k for k in range(2 * n) if removed[k]] == list(range(n, 2 * n))
 
 
+def test_rows_without_an_id_or_with_the_same_one_keep_texts_of_their_own(spark):
+    """Ids are missing or repeated; only the copies of a text or line go."""
+    pick = random.Random(12)
+    text = lambda: " ".join("".join(pick.choice("abcdefghijklmnop") for _ in range(6)) for _ in range(30))
+    a, b, c, d = (text() for _ in range(4))
+    docs = [(None, a, "1"), (None, b, "2"), (7, c, "3"), (7, d, "4"), (None, a, "5"), (8, c, "6")]
+    frame = spark.createDataFrame(docs, DOCS)
+    assert sorted(r.text for r in near_duplicates.one_of_each(frame).collect()) == sorted([a, b, c, d])
+    lines = spark.createDataFrame([(None, f"{a}\n{b}", None), (None, f"{c}\n{a}", None), (7, f"{d}\n{b}", None), (7, f"{d}!\nnew", None)], DOCS)
+    kept = sorted(r.text for r in fuzzy_lines.without_repeated_lines(lines).collect())
+    assert len(kept) in (3, 4) and sorted("\n".join(kept).replace("!", "").split("\n")) == sorted([a, b, c, d, "new"])
+
+
 def test_licences_are_found_by_line_and_across_lines(spark):
     grant = licences.TEXTS["MIT"][0]
     docs = [(1, "Some prose.\nReleased under the MIT License.\nMore prose.", None), (2, grant.replace(", to deal", ",\nto deal"), None),
