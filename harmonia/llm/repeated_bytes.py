@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harmonia.llm import textarrays as ta
-from harmonia.llm.staging import stored
+from harmonia.llm.staging import ROW, numbered, stored
 
 LENGTH, GRAM, BLOCK = 100, 32, 50
 # Surroundings merged by one task at a time, and of one shard; bytes.
@@ -155,23 +155,23 @@ def _repeated_grams(documents: DataFrame) -> DataFrame:
 def _surroundings(documents: DataFrame, wanted: np.ndarray, by: str) -> DataFrame:
     """Anchors whose ``by`` (gram or place) is in the bit table ``wanted``.
 
-    Columns: doc, first, count, gram, around and place, a hash that tells all anchors apart; if picked by
+    Columns: doc, row, first, count, gram, around and place, a hash that tells all anchors apart; if picked by
     place, also the bytes of the strings that share the anchor.
     """
-    names = ["doc", "first", "count", "gram", "around", "place"]
+    names = ["doc", "row", "first", "count", "gram", "around", "place"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.unpackbits(wanted, bitorder="little").view(bool)
         for batch in batches:
             data, bounds = ta.text_bytes(batch.column("text"))
-            doc = batch.column("doc").to_numpy()
+            doc, row = batch.column("doc").to_numpy(), batch.column("row").to_numpy()
             for i, j in ta.blocks(bounds):
                 block, edges = data[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i]
                 found = anchors(block, edges)
-                start, own = found["first"] - edges[found["text"]], doc[i:j][found["text"]]
+                start, own = found["first"] - edges[found["text"]], row[i:j][found["text"]]
                 found["place"] = ta.mixed(ta.mixed(own.view(np.uint64)) + start.view(np.uint64))
                 kept = table[found[by] >> np.uint64(64 - _TABLE_BITS)]
-                columns = [own[kept], start[kept], *(found[k][kept].view(np.int64) for k in names[2:])]
+                columns = [doc[i:j][found["text"]][kept], own[kept], start[kept], *(found[k][kept].view(np.int64) for k in names[3:])]
                 arrays = [pa.array(c) for c in columns]
                 if by == "place":
                     size = found["count"][kept] + LENGTH - 1
@@ -184,28 +184,28 @@ def _surroundings(documents: DataFrame, wanted: np.ndarray, by: str) -> DataFram
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
-    """(doc, first, end): bytes of ``documents`` (doc, text) in strings of ``LENGTH`` bytes that began earlier.
+    """(row, first, end): bytes of ``documents`` (doc, row, text) in strings of ``LENGTH`` bytes that began earlier.
 
-    Spans may overlap. ``doc`` gives the documents' order.
+    Spans may overlap. ``doc`` gives the documents' order, and ``row``, which no two share, that of equal ones.
     """
     found = stored(_surroundings(documents, _bit_table(_repeated_grams(documents)), "gram"), "anchors")
     # Of equal surroundings, all but the first are repeats from end to end.
-    firsts = found.groupBy("around").agg(F.min(F.struct("doc", "first", "place")).alias("lead"), F.min("gram").alias("gram"), F.count("*").alias("n"))
+    firsts = found.groupBy("around").agg(F.min(F.struct("doc", "row", "first", "place")).alias("lead"), F.min("gram").alias("gram"), F.count("*").alias("n"))
     firsts = stored(firsts, "firsts")
-    copies = found.select("doc", "first", "count", "around").join(firsts.where("n > 1").select("around", "lead.doc", "lead.first").toDF("around", "doc0", "first0"), "around")
-    copies = copies.where(F.struct("doc", "first") > F.struct("doc0", "first0"))
-    spans = copies.select("doc", "first", (F.col("first") + F.col("count") + (LENGTH - 1)).alias("end"))
+    copies = found.select("row", "first", "count", "around", "place").join(firsts.where("n > 1").select("around", F.col("lead.place").alias("lead")), "around")
+    copies = copies.where("place != lead")
+    spans = copies.select("row", "first", (F.col("first") + F.col("count") + (LENGTH - 1)).alias("end"))
     # The first ones are compared with the different surroundings of the same anchor.
     groups = stored(firsts.groupBy("gram").agg(F.count("*").alias("size")).where("size > 1"), "groups")
     total = groups.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     leads = stored(firsts.join(groups, "gram").select("lead.place", "size"), "leads")
     opened = _surroundings(documents, _bit_table(leads.select(F.col("place").alias("h"))), "place").drop("around")
-    # Rows that share a doc_id and their text have the same places.
-    opened = stored(opened.join(leads, "place").dropDuplicates(["place"]), "opened")
+    opened = stored(opened.join(leads, "place"), "opened")
     tasks = int(total * 1.5 * LENGTH // GROUP_BYTES) + 1
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        doc, first = rows["doc"].to_numpy(), rows["first"].to_numpy()
+        row, first = rows["row"].to_numpy(), rows["first"].to_numpy()
+        doc = rows.groupby(["doc", "row"]).ngroup().to_numpy()
         of, within = later_strings(list(rows["bytes"]), doc, first)
         order = np.lexsort((within, of))
         of, start = of[order], (first[of] + within)[order]
@@ -213,27 +213,28 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
         new[1:] = (np.diff(of) != 0) | (np.diff(start) != 1)
         begin = np.flatnonzero(new)
         last = np.append(begin[1:], len(of))[:len(begin)] - 1
-        return pd.DataFrame({"doc": doc[of[begin]], "first": start[begin], "end": start[last] + LENGTH})
+        return pd.DataFrame({"row": row[of[begin]], "first": start[begin], "end": start[last] + LENGTH})
 
-    usual = opened.where(F.col("size") <= MOST_SURROUNDINGS).select("doc", "first", "bytes", F.pmod("gram", F.lit(tasks)).alias("task"))
-    spans = spans.unionByName(usual.groupBy("task").applyInPandas(compare, "doc long, first long, end long"))
-    strings = opened.where(F.col("size") > MOST_SURROUNDINGS).select("doc", "first", "bytes", F.explode(F.sequence(F.lit(0), (F.col("count") - 1).cast("int"))).alias("at"))
-    strings = strings.select("doc", (F.col("first") + F.col("at")).alias("first"), F.xxhash64(F.substring("bytes", F.col("at") + 1, F.lit(LENGTH))).alias("string"))
-    leads = strings.groupBy("string").agg(F.min(F.struct("doc", "first")).alias("lead"), F.count("*").alias("n")).where("n > 1")
-    again = strings.join(leads, "string").where(F.struct("doc", "first") > F.col("lead"))
-    return spans.unionByName(again.select("doc", "first", (F.col("first") + LENGTH).alias("end")))
+    usual = opened.where(F.col("size") <= MOST_SURROUNDINGS).select("doc", "row", "first", "bytes", F.pmod("gram", F.lit(tasks)).alias("task"))
+    spans = spans.unionByName(usual.groupBy("task").applyInPandas(compare, "row long, first long, end long"))
+    strings = opened.where(F.col("size") > MOST_SURROUNDINGS).select("doc", "row", "first", "bytes", F.explode(F.sequence(F.lit(0), (F.col("count") - 1).cast("int"))).alias("at"))
+    strings = strings.select("doc", "row", (F.col("first") + F.col("at")).alias("first"), F.xxhash64(F.substring("bytes", F.col("at") + 1, F.lit(LENGTH))).alias("string"))
+    leads = strings.groupBy("string").agg(F.min(F.struct("doc", "row", "first")).alias("lead"), F.count("*").alias("n")).where("n > 1")
+    again = strings.join(leads, "string").where(F.struct("doc", "row", "first") > F.col("lead"))
+    return spans.unionByName(again.select("row", "first", (F.col("first") + LENGTH).alias("end")))
 
 
 def without_repeated_bytes(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans, and kept, the bytes that are left.
 
     A byte goes if any string of ``LENGTH`` bytes around it also begins earlier: in a document of smaller
-    doc_id, or before it in the same one. NULL texts are empty. Rows that share a doc_id are one place,
-    so that none of them repeats the other; those without one come first.
+    doc_id, or before it in the same one. NULL texts are empty. Rows that share a doc_id are documents of
+    their own, one after the other; those without one come first.
     """
-    numbered = documents.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc"), "text")
-    spans = repeated_spans(numbered).groupBy("doc").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
-    joined = documents.select("doc_id", "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc")).join(spans, "doc", "left")
+    rows = numbered(documents.select("doc_id", "text")).withColumnRenamed(ROW, "row")
+    placed = rows.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc"), "row", "text")
+    spans = repeated_spans(placed).groupBy("row").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+    joined = rows.join(spans, "row", "left")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -165,6 +165,17 @@ def test_short_lines_with_one_edit_are_found(spark):
     assert removed <= similar and len(removed) >= 0.95 * len(similar) > 100
 
 
+@pytest.mark.parametrize("most", [10_000, 1])
+def test_repeated_bytes_of_rows_without_an_id_or_with_the_same_one(spark, monkeypatch, most):
+    """Ids are missing or repeated, and the texts differ in length."""
+    monkeypatch.setattr(repeated_bytes, "MOST_SURROUNDINGS", most)
+    pick = random.Random(13)
+    a, b, c, d = ("".join(pick.choice("abcdefgh") for _ in range(n)) for n in (150, 700, 200, 120))
+    docs = [(None, a, None), (None, b + a, None), (5, c, None), (5, d + c, None), (6, "short", None), (6, b, None)]
+    rows = repeated_bytes.without_repeated_bytes(spark.createDataFrame(docs, DOCS)).collect()
+    assert sorted((r.n_bytes, r.n_removed) for r in rows) == sorted([(150, 0), (850, 150), (200, 0), (320, 200), (5, 0), (700, 700)])
+
+
 @pytest.mark.parametrize("crowd", [100, 3])
 def test_similar_lines_are_found_among_many_of_one_template(spark, monkeypatch, crowd):
     """Every line has one similar partner, and shares much of its text with all others."""
