@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import json
 import os
-import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -124,7 +123,7 @@ def cuts(n: int, size: int) -> list[int]:
 def cut_documents(documents: DataFrame, tokenizer: str, size: int = SEQUENCE) -> DataFrame:
     """Tokenize whole texts, each closed by ``END``, into pieces.
 
-    Returns a row per piece: doc_id, start, length, ids_crc32, doc_tokens, and the piece's ``task``
+    Returns a row per piece: doc_id, start, length, ids, doc_tokens, and the piece's ``task``
     and ``nth`` among the task's pieces of its length. NULL texts are empty.
     """
     vocabulary = open(tokenizer, encoding="utf-8").read()
@@ -132,29 +131,31 @@ def cut_documents(documents: DataFrame, tokenizer: str, size: int = SEQUENCE) ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen = TaskContext.get().partitionId(), np.zeros(size + 1, np.int64)
-        encoder, end = shared_encoder(vocabulary), np.array([END], "<u4").tobytes()
+        encoder = shared_encoder(vocabulary)
         for batch in batches:
-            rows, starts, lengths, sums, totals = [], [], [], [], []
+            # Tokens go out with each run of texts, so that no more than those of one run are held.
             for row, texts in together(pc.fill_null(batch.column("text"), "").cast(pa.large_string())):
                 ids, ends = encoder.of_texts(texts)
-                for k, (begin, stop) in enumerate(zip([0, *ends.tolist()], ends.tolist()), row):
-                    found = ids[begin:stop].tobytes() + end
-                    at = cuts(len(found) // 4, size)
+                ids = np.insert(ids, ends, END).view(np.int32)
+                rows, starts, lengths, totals = [], [], [], []
+                for k, n in enumerate((np.diff(ends, prepend=0) + 1).tolist(), row):
+                    at = cuts(n, size)
                     for start, stop in zip(at, at[1:]):
                         rows.append(k)
                         starts.append(start)
                         lengths.append(stop - start)
-                        sums.append(zlib.crc32(found[4 * start:4 * stop]))
-                        totals.append(at[-1])
-            order = pd.Series(lengths, dtype="int64")
-            nth = order.groupby(order).cumcount().to_numpy() + seen[order]
-            np.add.at(seen, order.to_numpy(), 1)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(pa.array(rows, pa.int64())), *(pa.array(x, pa.int64()) for x in (starts, lengths, sums, totals)),
-                 pa.array(np.full(len(rows), task), pa.int64()), pa.array(nth, pa.int64())],
-                names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "nth"])
+                        totals.append(n)
+                order = pd.Series(lengths, dtype="int64")
+                nth = order.groupby(order).cumcount().to_numpy() + seen[order]
+                np.add.at(seen, order.to_numpy(), 1)
+                # Pieces follow one another without gaps.
+                pieces = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *lengths]).astype(np.int32)), pa.array(ids))
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pieces,
+                     pa.array(totals, pa.int64()), pa.array(np.full(len(rows), task), pa.int64()), pa.array(nth, pa.int64())],
+                    names=["doc_id", "start", "length", "ids", "doc_tokens", "task", "nth"])
 
-    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {doc_type}, start long, length long, ids_crc32 long, doc_tokens long, task long, nth long")
+    return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {doc_type}, start long, length long, ids array<int>, doc_tokens long, task long, nth long")
 
 
 def best_pattern(lengths: np.ndarray, prices: np.ndarray, size: int) -> tuple[float, np.ndarray]:
@@ -261,8 +262,8 @@ def plan_patterns(lengths: np.ndarray, counts: np.ndarray, size: int, gap: float
 def pack_documents(documents: DataFrame, tokenizer: str, size: int = SEQUENCE) -> DataFrame:
     """Pack all documents into sequences of at most ``size`` tokens with little padding.
 
-    Returns a row per piece: doc_id, start (the document's tokens before it), length, ids_crc32 (of its ids
-    as little-endian 32-bit numbers), doc_tokens, sequence_id and offset. Every document, empty ones
+    Returns a row per piece: length, doc_id, start (the document's tokens before it), ids (its tokens),
+    doc_tokens, sequence_id and offset; ``whole_sequences`` joins them. Every document, empty ones
     included, ends with token ``END``; repeated rows are packed each; an empty table gives no rows.
     What reaches the Spark driver is one count for each length.
     """
@@ -276,7 +277,8 @@ def pack_documents(documents: DataFrame, tokenizer: str, size: int = SEQUENCE) -
     lengths = np.flatnonzero(counts[:size])
     plan = [(np.array([size]), np.array([1]), int(counts[size]))] * bool(counts[size])
     plan += [(lengths[p > 0], p[p > 0], times) for p, times in plan_patterns(lengths, counts[lengths], size)]
-    ranked = pieces.join(before, ["length", "task"]).withColumn("rank", F.col("before") + F.col("nth")).drop("before", "task", "nth")
+    # A hundred short rows a task at most; without the broadcast, all tokens would be shuffled.
+    ranked = pieces.join(F.broadcast(before), ["length", "task"]).withColumn("rank", F.col("before") + F.col("nth")).drop("before", "task", "nth")
     return _placed(ranked, plan)
 
 
@@ -292,19 +294,26 @@ def _placed(ranked: DataFrame, plan: list[tuple[np.ndarray, np.ndarray, int]]) -
         sequence += times
     shares = {length: np.array(rows).T for length, rows in shares.items()}
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in batches:
-            place = np.zeros((2, len(rows)), np.int64)
-            for length, at in rows.groupby("length").indices.items():
-                first, each, base, offset = shares[length]
-                rank = rows["rank"].to_numpy()[at]
-                share = np.searchsorted(first, rank, "right") - 1
-                copy, slot = np.divmod(rank - first[share], each[share])
-                place[:, at] = base[share] + copy, offset[share] + slot * length
-            yield rows.drop(columns="rank").assign(sequence_id=place[0], offset=place[1])
-
-    kept = ranked.drop("rank").schema
-    return ranked.mapInPandas(run, ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept) + ", sequence_id long, offset long")
+    # Only lengths and ranks go through Python, not the tokens.
+    @F.pandas_udf("sequence_id long, offset long")
+    def placed(lengths: pd.Series, ranks: pd.Series) -> pd.DataFrame:
+        place = np.zeros((2, len(lengths)), np.int64)
+        for length, at in lengths.groupby(lengths).indices.items():
+            first, each, base, offset = shares[length]
+            rank = ranks.to_numpy()[at]
+            share = np.searchsorted(first, rank, "right") - 1
+            copy, slot = np.divmod(rank - first[share], each[share])
+            place[:, at] = base[share] + copy, offset[share] + slot * length
+        return pd.DataFrame({"sequence_id": place[0], "offset": place[1]})
+
+    found = ranked.withColumn("place", placed("length", "rank"))
+    return found.select(*ranked.drop("rank").columns, "place.sequence_id", "place.offset")
+
+
+def whole_sequences(pieces: DataFrame) -> DataFrame:
+    """(sequence_id, ids) of packed ``pieces``: the tokens of every training sequence, without padding."""
+    ordered = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+    return pieces.groupBy("sequence_id").agg(F.flatten(F.transform(ordered, lambda piece: piece["ids"])).alias("ids"))
 
 
 def default_tokenizer() -> str:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,8 +31,20 @@ def nearest_vectors(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables: str) -> DataFrame:
-    """Where each piece of each tokenized document lies in the training sequences."""
-    return packing.pack_documents(_read(spark, tables, "documents"), packing.default_tokenizer())
+    """Where each piece of each tokenized document lies in the training sequences, with a checksum of its tokens.
+
+    ``ids_crc32`` is taken of the ids as little-endian 32-bit numbers.
+    """
+    pieces = packing.pack_documents(_read(spark, tables, "documents"), packing.default_tokenizer())
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = [zlib.crc32(ids.values.to_numpy().astype("<i4").tobytes()) for ids in batch.column("ids")]
+            at = batch.schema.get_field_index("ids")
+            yield batch.set_column(at, "ids_crc32", pa.array(sums, pa.int64()))
+
+    kinds = [("ids_crc32", "long") if f.name == "ids" else (f.name, f.dataType.simpleString()) for f in pieces.schema]
+    return pieces.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in kinds))
 
 
 def document_languages(spark: SparkSession, tables: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from harmonia.llm import language_id, likelihood, packing, sharding, vector_search
+from harmonia.llm import language_id, likelihood, packing, queries, sharding, vector_search
+from harmonia.llm.staging import stored
 
 ODD = [(9001, None), (9002, ""), (9003, "it's   <|endoftext|>\n \n x "), (9004, "12 34")]
 
@@ -101,24 +102,30 @@ def test_texts_encoded_together_have_the_tokenizers_ids():
         assert found.tolist() == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
-def test_packed_pieces_hold_every_token_once(spark):
+def test_packed_pieces_hold_every_token_once(spark, scratch):
     pick = random.Random(7)
     docs = [(k, " ".join(pick.choice(["the", "house", "Straße", "x1,", "\n"]) for _ in range(pick.choice([1, 40, 400, 4000])))) for k in range(60)] + ODD
     path = packing.default_tokenizer()
     model = Tokenizer.from_file(path)
-    rows = packing.pack_documents(spark.createDataFrame(docs, "doc_id long, text string"), path).toPandas()
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    packed = stored(packing.pack_documents(frame, path), "packed")
+    rows, whole = packed.toPandas(), {r.sequence_id: r.ids for r in packing.whole_sequences(packed).collect()}
     assert set(rows["doc_id"]) == {d for d, _ in docs}
     texts = dict(docs)
     for doc, pieces in rows.sort_values("start").groupby("doc_id"):
         ids, at = np.array([*model.encode(texts[doc] or "", add_special_tokens=False).ids, packing.END], "<u4"), 0
         for piece in pieces.itertuples():
             assert (piece.start, piece.doc_tokens) == (at, len(ids))
-            assert piece.ids_crc32 == zlib.crc32(ids[at:at + piece.length].tobytes())
+            assert piece.ids.tolist() == ids[at:at + piece.length].tolist()
             at += piece.length
         assert at == len(ids)
-    for _, pieces in rows.sort_values("offset").groupby("sequence_id"):
+    for sequence, pieces in rows.sort_values("offset").groupby("sequence_id"):
+        assert whole[sequence] == np.concatenate([*pieces["ids"]]).tolist()
         assert pieces["offset"].tolist() == [0, *pieces["length"].cumsum()[:-1]] and pieces["length"].sum() <= 2048
     assert rows["length"].sum() > 0.97 * 2048 * (rows["sequence_id"].nunique() - 1)
+    frame.write.parquet(f"{scratch}/documents.parquet")
+    sums = {(r.doc_id, r.start): r.ids_crc32 for r in queries.packed_sequences(spark, scratch).collect()}
+    assert sums == {(p.doc_id, p.start): zlib.crc32(p.ids.astype("<u4").tobytes()) for p in rows.itertuples()}
     assert packing.pack_documents(spark.createDataFrame([], "doc_id long, text string"), path).count() == 0
 
 
