@@ -43,3 +43,31 @@ def demand_with_materials(demand: DataFrame, current_materials: DataFrame,
                                      *MATERIAL_ATTRIBUTES).where(F.col("__pkey").isNotNull())
     joined = left_join(left, right, "__mkey", "__pkey", hot_keys=hot_keys)
     return joined.select(*DEMAND_COLUMNS, *MATERIAL_ATTRIBUTES)
+
+
+def supplier_exposure(demand: DataFrame, current_materials: DataFrame, customers: DataFrame) -> DataFrame:
+    """Forecast demand per customer region that depends on each supplier, and its share of the region.
+
+    A demand row depends on every supplier of the current materials with its number at its plant, and
+    counts once for each. Repeated demand rows count once, rows without a forecast not at all. The
+    share is of all the region's demand, with or without a supplier; NULL where that is 0. Demand is
+    first added up per material, plant and customer, so suppliers are joined to totals.
+    """
+    totals = (demand.dropDuplicates().where("FORECAST_VOLUME IS NOT NULL")
+              .groupBy("MATERIAL_NO", "PLANT", "CUSTOMER_CODE").agg(F.sum("FORECAST_VOLUME").alias("volume")))
+    regions = customers.select(F.col("customer_code").alias("__customer"), "Region_Code")
+    placed = totals.join(regions, F.col("CUSTOMER_CODE") == F.col("__customer"), "left")
+    suppliers = (current_materials.where("O8_SUPPLIER_CODE IS NOT NULL")
+                 .select(digits_value_key("O8_PART_NO").alias("__part"), F.col("PLANT_CODE").alias("__plant"),
+                         "O8_SUPPLIER_CODE").distinct())
+    exposed = (placed.join(suppliers, (F.col("MATERIAL_NO").cast("string") == F.col("__part"))
+                           & (F.col("PLANT") == F.col("__plant")))
+               .groupBy("O8_SUPPLIER_CODE", "Region_Code")
+               .agg(F.count_distinct("MATERIAL_NO").alias("materials"),
+                    F.count_distinct("CUSTOMER_CODE").alias("customers"),
+                    F.sum("volume").alias("forecast_volume")))
+    region_totals = placed.groupBy(F.col("Region_Code").alias("__region")).agg(F.sum("volume").alias("__total"))
+    return (exposed.join(region_totals, F.col("Region_Code").eqNullSafe(F.col("__region")))
+            .select("O8_SUPPLIER_CODE", "Region_Code", "materials", "customers", "forecast_volume",
+                    (F.try_divide(F.col("forecast_volume").cast("double"), F.col("__total")) * 100)
+                    .alias("region_share")))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from harmonia.functions.parse import parse_date
@@ -53,3 +53,20 @@ def current_product_hierarchy(hierarchy: DataFrame) -> DataFrame:
              + [F.col(c).asc_nulls_first() for c in HIERARCHY_COLUMNS])
     rows = hierarchy.select(*HIERARCHY_COLUMNS).where(F.col("Sub_Category_Code").isNotNull())
     return latest_per_key(rows, ["Sub_Category_Code", "Country_Code"], order)
+
+
+def product_categories(hierarchy: DataFrame) -> DataFrame:
+    """Product class and category per sub-category and country, from its latest ingestion.
+
+    Where the latest ingestion holds several rows, the smallest class code wins, then the smallest
+    category code, a missing one last.
+    """
+    latest = Window.partitionBy("Sub_Category_Code", "Country_Code").orderBy(
+        F.col("TDH_Ingestion_Date").desc_nulls_last(), F.col("TDH_Ingestion_Revision_Date").desc_nulls_last())
+    rows = (hierarchy.where("Sub_Category_Code IS NOT NULL").withColumn("__rank", F.rank().over(latest))
+            .where("__rank = 1"))
+    choice = F.struct(F.col("Product_Class_Code").isNull(), F.col("Product_Class_Code").alias("class"),
+                      F.col("Category_Code").isNull(), F.col("Category_Code").alias("category"))
+    return (rows.groupBy("Sub_Category_Code", "Country_Code").agg(F.min(choice).alias("c"))
+            .select("Sub_Category_Code", "Country_Code", F.col("c.class").alias("product_class_code"),
+                    F.col("c.category").alias("category_code")))

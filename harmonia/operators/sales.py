@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from harmonia.functions.parse import parse_date, parse_decimal
-from harmonia.operators.fx import daily_rate_calendar
+from harmonia.operators.fx import daily_rate_calendar, rates_on_days
 from harmonia.sinks.sizing import broadcast_if_small
 
 
@@ -99,3 +99,32 @@ def to_reporting_currency(typed: DataFrame, rates: DataFrame, rate_type: str, ta
     return joined.select("ARN", "SITE_ID", "transaction_ts", "CURRENCY", "amount",
                          rate_date.alias("rate_date"), rate.alias("rate"),
                          (F.col("amount").cast("double") * rate).alias("amount_target"))
+
+
+def monthly_product_sales(typed: DataFrame, sites: DataFrame, products: DataFrame, rates: DataFrame,
+                          target: str) -> DataFrame:
+    """Monthly sales by country, product class and category in one currency.
+
+    ``typed``: distinct sound transactions with types; ``products``: class and category per
+    sub-category and country; ``rates``:
+    (currency, day, rate) to ``target``. Transactions are first added up per site, product group,
+    currency and day, so the lookups and conversions run on daily totals, not on transactions. A site
+    or product without a match has NULL in its columns; transactions without a rate are counted.
+    """
+    day = F.to_date("transaction_ts")
+    totals = typed.groupBy("SITE_ID", "LOCAL_PRODUCT_GROUP", F.upper(F.trim("CURRENCY")).alias("currency"),
+                           day.alias("day")).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"))
+    known = rates_on_days(totals, rates)
+    countries = sites.select("SITE_ID", F.upper(F.trim("COUNTRY_CODE")).alias("country_code"))
+    categories = products.withColumnsRenamed({"Sub_Category_Code": "LOCAL_PRODUCT_GROUP", "Country_Code": "country_code"})
+    joined = (totals.join(known, ["currency", "day"], "left").join(countries, "SITE_ID", "left")
+              .join(categories, ["LOCAL_PRODUCT_GROUP", "country_code"], "left"))
+    rate = F.when(F.col("currency") == target, F.lit(1.0)).otherwise(F.col("rate"))
+    return (joined.withColumn("rate", rate)
+            .groupBy("country_code", "product_class_code", "category_code",
+                     F.year("day").alias("year"), F.month("day").alias("month"))
+            .agg(F.sum("transactions").alias("transactions"),
+                 F.sum("quantity").cast("decimal(28,3)").alias("quantity"),
+                 F.sum(F.col("amount").cast("double") * F.col("rate")).alias("sales"),
+                 F.sum(F.when(F.col("rate").isNull(), F.col("transactions")).otherwise(0)).alias("unconverted")))

@@ -14,17 +14,19 @@ from pyspark.sql import functions as F
 from harmonia.functions.parse import parse_decimal
 from harmonia.functions.text import WHITESPACE_CLASS
 from harmonia.operators import (
-    conform, demand, forecast, fx, graph, history, lineage, masters, quality, sales,
+    conform, demand, forecast, fx, graph, history, lineage, masters, matching, quality, repair, sales,
+    schedule, stock, validation, versions,
 )
 from harmonia.operators.joins import find_hot_keys
 from harmonia.operators.transform import constant_enrich as add_constants
 from harmonia.operators.transform import null_out_matches, union_all
 from harmonia.plans import curation, stages
-from harmonia.session import materialize
+from harmonia.session import materialize, scratch_folder
 from harmonia.schema import (
     FX_DATA_COLUMNS, MATERIAL_CHECKED_COLUMNS, MATERIAL_COLUMNS, MATERIAL_OUTPUT_COLUMNS,
     VENDOR_CHECKED_COLUMNS, VENDOR_COLUMNS,
 )
+from harmonia.sinks.tables import safe_overwrite
 from harmonia.sources.tables import read_named_table, snapshot_rows
 
 
@@ -508,3 +510,86 @@ def material_price_history(spark: SparkSession, folder: str) -> DataFrame:
                           change.alias("change"),
                           (F.try_divide(change.cast("double"), F.col("previous_price").cast("double"))
                            * 100).alias("change_pct"))
+
+
+def damaged_material_rows(spark: SparkSession, folder: str, pattern: str = r"\?+",
+                          columns: list[str] | None = None) -> DataFrame:
+    """Distinct material rows in which a listed column (any by default) matches a text pattern."""
+    distinct = curation.distinct_materials(_materials(spark, folder))
+    return quality.pattern_filter(distinct, columns or MATERIAL_COLUMNS, pattern)
+
+
+def supplier_name_match(spark: SparkSession, folder: str) -> DataFrame:
+    """For supplier codes that match no vendor, the vendor with the most similar name."""
+    return matching.match_suppliers_to_vendors(_materials(spark, folder), _vendors(spark, folder))
+
+
+def material_version_history(spark: SparkSession, folder: str, history_path: str | None = None) -> DataFrame:
+    """Every version of a part and plant with its dates, from all snapshots merged into a stored table.
+
+    The table is kept at ``history_path``, or in the session's working folder.
+    """
+    target = history_path or scratch_folder(spark, "material-history")
+    return versions.merge_material_snapshots(_tagged_materials(spark, folder), target,
+                                             scratch_folder(spark, "material-snapshots"))
+
+
+def restore_damaged_text(spark: SparkSession, folder: str, restored_path: str | None = None) -> DataFrame:
+    """What each damaged material value can be restored to; the restored rows are stored.
+
+    The rows go to ``restored_path``, or to the session's working folder.
+    """
+    materials = _materials(spark, folder)
+    repairs = materialize(repair.damaged_text_repairs(materials))
+    safe_overwrite(repair.restore_cells(materials, repairs),
+                   restored_path or scratch_folder(spark, "restored-materials"))
+    return repairs
+
+
+def stockout_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot, the parts whose forecast demand uses up their stock, and when."""
+    return stock.stockout_forecast(_tagged_materials(spark, folder), read_named_table(spark, folder, "demand_forecast"))
+
+
+def missing_rate_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of days, weeks or months for which a scheduled exchange-rate feed delivered no file."""
+    return schedule.missing_feed_periods(read_named_table(spark, folder, "feed_config"), _fx(spark, folder))
+
+
+def validate_transactions(spark: SparkSession, folder: str, stored_path: str | None = None) -> DataFrame:
+    """Transactions with the checks they fail; accepted and quarantined rows are stored apart.
+
+    The table goes to ``stored_path``, or to the session's working folder.
+    """
+    return _validated_transactions(spark, folder, stored_path).drop("status")
+
+
+def _validated_transactions(spark: SparkSession, folder: str, stored_path: str | None) -> DataFrame:
+    checked = validation.transaction_problems(
+        _transactions(spark, folder), read_named_table(spark, folder, "site_master"),
+        read_named_table(spark, folder, "product_hierarchy"))
+    return validation.store_validated(checked, stored_path or scratch_folder(spark, "validated-transactions"))
+
+
+def monthly_product_sales(spark: SparkSession, folder: str, target: str = "USD", rate_type_name: str = "Average",
+                          published_path: str | None = None) -> DataFrame:
+    """Monthly sales by country, product class and category, from accepted transactions.
+
+    The table is published at ``published_path``, or in the session's working folder.
+    """
+    accepted = _validated_transactions(spark, folder, None).where(F.col("status") == validation.ACCEPTED)
+    typed = sales.conform_transactions(accepted.drop("status", "problems").dropDuplicates())
+    rates = fx.named_rates(fx.upsert_rates(_fx(spark, folder)), read_named_table(spark, folder, "fx_rate_type"),
+                           rate_type_name, target)
+    monthly = sales.monthly_product_sales(typed, read_named_table(spark, folder, "site_master"),
+                                          masters.product_categories(read_named_table(spark, folder, "product_hierarchy")),
+                                          rates, target)
+    published = published_path or scratch_folder(spark, "monthly-sales")
+    safe_overwrite(monthly, published)
+    return spark.read.schema(monthly.schema).parquet(published)
+
+
+def supplier_demand_exposure(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast demand per customer region that depends on each supplier."""
+    return demand.supplier_exposure(read_named_table(spark, folder, "demand_forecast"),
+                                    material_current(spark, folder), current_customers(spark, folder))

@@ -36,6 +36,11 @@ REPORTS = {
     "read_control_table": q.control_table, "supplier_code_repair": q.supplier_code_repair,
     "late_fx_files": q.late_fx_files, "late_snapshot_files": q.late_snapshot_files,
     "harmonised_snapshot": q.harmonised_snapshot, "material_price_history": q.material_price_history,
+    "pattern_filter": q.damaged_material_rows, "supplier_name_match": q.supplier_name_match,
+    "material_version_history": q.material_version_history, "restore_damaged_text": q.restore_damaged_text,
+    "stockout_forecast": q.stockout_forecast, "missing_rate_files": q.missing_rate_files,
+    "validate_transactions": q.validate_transactions, "monthly_product_sales": q.monthly_product_sales,
+    "supplier_demand_exposure": q.supplier_demand_exposure,
 }
 
 
