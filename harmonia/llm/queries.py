@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from harmonia.llm import decontamination, language_id, licences, packing, sharding, vector_search
 from harmonia.llm.fuzzy_lines import line_report
 from harmonia.llm.likelihood import score_documents
+from harmonia.llm.main_text import extract_main_text
 from harmonia.llm.near_duplicates import near_duplicate_components
 from harmonia.llm.repeated_bytes import without_repeated_bytes
 
@@ -85,3 +86,9 @@ def text_likelihoods(spark: SparkSession, tables: str) -> DataFrame:
     held_out = language_id.fold("doc_id", 7) == 2
     return score_documents(documents, documents.where(~held_out)).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def page_texts(spark: SparkSession, tables: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = _read(spark, tables, "pages").select("page_id", "url", "html")
+    return extract_main_text(pages).select("page_id", "url", F.col("main_text").alias("text"), F.length("main_text").cast("long").alias("n_chars"))
