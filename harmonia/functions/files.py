@@ -22,3 +22,11 @@ def base_name(col: str | Column) -> Column:
     """The last path element of a path or URI."""
     c = F.col(col) if isinstance(col, str) else col
     return F.regexp_extract(c, r"([^/]+)$", 1)
+
+
+def decoded_name(name: Column) -> Column:
+    """A file's name as it is on the store, from a part of ``_metadata``.
+
+    File sources give names as in a URL, where only a plus sign stands for itself.
+    """
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))

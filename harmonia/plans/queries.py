@@ -26,6 +26,7 @@ from harmonia.schema import (
     FX_DATA_COLUMNS, MATERIAL_CHECKED_COLUMNS, MATERIAL_COLUMNS, MATERIAL_OUTPUT_COLUMNS,
     VENDOR_CHECKED_COLUMNS, VENDOR_COLUMNS,
 )
+from harmonia.sinks.fs import list_dirs
 from harmonia.sinks.tables import safe_overwrite
 from harmonia.sources.tables import read_named_table, snapshot_rows
 
@@ -94,14 +95,13 @@ def merged_snapshots(spark: SparkSession, folder: str, tags: list[str] | None =
 def snapshots_by_position(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of all snapshot files, concatenated by column position.
 
-    One frame per file, each selecting its file's rows: with the acquisition
-    layout (partitioned by file name) or file-clustered row groups, each frame
-    reads only its own file's data, so the whole table is read about once.
+    The rows are stored by file once, so that each file's frame reads its own folder only.
     """
-    rows = _materials(spark, folder)
-    files = [r[0] for r in rows.select("source_file").distinct().orderBy("source_file").collect()]
-    frames = [rows.where(F.col("source_file") == f).select(*MATERIAL_COLUMNS) for f in files]
-    return union_all(frames, by_name=False)
+    by_file = scratch_folder(spark, "snapshots-by-file")
+    rows = _materials(spark, folder).select("source_file", *MATERIAL_COLUMNS)
+    safe_overwrite(rows, by_file, partition_by=["source_file"])
+    columns = rows.drop("source_file").schema
+    return union_all([spark.read.schema(columns).parquet(path) for path in list_dirs(spark, by_file)], by_name=False)
 
 
 def materials_without_question_marks(spark: SparkSession, folder: str) -> DataFrame:

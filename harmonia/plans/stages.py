@@ -18,6 +18,7 @@ row, failures included, and a failed stage stops the later ones.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -38,7 +39,7 @@ from harmonia.sinks.tables import (
     write_files_by_name,
 )
 from harmonia.sources.csv import (
-    RAW_DIALECT, SOURCE_DIALECT, CsvDialect, csv_drift_scan, csv_scan, header_columns,
+    RAW_DIALECT, SOURCE_DIALECT, CsvDialect, csv_drift_scan, csv_scan, file_headers,
     landed_file_name, matching_files,
 )
 
@@ -132,45 +133,39 @@ def object_paths(control: DataFrame, names: list[str], root: str = "") -> dict[s
 
 # --- stage 1: landing -------------------------------------------------------------------------
 
-# Source files above this size are landed as a folder of part files written in parallel.
-LARGE_FILE_BYTES = 512 * 1024 * 1024
-
-
 def land_files(spark: SparkSession, source: str, raw: str, glob: str,
-               dialect: CsvDialect = SOURCE_DIALECT,
-               large_file_bytes: int = LARGE_FILE_BYTES) -> int:
+               dialect: CsvDialect = SOURCE_DIALECT) -> int:
     """Copy every matching source CSV file under ``source`` into ``raw`` as fully quoted CSV.
 
     Files are grouped by header so each keeps its own columns; within a group
-    one Spark job writes every file in parallel. A file larger than
-    ``large_file_bytes`` (known from the listing, nothing is read to decide)
-    lands as a folder of its name holding part files, so it is written by
-    many tasks. Returns the rows landed.
+    one Spark job copies many files at once, each in the task that reads it. Files
+    without rows land too. Returns the rows landed.
     """
-    listed = fs.list_landed_files(spark, source, glob)
-    if not listed:
+    paths = matching_files(spark, source, glob)
+    if not paths:
         raise FileNotFoundError(f"no file matches {glob!r} under {source}")
-    sizes: dict[str, int] = {}
-    for path, size in listed:
-        name = path.rsplit("/", 1)[1]
-        if name.startswith("part-"):
-            name = path.rsplit("/", 2)[1]
-        sizes[name] = sizes.get(name, 0) + size
-    large = {n for n, b in sizes.items() if b > large_file_bytes}
     groups: dict[tuple[str, ...], list[str]] = {}
-    for path, _ in listed:
-        groups.setdefault(tuple(header_columns(spark, path, dialect)), []).append(path)
+    for path, header in zip(paths, file_headers(spark, paths, dialect), strict=True):
+        groups.setdefault(tuple(header), []).append(path)
     total = 0
-    for header, paths in groups.items():
+    for header, of in groups.items():
         obs = Observation("landed")
-        rows = csv_scan(spark, paths, list(header), dialect).observe(
+        rows = csv_scan(spark, of, list(header), dialect).observe(
             obs, F.count(F.lit(1)).alias("rows"))
+        names = landed_names(of)
+        # A source that consists of several part files is read by several tasks.
         write_files_by_name(rows, raw, "source_file", "csv", RAW_DIALECT.write_options(),
-                            large_names=large)
+                            gathered=len(set(names)) == len(names), empty_names=names)
         total += int(obs.get["rows"])
     return total
 
 
+def landed_names(paths: list[str]) -> list[str]:
+    """The name of the landed file that each path belongs to; part files belong to their folder's."""
+    parts = [path.rsplit("/", 2) for path in paths]
+    return [folder if name.startswith("part-") and "." in folder else name for _, folder, name in parts]
+
+
 def landed_file_counts(spark: SparkSession, object_name: str, raw: str, glob: str) -> DataFrame:
     """(object_name, file_name, row_count) for the files in a raw folder, counted by Spark."""
     files = matching_files(spark, raw, glob)
@@ -179,8 +174,10 @@ def landed_file_counts(spark: SparkSession, object_name: str, raw: str, glob: st
     lines = (spark.read.options(**RAW_DIALECT.read_options()).option("header", "true")
              .schema("__first string").option("mode", "PERMISSIVE").csv(files)
              .select(landed_file_name().alias("file_name")))
-    return lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("row_count")).select(
-        F.lit(object_name).alias("object_name"), "file_name", "row_count")
+    counts = lines.groupBy("file_name").agg(F.count(F.lit(1)).alias("row_count"))
+    names = spark.createDataFrame([(name,) for name in sorted(set(landed_names(files)))], "file_name string")
+    return names.join(counts, "file_name", "left").select(
+        F.lit(object_name).alias("object_name"), "file_name", F.coalesce("row_count", F.lit(0)).alias("row_count"))
 
 
 def land_objects(spark: SparkSession, paths: dict[str, ObjectPaths], names: list[str]) -> int:
@@ -292,8 +289,8 @@ def control_driven_ingest(spark: SparkSession, control: DataFrame, names: list[s
     Unknown or missing objects fail before anything is written.
     """
     paths = object_paths(control, names, root)
-    _stage(spark, "source_to_raw", run, audit_path, lambda: land_objects(spark, paths, names))
-    _stage(spark, "raw_to_acquisition", run, audit_path,
+    run_stage(spark, "source_to_raw", run, audit_path, lambda: land_objects(spark, paths, names))
+    run_stage(spark, "raw_to_acquisition", run, audit_path,
            lambda: acquire_objects(spark, paths, names))
     return acquired_file_counts(spark, paths, names)
 
@@ -325,8 +322,9 @@ def harmonise_objects(spark: SparkSession, paths: dict[str, ObjectPaths],
     return rows
 
 
-def _stage(spark: SparkSession, stage: str, run: RunInfo | None, audit_path: str | None,
-           body) -> int | None:
+def run_stage(spark: SparkSession, stage: str, run: RunInfo | None, audit_path: str | None,
+              body: Callable[[], int]) -> int | None:
+    """Run one stage, with a row in the audit table if there is one."""
     if run is None or audit_path is None:
         return body()
     stage_run = RunInfo(f"{run.pipeline_name}.{stage}", run.run_id, run.trigger_type,
@@ -339,12 +337,12 @@ def master_data_refresh(spark: SparkSession, control: DataFrame, root: str, run:
     """Run the four stages in order and return the registered harmonised table."""
     names = [MATERIAL_OBJECT, VENDOR_OBJECT]
     paths = object_paths(control, names, root)
-    _stage(spark, "source_to_raw", run, audit_path, lambda: land_objects(spark, paths, names))
-    _stage(spark, "raw_to_acquisition", run, audit_path,
+    run_stage(spark, "source_to_raw", run, audit_path, lambda: land_objects(spark, paths, names))
+    run_stage(spark, "raw_to_acquisition", run, audit_path,
            lambda: acquire_objects(spark, paths, names))
-    _stage(spark, "acquisition_to_enriched_unharmonised", run, audit_path,
+    run_stage(spark, "acquisition_to_enriched_unharmonised", run, audit_path,
            lambda: curate_objects(spark, paths))
-    _stage(spark, "enriched_unharmonised_to_harmonised", run, audit_path,
+    run_stage(spark, "enriched_unharmonised_to_harmonised", run, audit_path,
            lambda: harmonise_objects(spark, paths, table_name))
     return spark.table(table_name)
 

@@ -8,6 +8,8 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -109,21 +111,30 @@ def list_dirs(spark: SparkSession, folder: str) -> list[str]:
     return sorted(st.getPath().toString() for st in fs.listStatus(root) if st.isDirectory())
 
 
-def first_line(spark: SparkSession, path: str, max_bytes: int = 1 << 20,
-               encoding: str = "utf-8") -> str:
-    """The first line of a text file, reading at most ``max_bytes``."""
-    fs, p = _fs(spark, path)
-    stream = fs.open(p)
-    try:
-        buf = bytearray()
-        while len(buf) < max_bytes:
-            b = stream.read()
-            if b < 0 or b == 10:
-                break
-            buf.append(b)
-    finally:
-        stream.close()
-    return bytes(buf).decode(encoding).rstrip("\r")
+def first_lines(spark: SparkSession, paths: list[str], whole: Callable[[str], bool] = lambda text: True,
+                encoding: str = "utf-8") -> list[str]:
+    """The first line of each text file, several files at a time.
+
+    Further lines are added until ``whole`` accepts the text or the file ends.
+    """
+    jvm = spark.sparkContext._jvm
+
+    def read(path: str) -> str:
+        fs, p = _fs(spark, path)
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(fs.open(p), encoding))
+        try:
+            text = reader.readLine() or ""
+            while not whole(text):
+                line = reader.readLine()
+                if line is None:
+                    break
+                text += "\n" + line
+        finally:
+            reader.close()
+        return text
+
+    with ThreadPoolExecutor(16) as pool:
+        return list(pool.map(read, paths))
 
 
 def staging_path(target: str, purpose: str = "staging") -> str:

@@ -16,9 +16,9 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from harmonia.sinks import fs
 
@@ -73,48 +73,51 @@ def overwrite_merge_schema(df: DataFrame, path: str, fmt: str = "parquet") -> No
     safe_overwrite(shaped, path, fmt)
 
 
+# Folder names can't tell an empty text from NULL, so an empty text is written as this, and a text that begins with
+# it has it twice.
+_EMPTY = "~"
+
+
 def partitioned_overwrite(df: DataFrame, path: str, columns: list[str],
                           fmt: str = "parquet") -> None:
-    """Overwrite a table as one folder per value of ``columns``; all old partitions go."""
-    safe_overwrite(df, path, fmt, partition_by=columns)
+    """Overwrite a table as one folder per value of ``columns``; all old partitions go.
+
+    Rows are brought together by their values first, large groups in several tasks, so that tasks don't
+    each write a small file into every folder. Read the table with ``read_partitioned``, which
+    keeps empty texts and NULL apart.
+    """
+    for c in columns:
+        if isinstance(df.schema[c].dataType, StringType):
+            value = F.col(c)
+            df = df.withColumn(c, F.when((value == "") | value.startswith(_EMPTY), F.concat(F.lit(_EMPTY), value)).otherwise(value))
+    safe_overwrite(df.hint("rebalance", *columns), path, fmt, partition_by=columns)
 
 
-def read_partitioned(spark: SparkSession, path: str, schema: StructType,
+def read_partitioned(spark: SparkSession, path: str, schema: StructType, columns: Collection[str] = (),
                      fmt: str = "parquet") -> DataFrame:
-    """Read a partitioned table with its declared schema, so partition values keep their text."""
-    return spark.read.format(fmt).schema(schema).load(path).select(*schema.fieldNames())
+    """Read a partitioned table with its declared schema, so partition values keep their text.
+
+    ``columns`` names the partition columns of a table written by ``partitioned_overwrite``.
+    """
+    table = spark.read.format(fmt).schema(schema).load(path)
+    texts = {f.name for f in schema.fields if f.name in columns and isinstance(f.dataType, StringType)}
+    return table.select(*[F.regexp_replace(c, f"^{_EMPTY}", "").alias(c) if c in texts else F.col(c) for c in schema.fieldNames()])
 
 
-def single_file_parquet(df: DataFrame, folder: str, file_name: str,
-                        max_single_file_rows: int = 5_000_000) -> str:
-    """Write ``df`` as Parquet named ``file_name`` inside ``folder``; returns the path.
+def single_file_parquet(df: DataFrame, folder: str, file_name: str) -> str:
+    """Write ``df`` as one Parquet file named ``file_name`` inside ``folder``; returns the path.
 
-    The rows are first written in parallel to a staging folder, counting them
-    as they go. When there are at most ``max_single_file_rows`` they are
-    rewritten from that staging copy as one file of that name (one task reads
-    a small, bounded input); above the bound the staging folder itself takes
-    the name, so a growing dimension never funnels through one task. Spark
-    reads both layouts alike. An existing target is kept under ``_previous/``.
+    The rows are computed in parallel into a staging folder and then copied into the one file by one
+    task, row group by row group. An existing target is kept under ``_previous/``.
     """
     spark = df.sparkSession
     folder = folder.rstrip("/")
     target = f"{folder}/{file_name}"
-    staging = fs.staging_path(target)
-    obs = Observation("single_file_rows")
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("error").parquet(staging)
-    rows = int(obs.get["rows"])
-    if fs.exists(spark, target):
-        fs.rename(spark, target, fs.previous_version_path(target))
-    if rows > max_single_file_rows:
-        fs.rename(spark, staging, target)
-        return target
-    compact = fs.staging_path(target, "compact")
-    spark.read.parquet(staging).coalesce(1).write.mode("error").parquet(compact)
-    parts = fs.list_files(spark, compact, "part-*")
-    if len(parts) != 1:
-        raise RuntimeError(f"expected one output file, found {len(parts)}")
-    fs.rename(spark, parts[0][0], target)
-    fs.remove_own(spark, compact)
+    staging, single = fs.staging_path(target), fs.staging_path(target, "single")
+    df.write.mode("error").parquet(staging)
+    spark.read.schema(df.schema).parquet(staging).coalesce(1).write.mode("error").parquet(single)
+    _move_into_place(spark, fs.list_files(spark, single, "part-*")[0][0], target)
+    fs.remove_own(spark, single)
     fs.remove_own(spark, staging)
     return target
 
@@ -129,28 +132,22 @@ def register_external_table(spark: SparkSession, name: str, path: str,
 
 
 def write_files_by_name(df: DataFrame, folder: str, name_column: str, fmt: str = "csv",
-                        options: Mapping[str, str] | None = None,
-                        large_names: Collection[str] = ()) -> list[str]:
-    """Write one output per value of ``name_column``, named by that value, inside ``folder``.
-
-    Rows of ordinary names are hashed to tasks by name, so each becomes exactly
-    one file and many files are written in parallel. Names listed in
-    ``large_names`` are written straight from the tasks that hold their rows,
-    without a shuffle, as a folder of that name holding several part files, so
-    one very large source never funnels through one task (readers in
-    ``sources.csv`` attribute those parts to the folder's name). The name column
-    itself is not written. An existing output of the same name is kept under
+                        options: Mapping[str, str] | None = None, gathered: bool = False,
+                        empty_names: Collection[str] = ()) -> list[str]:
+    """Write one file per value of ``name_column``, named by that value, inside ``folder``.
+
+    Each file is written by one task, row by row, and many files are written in parallel. ``gathered`` says
+    that every name's rows are in one task already, as when whole files are read; otherwise they are
+    brought together first. The name column itself is not written. A name in ``empty_names`` that has no rows gets
+    a file too, with a header if the format has one. An existing file of the same name is kept under
     ``_previous/``. Returns the written paths.
     """
     spark = df.sparkSession
     folder = folder.rstrip("/")
-    large = list(large_names)
-    name = F.col(name_column)
     written: list[str] = []
-    small_rows = df.where(~name.isin(large)) if large else df
     staging = fs.staging_path(f"{folder}/files")
-    (small_rows.repartition(name).write.mode("error").format(fmt)
-     .options(**(options or {})).partitionBy(name_column).save(staging))
+    rows = df if gathered else df.repartition(F.col(name_column))
+    rows.write.mode("error").format(fmt).options(**(options or {})).partitionBy(name_column).save(staging)
     for part_dir in fs.list_dirs(spark, staging):
         value = fs.partition_value(part_dir.rsplit("/", 1)[1])
         files = fs.list_files(spark, part_dir, "part-*")
@@ -158,13 +155,11 @@ def write_files_by_name(df: DataFrame, folder: str, name_column: str, fmt: str =
             raise RuntimeError(f"expected one file for {value}, found {len(files)}")
         written.append(_move_into_place(spark, files[0][0], f"{folder}/{value}"))
     fs.remove_own(spark, staging)
-    if large:
-        staging = fs.staging_path(f"{folder}/large")
-        (df.where(name.isin(large)).write.mode("error").format(fmt)
-         .options(**(options or {})).partitionBy(name_column).save(staging))
-        for part_dir in fs.list_dirs(spark, staging):
-            value = fs.partition_value(part_dir.rsplit("/", 1)[1])
-            written.append(_move_into_place(spark, part_dir, f"{folder}/{value}"))
+    for name in sorted(set(empty_names) - {path.rsplit("/", 1)[1] for path in written}):
+        staging = fs.staging_path(f"{folder}/{name}")
+        nothing = spark.createDataFrame([], df.drop(name_column).schema)
+        nothing.coalesce(1).write.mode("error").format(fmt).options(**(options or {})).save(staging)
+        written.append(_move_into_place(spark, fs.list_files(spark, staging, "part-*")[0][0], f"{folder}/{name}"))
         fs.remove_own(spark, staging)
     return written
 

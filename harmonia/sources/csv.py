@@ -2,19 +2,22 @@
 
 Values are always read as text (no type inference), leading and trailing
 blanks are kept, and a record with the wrong number of fields fails the read
-instead of being padded or cut. The file name of every row comes from the
+instead of being padded or cut. Quoted values may hold line breaks, so a file is
+read by one task and many files in parallel. The file name of every row comes from the
 file source's ``_metadata`` column, so it costs nothing to carry.
 """
 
 from __future__ import annotations
 
 import csv as pycsv
+import re
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from harmonia.functions.files import decoded_name
 from harmonia.sinks import fs
 
 
@@ -27,7 +30,7 @@ class CsvDialect:
     escape: str = "\\"
     line_sep: str | None = None
     encoding: str = "UTF-8"
-    multi_line: bool = False
+    multi_line: bool = True
     extra: dict[str, str] = field(default_factory=dict)
 
     def __post_init__(self):
@@ -66,23 +69,22 @@ def text_schema(columns: list[str]) -> StructType:
     return StructType([StructField(c, StringType(), True) for c in columns])
 
 
-def header_columns(spark: SparkSession, path: str, dialect: CsvDialect) -> list[str]:
-    """The column names in a file's header line."""
-    line = fs.first_line(spark, path, encoding=dialect.encoding)
-    if line.startswith("\ufeff"):
-        line = line[1:]
-    reader = pycsv.reader([line], delimiter=dialect.sep, quotechar=dialect.quote,
-                          escapechar=None if dialect.escape == dialect.quote else dialect.escape,
-                          doublequote=dialect.escape == dialect.quote)
-    return next(reader)
+def file_headers(spark: SparkSession, paths: list[str], dialect: CsvDialect) -> list[list[str]]:
+    """The column names in each file's header."""
+    doubled = dialect.escape == dialect.quote
+    escaped = re.compile(re.escape(dialect.escape) + "." if not doubled else "(?!)", re.DOTALL)
+    closed = lambda text: escaped.sub("", text).count(dialect.quote) % 2 == 0
+    return [next(pycsv.reader([text.removeprefix("\ufeff")], delimiter=dialect.sep, quotechar=dialect.quote,
+                              escapechar=None if doubled else dialect.escape, doublequote=doubled))
+            for text in fs.first_lines(spark, paths, closed, dialect.encoding)]
 
 
 def landed_file_name(path_column: str = "_metadata.file_path"):
     """The landed file a row came from: the file's name, or, for a part file inside a
-    folder named like a file (the layout of very large landed files), that folder's name."""
+    folder named like a file (as other Spark jobs deliver them), that folder's name."""
     path = F.col(path_column)
     folder = F.regexp_extract(path, r"/([^/]+\.[A-Za-z0-9]+)/part-[^/]*$", 1)
-    return F.when(folder != "", folder).otherwise(F.regexp_extract(path, r"([^/]+)$", 1))
+    return decoded_name(F.when(folder != "", folder).otherwise(F.regexp_extract(path, r"([^/]+)$", 1)))
 
 
 def csv_scan(spark: SparkSession, paths: list[str] | str, columns: list[str],
@@ -105,7 +107,7 @@ def csv_scan(spark: SparkSession, paths: list[str] | str, columns: list[str],
 def matching_files(spark: SparkSession, root: str, glob: str, recursive: bool = True) -> list[str]:
     """Files under ``root`` whose names match ``glob``, searching sub-folders when recursive.
 
-    Part files inside a folder whose name matches (a very large landed file) are included.
+    Part files inside a folder whose name matches are included.
     """
     return [p for p, _ in fs.list_landed_files(spark, root, glob, recursive)]
 
@@ -121,7 +123,7 @@ def csv_glob_scan(spark: SparkSession, root: str, glob: str, dialect: CsvDialect
     files = matching_files(spark, root, glob)
     if not files:
         raise FileNotFoundError(f"no file matches {glob!r} under {root}")
-    cols = columns or header_columns(spark, files[0], dialect)
+    cols = columns or file_headers(spark, files[:1], dialect)[0]
     return csv_scan(spark, files, cols, dialect, file_column=file_column)
 
 
@@ -130,7 +132,7 @@ def csv_drift_scan(spark: SparkSession, files: list[str], declared: list[str],
                    file_column: str | None = "source_file") -> DataFrame:
     """Read files whose headers differ in order and extent as one table aligned by name.
 
-    Files are grouped by their header (one small read per file on the Spark driver);
+    Files are grouped by their header (one line per file is read first);
     each group is one strict scan, and the groups are unioned by name. Output:
     the file name, the declared columns, then further header columns in order of
     first appearance; a column a file lacks is NULL for its rows.
@@ -138,8 +140,8 @@ def csv_drift_scan(spark: SparkSession, files: list[str], declared: list[str],
     if not files:
         raise FileNotFoundError("no input files to read")
     groups: dict[tuple[str, ...], list[str]] = {}
-    for path in files:
-        groups.setdefault(tuple(header_columns(spark, path, dialect)), []).append(path)
+    for path, header in zip(files, file_headers(spark, files, dialect), strict=True):
+        groups.setdefault(tuple(header), []).append(path)
     extras: list[str] = []
     for header in groups:
         for c in header:

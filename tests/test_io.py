@@ -88,11 +88,12 @@ def test_merge_schema_appends_new_columns(spark, scratch):
 
 
 def test_partitioned_write_keeps_text_codes(spark, scratch):
-    df = spark.createDataFrame([("x", "0010"), ("y", None), ("z", "0010")], "v string, PlantCode string")
+    rows = [("x", "0010"), ("y", None), ("z", "0010"), ("e", ""), ("t", "~"), ("u", "~~a b"), ("b", " ")]
+    df = spark.createDataFrame(rows, "v string, PlantCode string")
     tables.partitioned_overwrite(df, f"{scratch}/p", ["PlantCode"])
     tables.partitioned_overwrite(df.where(F.col("v") != "z"), f"{scratch}/p", ["PlantCode"])
-    back = tables.read_partitioned(spark, f"{scratch}/p", df.schema)
-    assert sorted(back.collect(), key=repr) == sorted([("x", "0010"), ("y", None)], key=repr)
+    back = tables.read_partitioned(spark, f"{scratch}/p", df.schema, ["PlantCode"])
+    assert sorted(back.collect(), key=repr) == sorted([r for r in rows if r[0] != "z"], key=repr)
 
 
 def test_register_twice_and_refresh(spark, scratch):
@@ -186,33 +187,47 @@ def test_control_binding_fails_before_writing(spark):
         stages.object_paths(control, ["o8_master_data_archive"])
 
 
-def test_single_named_file_and_large_fallback(spark, scratch):
+def test_single_named_file(spark, scratch):
     df = spark.range(0, 50, numPartitions=4).selectExpr("cast(id as string) as v")
-    small = tables.single_file_parquet(df, f"{scratch}/acq", "vendors.parquet")
-    assert os.path.isfile(small.replace("file:", ""))
-    big = tables.single_file_parquet(df, f"{scratch}/acq2", "vendors.parquet", max_single_file_rows=10)
-    assert os.path.isdir(big.replace("file:", ""))
-    assert spark.read.parquet(small).count() == spark.read.parquet(big).count() == 50
+    for rows in (df, df.limit(0), df):
+        path = tables.single_file_parquet(rows, f"{scratch}/acq", "vendors.parquet")
+        assert os.path.isfile(path.replace("file:", ""))
+        assert spark.read.parquet(path).count() == rows.count()
 
 
-def test_large_sources_land_as_named_folders_and_read_back(spark, scratch):
-    src = f"{scratch}/source"
-    rows = [("o8_master_data_20260113.csv", str(i), f"v{i}") for i in range(40)] + \
-           [("o8_master_data_20260213.csv", "x", "y")]
+def test_landing_keeps_names_line_breaks_and_files_without_rows(spark, scratch):
+    src, names = f"{scratch}/source", ["o8_master_data_20260113.csv", "o8_master_data_a b+c%20d%.csv"]
+    rows = [(names[0], str(i), f"v{i}") for i in range(40)] + [(names[1], "two\nlines", "\r\n")]
     df = spark.createDataFrame(rows, "source_file string, a string, b string").repartition(4)
-    tables.write_files_by_name(df, src, "source_file", "csv",
-                               csvsrc.SOURCE_DIALECT.write_options(quote_all=False))
-    stages.land_files(spark, src, f"{scratch}/raw", "o8_master_data_*.csv", large_file_bytes=200)
-    assert os.path.isdir(f"{scratch}/raw/o8_master_data_20260113.csv")
-    assert os.path.isfile(f"{scratch}/raw/o8_master_data_20260213.csv")
+    tables.write_files_by_name(df, src, "source_file", "csv", csvsrc.SOURCE_DIALECT.write_options(quote_all=False),
+                               empty_names=["o8_master_data_none.csv"])
+    assert stages.land_files(spark, src, f"{scratch}/raw", "o8_master_data_*.csv") == 41
+    landed = csvsrc.matching_files(spark, f"{scratch}/raw", "o8_master_data_*.csv")
+    assert all(os.path.isfile(p.replace("file:", "")) for p in landed)
     counts = {r.file_name: r.row_count for r in stages.landed_file_counts(
         spark, "o8_master_data", f"{scratch}/raw", "o8_master_data_*.csv").collect()}
-    assert counts == {"o8_master_data_20260113.csv": 40, "o8_master_data_20260213.csv": 1}
-    back = csvsrc.csv_scan(spark, csvsrc.matching_files(spark, f"{scratch}/raw", "o8_master_data_*.csv"),
-                           ["a", "b"], csvsrc.RAW_DIALECT)
+    assert counts == {names[0]: 40, names[1]: 1, "o8_master_data_none.csv": 0}
+    back = csvsrc.csv_glob_scan(spark, f"{scratch}/raw", "*.csv", csvsrc.RAW_DIALECT)
+    assert back.columns == ["source_file", "a", "b"]
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
 
 
+def test_part_files_of_one_source_land_as_one_file(spark, scratch):
+    folder = f"{scratch}/source/o8_master_data_20260113.csv"
+    spark.range(0, 40, numPartitions=4).selectExpr("cast(id as string) as a").write.option("header", True).csv(folder)
+    assert stages.land_files(spark, f"{scratch}/source", f"{scratch}/raw", "o8_master_data_*.csv") == 40
+    assert os.path.isfile(f"{scratch}/raw/o8_master_data_20260113.csv")
+
+
+def test_headers_of_any_length_and_with_line_breaks(spark, scratch):
+    wide = [f"column_{k}_{'x' * 200}" for k in range(8000)]
+    for name, text in {"wide.csv": ",".join(wide) + "\n1\n", "quoted.csv": '"a\nb","say \\"c\\""\n1,2\n', "none.csv": ""}.items():
+        with open(os.path.join(scratch, name), "w") as fh:
+            fh.write(text)
+    found = csvsrc.file_headers(spark, [f"{scratch}/{n}.csv" for n in ("wide", "quoted", "none")], csvsrc.SOURCE_DIALECT)
+    assert found == [wide, ["a\nb", 'say "c"'], []]
+
+
 def test_vendor_validation_quarantines_rejects(spark, scratch):
     raw = f"{scratch}/raw"
     os.makedirs(raw)

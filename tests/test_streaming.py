@@ -82,3 +82,14 @@ def test_old_time_stamps_and_missing_countries(spark, scratch):
         schema = StructType.fromDDL(ingest.DEDUPE_SCHEMA)
         counts.append(ingest.read_batches(spark, f"{root}/out", schema, ("exchange_month",)).count())
     assert counts == [1, 1]
+
+
+def test_files_keep_their_names_and_rows(spark, scratch):
+    names = ["fx DE_1.csv", "fx+DE_2.csv", "fx%20DE_3.csv", "fx_Österreich_4.csv"]
+    for k, name in enumerate(names):
+        land(f"{scratch}/in", name, [f"1000,DE,Germany,EUR,USD,1.{k},2024-01-0{k + 1}"], 1_700_000_000 + k)
+    ingest.incremental_csv_ingest(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ck", COLS)
+    assert sorted(r.file_name for r in spark.read.parquet(f"{scratch}/out").collect()) == sorted(names)
+    ingest.fx_rate_dedupe_stream(spark, f"{scratch}/in", f"{scratch}/first", f"{scratch}/progress", f"{scratch}/ck2", COLS)
+    kept = ingest.read_batches(spark, f"{scratch}/first", StructType.fromDDL(ingest.DEDUPE_SCHEMA), ("exchange_month",))
+    assert sorted(r.file_name for r in kept.collect()) == sorted(names)
