@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harmonia.llm import textarrays as ta
+from harmonia.llm.staging import privately_named
 
 # Benchmark text that is sent to the tasks at a time; a larger benchmark takes more passes.
 BENCHMARK_BLOCK_BYTES = 2_000_000
@@ -156,7 +157,8 @@ def words_hit(matches: str = "matches") -> Column:
 
 def without_leaks(documents: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The documents that share no run of ``window`` words, and no whole shorter item, with the benchmark."""
-    return find_leaks(documents, benchmark, window).where(F.size("matches") == 0).select(*documents.columns)
+    frame, columns = privately_named(documents, "text")
+    return find_leaks(frame, benchmark, window).where(F.size("matches") == 0).select(*columns)
 
 
 def leak_digests(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ WINDOW, HIDDEN, EMBEDDED = 64, 8, 8
 # The training sample: documents of each language, and windows spread over each document.
 DOCUMENTS_PER_LANGUAGE, WINDOWS_PER_DOCUMENT = 400, 16
 UNKNOWN = "und"
-# Texts whose probability of being in any of the languages is lower are in none. Of 4,189 labelled documents that the
+# A corpus in the learned languages drops texts whose probability of being in any of them is lower. Of 4,189 labelled documents that the
 # network had not seen, the lowest had 0.41; dumps, random letters and other scripts have up to 0.05.
 LEAST_KNOWN = 0.4
 
@@ -155,33 +155,31 @@ def train_language_model(labelled: DataFrame) -> LanguageModel | None:
     return model
 
 
-def predict_languages(documents: DataFrame, model: LanguageModel | None) -> DataFrame:
+def predict_languages(documents: DataFrame, model: LanguageModel | None, least_known: float = 0.0) -> DataFrame:
     """Add ``lang_pred`` and ``lang_score`` (0 to 1) to every document, from its whole text alone.
 
-    A text that is NULL, has no letter or is in none of the languages (see ``LEAST_KNOWN``) is ``und`` with score 0,
-    as is every text without a model.
+    A text that is NULL or has no letter is ``und`` with score 0, as is every text without a model. With
+    ``least_known`` so is one whose probability of being in any of the languages is lower.
     Columns of the documents that are named like an added one are replaced.
     """
     frame = documents.drop("lang_pred", "lang_score")
     schema = T.StructType([*frame.schema.fields, T.StructField("lang_pred", T.StringType()), T.StructField("lang_score", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in ta.small_batches(batches):
             column = batch.column("text")
             data, bounds = ta.text_bytes(column)
             names, scores = np.full(batch.num_rows, UNKNOWN, object), np.zeros(batch.num_rows)
-            if model is not None:
-                letters = np.concatenate([[0], np.cumsum(((data | 32) >= 97) & ((data | 32) <= 122))])
-                has = letters[bounds[1:]] > letters[bounds[:-1]]
+            if model is not None and len(data):
+                letter = ((data | 32) >= 97) & ((data | 32) <= 122)
+                has = np.diff(np.searchsorted(np.flatnonzero(letter), bounds)) > 0
                 for k in np.flatnonzero(~has & (np.diff(bounds) > 0)):
                     has[k] = any(map(str.isalpha, column[int(k)].as_py()))
-                for i, j in ta.blocks(bounds):
-                    # The last label stands for no language.
-                    chances = model.texts(data[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i])[:, :-1]
-                    has[i:j] &= chances.sum(axis=1) >= LEAST_KNOWN
-                    names[i:j] = np.array(model.languages, object)[chances.argmax(axis=1)]
-                    scores[i:j] = np.clip(chances.max(axis=1), 0, 1)
-                names[~has], scores[~has] = UNKNOWN, 0
+                # The last label stands for no language.
+                chances = model.texts(data, bounds)[:, :-1]
+                has &= chances.sum(axis=1) >= least_known
+                names[has] = np.array(model.languages, object)[chances.argmax(axis=1)][has]
+                scores[has] = np.clip(chances.max(axis=1), 0, 1)[has]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores)], names=[*batch.schema.names, "lang_pred", "lang_score"])
 
     return frame.mapInArrow(run, schema)

@@ -192,7 +192,11 @@ def read_lexicon(counts: DataFrame) -> Lexicon:
 
 
 def train_word_model(documents: DataFrame, lexicon: Lexicon) -> WordModel:
-    """Fit on a few documents first, then on all: each task learns from its own, and the weights are averaged."""
+    """Fit on a few documents first, then on all: each task learns from its own, and the weights are averaged.
+
+    The few are picked by a hash among texts of up to 20,000 characters, so that one long text does not make
+    up the first steps; longer ones are learned from with all others.
+    """
     outputs, model = lexicon.outputs(), WordModel()
     ids = lambda column: (lambda found: (outputs[lexicon.find(found[0])], found[1]))(tokens(column))
     known = documents.where("length(text) between 1 and 20000").select("text")
@@ -209,7 +213,7 @@ def train_word_model(documents: DataFrame, lexicon: Lexicon) -> WordModel:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = WordModel({k: v.copy() for k, v in values.items()})
         adam, seen = gru.Adam(own.values, 0.004), 0
-        for batch in batches:
+        for batch in ta.small_batches(batches):
             words, bounds = ids(batch.column("text"))
             if len(words):
                 own.read(words, bounds, adam)
@@ -252,9 +256,7 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in ta.small_batches(batches, text):
             hashes, bounds = tokens(batch.column(text))
             at = lexicon.find(hashes)
             words, starts = outputs[at], bounds[:-1]

@@ -111,7 +111,7 @@ def merge_ranks(model: dict) -> dict[bytes, int] | None:
 
 @lru_cache(maxsize=1)
 def shared_encoder(vocabulary: str) -> Encoder:
-    """The encoder of this process; it serves later tasks too."""
+    """The encoder that the tasks of this process share while one of them runs."""
     return Encoder(vocabulary)
 
 
@@ -154,6 +154,8 @@ def cut_documents(documents: DataFrame, tokenizer: str, size: int = SEQUENCE) ->
                     [batch.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pieces,
                      pa.array(totals, pa.int64()), pa.array(np.full(len(rows), task), pa.int64()), pa.array(nth, pa.int64())],
                     names=["doc_id", "start", "length", "ids", "doc_tokens", "task", "nth"])
+        # Later tasks of this process may need the room for other work.
+        shared_encoder.cache_clear()
 
     return documents.select("doc_id", "text").mapInArrow(run, f"doc_id {doc_type}, start long, length long, ids array<int>, doc_tokens long, task long, nth long")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harmonia.session import scratch_folder
@@ -17,6 +17,15 @@ def numbered(frame: DataFrame) -> DataFrame:
     return stored(frame.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
+def privately_named(frame: DataFrame, *kept: str) -> tuple[DataFrame, list[Column]]:
+    """The frame with names of its own for all columns but ``kept``, and the columns that turn them back.
+
+    Operators can then add columns without regard to the names that are there.
+    """
+    names = [c if c in kept else f"__{k}" for k, c in enumerate(frame.columns)]
+    return frame.toDF(*names), [F.col(name).alias(c) for name, c in zip(names, frame.columns, strict=True)]
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame as Parquet under ``spark.checkpoint.dir`` and return it read back."""
     spark, path = frame.sparkSession, scratch_folder(frame.sparkSession, purpose)

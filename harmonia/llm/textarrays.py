@@ -12,6 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Bytes of text handled at a time inside a task; a longer single text is its own block.
 BLOCK_BYTES = 2_000_000
@@ -69,6 +70,17 @@ def blocks(bounds: np.ndarray, most: int = BLOCK_BYTES) -> Iterator[tuple[int, i
         first = last
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``BLOCK_BYTES`` of text, or of a single longer one.
+
+    What is worked out from texts takes many times their room, so a task should hold few of them at once.
+    """
+    for batch in batches:
+        sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
+        for i, j in blocks(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])):
+            yield batch.slice(i, j - i)
+
+
 class Words(NamedTuple):
     """Words of a block of texts: hash, first byte and text of each, and each text's bounds."""
 

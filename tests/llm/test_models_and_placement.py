@@ -43,8 +43,10 @@ def test_language_model_slopes():
 def test_languages_are_told_apart_on_held_out_documents(spark):
     pick, letters = random.Random(5), {"xx": "abcde ", "yy": "defgh ", "zz": "éèàab "}
     docs = [(k, "".join(pick.choice(letters[lang]) for _ in range(pick.randint(60, 400))), lang) for k in range(240) for lang in [pick.choice(sorted(letters))]]
-    frame = spark.createDataFrame(docs + [(i, t, None) for i, t in ODD], "doc_id long, text string, lang string")
+    other = [(9100, "Съешь же ещё этих мягких французских булок.", None), (9101, "12 \u4e2d", None)]
+    frame = spark.createDataFrame(docs + [(i, t, None) for i, t in ODD] + other, "doc_id long, text string, lang string")
     rows = {r.doc_id: r for r in language_id.held_out_languages(frame).collect()}
+    assert {rows[k].lang_pred for k in (9003, 9100, 9101)} <= set(letters) and all(0 < rows[k].score <= 1 for k in (9100, 9101))
     held = [(rows[d].lang_pred, lang) for d, _, lang in docs if rows[d].held_out]
     assert all(rows[d].held_out == (zlib.crc32(str(d).encode()) % 5 == 0) for d in rows)
     assert held and sum(a == b for a, b in held) >= 0.95 * len(held)
@@ -59,8 +61,9 @@ def test_texts_in_no_learned_language_are_dropped(spark):
     docs = [(k, " ".join(pick.choice(words[lang]) for _ in range(pick.randint(12, 80))), lang) for k in range(240) for lang in [pick.choice("xy") * 2]]
     signs = ["0123456789abcdef", "abcdefghijklmnopqrstuvwxyz ", "абвгдежзиклмнопрст "]
     strange = [(1000 + k, "".join(pick.choice(signs[k % 3]) for _ in range(400)), None) for k in range(30)]
-    frame = spark.createDataFrame(docs + strange, "doc_id long, text string, lang string")
-    assert sorted(r.doc_id for r in corpus_pipeline.keep_known_languages(spark, frame, "").collect()) == list(range(240))
+    frame = spark.createDataFrame(docs + strange, "doc_id long, text string, lang string").withColumn("lang_pred", F.lit("mine"))
+    kept = corpus_pipeline.keep_known_languages(spark, frame, "").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(240)) and {r.lang_pred for r in kept} == {"mine"}
 
 
 def test_word_model_slopes():

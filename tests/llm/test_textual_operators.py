@@ -210,3 +210,9 @@ def test_licences_are_found_by_line_and_across_lines(spark):
     assert rows[1].licences == ["MIT"] and rows[1].best_dice == 1 and rows[1].passages[0].start == 12
     assert rows[2].licences == ["MIT"]
     assert all(rows[k].n_passages == 0 for k in (3, 9001, 9002, 9003, 9004))
+
+
+def test_documents_without_leaks_keep_their_columns(spark):
+    docs = spark.createDataFrame([(1, "one two three", 777, "mine"), (2, "four five", 888, None)], "doc_id long, text string, n_words int, matches string")
+    benchmark = spark.createDataFrame([("a", "four five")], "item_id string, text string")
+    assert [tuple(r) for r in decontamination.without_leaks(docs, benchmark).collect()] == [(1, "one two three", 777, "mine")]
