@@ -25,6 +25,8 @@ from harmonia.llm.staging import stored
 
 HIDDEN, CLASSES, CLASS_WORDS = 16, 32, 32
 WINDOW, LANES = 32, 256
+# Text read in parallel lanes at a time. With less, the lanes are short and uneven, and much work is done for few of them.
+GROUP_BYTES = 10_000_000
 # Documents for the first steps, taken by the Spark driver, and steps; all training documents follow.
 FIRST_DOCUMENTS, FIRST_STEPS = 1_500, 500
 # Words that make up at least this share of all tokens are sent to every task: at most 2**18 words.
@@ -213,7 +215,7 @@ def train_word_model(documents: DataFrame, lexicon: Lexicon) -> WordModel:
     def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = WordModel({k: v.copy() for k, v in values.items()})
         adam, seen = gru.Adam(own.values, 0.004), 0
-        for batch in ta.small_batches(batches):
+        for batch in ta.small_batches(batches, most=GROUP_BYTES):
             words, bounds = ids(batch.column("text"))
             if len(words):
                 own.read(words, bounds, adam)
@@ -256,7 +258,7 @@ def score_documents(documents: DataFrame, training: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for batch in ta.small_batches(batches, text):
+        for batch in ta.small_batches(batches, text, GROUP_BYTES):
             hashes, bounds = tokens(batch.column(text))
             at = lexicon.find(hashes)
             words, starts = outputs[at], bounds[:-1]

@@ -70,14 +70,14 @@ def blocks(bounds: np.ndarray, most: int = BLOCK_BYTES) -> Iterator[tuple[int, i
         first = last
 
 
-def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most ``BLOCK_BYTES`` of text, or of a single longer one.
+def small_batches(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``most`` bytes of text, or of a single longer one.
 
     What is worked out from texts takes many times their room, so a task should hold few of them at once.
     """
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False)
-        for i, j in blocks(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])):
+        for i, j in blocks(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)]), most):
             yield batch.slice(i, j - i)
 
 
