@@ -1,8 +1,9 @@
-"""Licence scans: passages of a text compared with licence templates by their word bigrams.
+"""Licence scans: texts compared with licence templates by their word bigrams.
 
-Lines, paragraphs and whole texts are normalised to lower-case words. A passage matches the
-template with the highest Dice coefficient of distinct bigrams; templates whose size alone
-rules out the wanted coefficient are never compared.
+Texts are read as lower-case words, so comment marks, line ends and punctuation don't count. A window as
+long as a template slides over the whole text, from one bigram to the next that the template has; it
+matches if the Dice coefficient of distinct bigrams is high enough. A template of which a text or a
+window has too few bigrams for that is never compared.
 """
 
 from __future__ import annotations
@@ -16,90 +17,76 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from harmonia.llm import textarrays as ta
-
-# Names under which short notices mention a licence, by SPDX identifier.
-NAMES = {
-    "MIT": ["the MIT License", "MIT"],
-    "Apache-2.0": ["the Apache License, Version 2.0", "Apache 2.0"],
-    "BSD-2-Clause": ["the BSD 2-Clause License"],
-    "BSD-3-Clause": ["the BSD 3-Clause License", "a BSD-style license"],
-    "GPL-2.0": ["the GNU General Public License, version 2"],
-    "GPL-3.0": ["the GNU General Public License, version 3", "GPLv3"],
-    "LGPL-3.0": ["the GNU Lesser General Public License, version 3"],
-    "AGPL-3.0": ["the GNU Affero General Public License, version 3"],
-    "MPL-2.0": ["the Mozilla Public License, version 2.0"],
-    "CC0-1.0": ["CC0 1.0"],
-    "CC-BY-4.0": ["CC BY 4.0", "a Creative Commons Attribution 4.0 International License"],
-    "CC-BY-SA-4.0": ["CC BY-SA 4.0", "a Creative Commons Attribution-ShareAlike 4.0 International License"],
-    "CC-BY-NC-4.0": ["CC BY-NC 4.0", "a Creative Commons Attribution-NonCommercial 4.0 International License"],
-}
-NOTICES = ["Licensed under {}.", "Released under {}.", "Distributed under {}.", "This work is licensed under {}.",
-           "This project is licensed under {}.", "This software is released under {}.", "This file is licensed under {}."]
-# Grants and disclaimers as the licences word them.
-TEXTS = {
-    "MIT": ["Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the \"Software\"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
-            "The above copyright notice and this permission notice shall be included in all copies or substantial portions of the Software."],
-    "ISC": ["Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies."],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met:"],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"],
-    "GPL-3.0": ["This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."],
-    "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/."],
-}
-
-
-def default_templates() -> list[tuple[str, str]]:
-    """(licence, text) of every notice and grant."""
-    notices = [(name, notice.format(title)) for name, titles in NAMES.items() for title in titles for notice in NOTICES]
-    return notices + [(name, text) for name, texts in TEXTS.items() for text in texts]
-
-
-def _bigrams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of adjacent words, and each passage's bounds among them; a single word counts as one."""
-    return ta.shingles(ta.words(data, bounds, ta.ALPHANUMERIC), 2)
+from harmonia.llm.licence_texts import default_templates
 
 
 class Templates:
-    """Distinct bigrams of each template, and a table that tells most other bigrams apart at once."""
+    """Distinct bigrams of each template, numbered, and which template has which."""
 
     def __init__(self, templates: list[tuple[str, str]], least: float) -> None:
         self.least, self.names = least, [name for name, _ in templates]
-        hashes, bounds = _bigrams(*ta.text_bytes(pa.array([text for _, text in templates], pa.string())))
-        self.sets = [np.unique(hashes[a:b]) for a, b in zip(bounds, bounds[1:])]
-        self.sizes = np.array([len(s) for s in self.sets])
-        self.all = np.unique(hashes)
+        found = ta.words(*ta.text_bytes(pa.array([text for _, text in templates], pa.string())), ta.ALPHANUMERIC)
+        hashes, bounds = ta.shingles(found, 2)
+        #: Bigrams that a window has, repeated ones counted, and distinct ones of the template.
+        self.lengths = np.diff(bounds)
+        self.all, ids = np.unique(hashes, return_inverse=True)
+        self.has = np.zeros((len(templates), len(self.all)), bool)
+        self.has[np.repeat(np.arange(len(templates)), self.lengths), ids] = True
+        self.sizes = self.has.sum(axis=1)
+        # A window has at least the bigrams that it shares: fewer than this can't reach the coefficient.
+        self.needed = np.maximum(np.ceil(least * self.sizes / (2 - least) - 1e-9), 1).astype(int)
         self.table = np.zeros(1 << 20, bool)
         self.table[self.all >> np.uint64(44)] = True
 
-    def best(self, bigrams: np.ndarray) -> tuple[float, int]:
-        """The highest Dice coefficient with any template, and which."""
-        n, found = len(bigrams), (0.0, -1)
-        bound = 2 * np.minimum(self.sizes, n) / np.maximum(self.sizes + n, 1)
-        for k in np.flatnonzero(bound >= self.least):
-            if bound[k] > found[0]:
-                dice = 2 * len(np.intersect1d(self.sets[k], bigrams, assume_unique=True)) / (n + self.sizes[k])
-                found = max(found, (dice, -int(k)), key=lambda x: (x[0], x[1])) if found[1] != -1 or dice else found
-        return found[0], abs(found[1])
-
-    def passages(self, data: np.ndarray, bounds: np.ndarray) -> list[tuple[int, int, str, float]]:
-        """(first byte, end, licence, Dice coefficient) of the passages within ``bounds`` that match."""
-        hashes, limits = _bigrams(data, bounds)
+    def windows(self, template: int, at: np.ndarray, ids: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[float, float, int, int]]:
+        """(score, Dice coefficient, first bigram, end) of windows of a text that match one template.
+
+        ``hashes`` are the text's bigrams, and ``at`` and ``ids`` those that any template has.
+        """
+        own = self.has[template, ids]
+        at, length = at[own], int(self.lengths[template])
+        inside = np.searchsorted(at, at + length) - np.arange(len(at))
+        for k in np.flatnonzero(inside >= self.needed[template]):
+            # The window ends with the last bigram that the template has.
+            end = int(at[k + inside[k] - 1]) + 1
+            window = np.unique(hashes[at[k]:end])
+            common = int(np.isin(window, self.all[self.has[template]], assume_unique=True).sum())
+            both = len(window) + int(self.sizes[template])
+            if 2 * common >= self.least * both:
+                yield 2 * common - both / 2, 2 * common / both, int(at[k]), end
+
+    def matches(self, data: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, int, int, str, float]]:
+        """(text, first byte, end, licence, Dice coefficient) of the best passages, none within another."""
+        words = ta.words(data, bounds, ta.ALPHANUMERIC)
+        hashes, limits = ta.shingles(words, 2)
         known = np.flatnonzero(self.table[hashes >> np.uint64(44)])
-        known = known[np.isin(hashes[known], self.all)]
-        passage = np.searchsorted(limits, known, "right") - 1
-        out = []
-        for k in np.unique(passage):
-            dice, template = self.best(np.unique(hashes[limits[k]:limits[k + 1]]))
-            if dice >= self.least:
-                out.append((int(bounds[k]), int(bounds[k + 1]), self.names[template], float(dice)))
-        return out
+        ids = np.minimum(np.searchsorted(self.all, hashes[known]), len(self.all) - 1)
+        real = self.all[ids] == hashes[known]
+        known, ids = known[real], ids[real]
+        edges = np.searchsorted(known, limits)
+        for text in np.flatnonzero(np.diff(edges) >= self.needed.min(initial=1)):
+            of = slice(edges[text], edges[text + 1])
+            at, own, first = known[of] - limits[text], ids[of], words.bounds[text]
+            enough = np.flatnonzero(self.has[:, np.unique(own)].sum(axis=1) >= self.needed)
+            found = [(score, -t, dice, a, b) for t in enough for score, dice, a, b in self.windows(t, at, own, hashes[limits[text]:limits[text + 1]])]
+            taken: list[tuple[int, int]] = []
+            for _, t, dice, a, b in sorted(found, reverse=True):
+                if all(b < x or y < a for x, y in taken):
+                    taken.append((a, b))
+                    last = min(first + b, words.bounds[text + 1] - 1)
+                    end = int(words.starts[last])
+                    while end < bounds[text + 1] and ta.ALPHANUMERIC[data[end]]:
+                        end += 1
+                    yield int(text), int(words.starts[first + a] - bounds[text]), int(end - bounds[text]), self.names[-t], dice
 
 
 def scan_licences(documents: DataFrame, templates: list[tuple[str, str]] | None = None, least: float = 0.8) -> DataFrame:
     """Add ``licences`` to every document: the passages that are close to a licence template.
 
     Each has the licence, its Dice coefficient (at least ``least``), and first byte and length within the
-    UTF-8 text. Lines are tried first, then paragraphs and the whole text where no line
-    within matched. NULL and empty texts have none; a column of that name is replaced.
+    UTF-8 text, in order of place. Of overlapping passages the one with most bigrams in common, less half of those that
+    differ, is reported; of equal ones that of the earlier template. Repeated rows are each scanned; NULL
+    and empty texts have no passages; a column named ``licences`` is replaced.
     """
     chosen = default_templates() if templates is None else templates
     frame = documents.drop("licences")
@@ -109,19 +96,10 @@ def scan_licences(documents: DataFrame, templates: list[tuple[str, str]] | None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Templates(chosen, least)
-        for batch in batches:
-            data, bounds = ta.text_bytes(batch.column("text"))
+        for batch in ta.small_batches(batches):
             found: list[list[dict]] = [[] for _ in range(batch.num_rows)]
-            for i, j in ta.blocks(bounds):
-                block, edges = data[bounds[i]:bounds[j]], bounds[i:j + 1] - bounds[i]
-                breaks = np.flatnonzero(block == 10) + 1
-                blank = breaks[1:][np.diff(breaks) == 1]
-                for inner in (breaks, blank, breaks[:0]):
-                    for start, end, name, dice in known.passages(block, np.unique(np.concatenate([edges, inner]))):
-                        k = int(np.searchsorted(edges, start, "right")) - 1
-                        first = start - int(edges[k])
-                        if not any(first < x["start"] + x["length"] and x["start"] < first + end - start for x in found[i + k]):
-                            found[i + k].append({"licence": name, "dice": dice, "start": first, "length": end - start})
+            for text, start, end, name, dice in known.matches(*ta.text_bytes(batch.column("text"))):
+                found[text].append({"licence": name, "dice": dice, "start": start, "length": end - start})
             ordered = [sorted(x, key=lambda p: p["start"]) for x in found]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ordered, kind)], names=[*batch.schema.names, "licences"])
 

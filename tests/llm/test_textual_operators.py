@@ -12,6 +12,7 @@ import pytest
 
 from harmonia.llm import decontamination, fuzzy_lines, licences, near_duplicates, repeated_bytes
 from harmonia.llm.components import component_labels
+from harmonia.llm.licence_texts import TEXTS
 
 DOCS = "doc_id long, text string, extra string"
 ODD = [(9001, None, None), (9002, "", "x"), (9003, " \n\t ", None), (9004, "a " * 3000, None)]
@@ -202,14 +203,43 @@ def test_rows_without_an_id_or_with_the_same_one_keep_texts_of_their_own(spark):
     assert len(kept) in (3, 4) and sorted("\n".join(kept).replace("!", "").split("\n")) == sorted([a, b, c, d, "new"])
 
 
-def test_licences_are_found_by_line_and_across_lines(spark):
-    grant = licences.TEXTS["MIT"][0]
-    docs = [(1, "Some prose.\nReleased under the MIT License.\nMore prose.", None), (2, grant.replace(", to deal", ",\nto deal"), None),
-            (3, "A licence to write prose, under the stars.", None)] + ODD
-    rows = {r.doc_id: r for r in licences.document_licences(spark.createDataFrame(docs, DOCS)).collect()}
-    assert rows[1].licences == ["MIT"] and rows[1].best_dice == 1 and rows[1].passages[0].start == 12
-    assert rows[2].licences == ["MIT"]
-    assert all(rows[k].n_passages == 0 for k in (3, 9001, 9002, 9003, 9004))
+def test_licences_are_found_in_comments_sentences_and_whole(spark):
+    lines = lambda t, mark: "\r\n".join(mark + " ".join(t.split()[k:k + 7]) for k in range(0, len(t.split()), 7))
+    docs = [(k, lines(" ".join(parts), mark), None) for k, parts in enumerate(TEXTS.values()) for mark in [(" * ", "# ", "")[k % 3]]]
+    docs += [(50, "Copyright 2020 Jane Doe. Released under the MIT License.\nMore prose.", None),
+             (51, "A licence to write prose, under the stars.", None), (52, docs[0][1] + "\n\n" + docs[5][1], None)] + ODD
+    rows = {r.doc_id: r for r in licences.document_licences(spark.createDataFrame(docs + docs[:1], DOCS)).collect()}
+    assert [rows[k].licences for k in range(len(TEXTS))] == [[name] for name in TEXTS]
+    assert rows[50].licences == ["MIT"] and rows[50].best_dice == 1 and (rows[50].passages[0].start, rows[50].passages[0].length) == (25, 30)
+    assert rows[52].licences == [list(TEXTS)[0], list(TEXTS)[5]]
+    assert all(rows[k].n_passages == 0 for k in (51, 9001, 9002, 9003, 9004))
+
+
+def test_licence_windows_equal_a_plain_search(spark):
+    pick = random.Random(8)
+    text = lambda n: " ".join(pick.choice("abcdefgh") for _ in range(n))
+    templates = [(f"L{k}", text(n)) for k, n in enumerate([3, 6, 10, 10, 25])]
+    docs = []
+    for k in range(300):
+        words = pick.choice(templates)[1].split()
+        for _ in range(pick.choice([0, 1, 2, 5])):
+            words[pick.randrange(len(words))] = pick.choice("abcxyz")
+        docs.append((k, f"{text(pick.randint(0, 30))} {' '.join(words)} {text(pick.randint(0, 30))}", None))
+    pairs = lambda words: list(zip(words, words[1:]))
+    best = {}
+    for k, whole, _ in docs:
+        own = pairs(whole.split())
+        for _, template in templates:
+            wanted = pairs(template.split())
+            for start in (i for i, pair in enumerate(own) if pair in wanted):
+                window = own[start:start + len(wanted)]
+                while window[-1] not in wanted:
+                    window.pop()
+                dice = 2 * len(set(window) & set(wanted)) / (len(set(window)) + len(set(wanted)))
+                best[k] = max(best.get(k, 0), dice if dice >= 0.8 else 0)
+    found = licences.scan_licences(spark.createDataFrame(docs, DOCS), templates).collect()
+    assert {r.doc_id for r in found if r.licences} == {k for k, dice in best.items() if dice}
+    assert all(0.8 <= p.dice <= best[r.doc_id] + 1e-9 for r in found for p in r.licences)
 
 
 def test_documents_without_leaks_keep_their_columns(spark):
