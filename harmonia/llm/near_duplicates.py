@@ -5,9 +5,10 @@ the first ``n - ceil(0.8 n) + 1`` of each. With a prefix that is longer by ``m -
 Every document picks the ``m`` with the lowest estimated cost, so that texts full of common
 passages need many shared shingles before anything is compared.
 
-Documents with the same set are one node. Each node is first compared with one other, with which it
-shares much; only nodes that this leaves in different components are then joined pair by
-pair. So large groups of copies cost links, not pairs, and no link that matters is lost.
+Documents with the same set are one node. Nodes that have the smallest of their shingles in common, in
+any of a few orders, are first compared with one of them; only nodes that this leaves in different
+components are then joined pair by pair. So large groups of copies cost links, not pairs, and no
+link that matters is lost.
 """
 
 from __future__ import annotations
@@ -30,6 +31,12 @@ MOST_MATCHES = 8
 COMPARISON = 8
 # Counters for how common shingles are: 2**18 of them at any size of the corpus.
 _COUNTER_BITS, _PARTS = 18, 64
+# A node is first compared with one other for each of so many orders of its shingles.
+ORDERS = 8
+_ORDER = np.random.default_rng(8).integers(0, 2**64, ORDERS, np.uint64)
+# 64-bit words of the bits that tell which sets can't be similar.
+_WORDS = 8
+_BITS = [f"b{k}" for k in range(_WORDS)]
 # Bits of the table that tells which sets will be compared.
 _WANTED_BITS = 22
 
@@ -87,36 +94,38 @@ def adaptive_prefix(shingles: np.ndarray, counts: np.ndarray, usual: float) -> t
 
 
 def _prefixes(documents: DataFrame, counts: np.ndarray) -> DataFrame:
-    """A row per document: its set's node, size, prefix, matches needed and bits (see ``_near``)."""
+    """A row per document: its set's node, size, prefix, matches needed, smallest shingle in each order and bits (see ``_near``)."""
     usual = float(counts.mean()) if len(counts) else 0.0
     doc_type = documents.schema["doc_id"].dataType.simpleString()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, sizes, prefixes, needs, bits = [], [], [], [], []
+            nodes, sizes, prefixes, needs, bits, smallest = [], [], [], [], [], []
             for one in _sets(batch):
                 nodes.append(_node(one))
                 sizes.append(len(one))
                 prefix, need = adaptive_prefix(one, counts, usual) if len(one) else (one, 0)
                 prefixes.append(prefix.view(np.int64))
                 needs.append(need)
-                odd = np.bincount((one & np.uint64(255)).astype(np.int64), minlength=256) & 1
+                odd = np.bincount((one & np.uint64(64 * _WORDS - 1)).astype(np.int64), minlength=64 * _WORDS) & 1
                 bits.append(np.packbits(odd.astype(np.uint8)).view(np.int64))
+                smallest.append([(one ^ order).min(initial=2**64 - 1) for order in _ORDER])
             ends = np.cumsum([0, *map(len, prefixes)]).astype(np.int32)
             flat = np.concatenate([np.zeros(0, np.int64), *prefixes])
-            table = np.array(bits, np.int64).reshape(-1, 4)
+            table = np.array(bits, np.int64).reshape(-1, _WORDS)
+            first = pa.FixedSizeListArray.from_arrays(pa.array(np.array(smallest, np.uint64).view(np.int64).ravel()), ORDERS)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
-                 pa.array(needs, pa.int32()), *(pa.array(np.ascontiguousarray(table[:, k])) for k in range(4))],
-                names=["doc_id", "node", "n", "prefix", "need", "b0", "b1", "b2", "b3"])
+                 pa.array(needs, pa.int32()), first.cast(pa.list_(pa.int64())), *(pa.array(np.ascontiguousarray(table[:, k])) for k in range(_WORDS))],
+                names=["doc_id", "node", "n", "prefix", "need", "smallest", *_BITS])
 
     return documents.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {doc_type}, node long, n long, prefix array<long>, need int, b0 long, b1 long, b2 long, b3 long")
+        run, f"doc_id {doc_type}, node long, n long, prefix array<long>, need int, smallest array<long>, " + ", ".join(f"{b} long" for b in _BITS))
 
 
 def _near() -> Column:
     """Whether sets ``x`` and ``y`` can be similar: bits that differ show shingles that only one has."""
-    apart = sum((F.bit_count(F.col(f"x.b{k}").bitwiseXOR(F.col(f"y.b{k}"))) for k in range(4)), F.lit(0))
+    apart = sum((F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in _BITS), F.lit(0))
     return (apart * (100 + PERCENT) <= (F.col("x.n") + F.col("y.n")) * (100 - PERCENT)) & (
         100 * F.least("x.n", "y.n") >= PERCENT * F.greatest("x.n", "y.n"))
 
@@ -182,17 +191,18 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text")
     prefixes = stored(_prefixes(documents, shingle_counts(documents)), "prefixes")
     entries = prefixes.select("node", F.explode("prefix").alias("shingle"))
-    shared = entries.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("other")).where("hub != other").drop("other")
+    shared = entries.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("shingle")
     lists = stored(entries.join(stored(shared, "shared"), "shingle").dropDuplicates(["shingle", "node"]), "lists")
     nodes = lists.select("node").distinct()
-    facts = prefixes.select("node", "n", F.size("prefix").alias("p"), "need", "b0", "b1", "b2", "b3")
+    facts = prefixes.select("node", "n", F.size("prefix").alias("p"), "need", "smallest", *_BITS)
     facts = stored(facts.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "facts")
 
-    hubs = lists.where("hub != node").groupBy("node", "hub").agg(F.count("*").alias("n"))
-    hubs = hubs.groupBy("node").agg(F.max_by("hub", "n").alias("hub"), F.max("n").alias("shared"))
+    alike = facts.select("node", F.posexplode("smallest").alias("order", "smallest"))
+    hubs = alike.groupBy("order", "smallest").agg(F.min_by("node", F.xxhash64("order", "node")).alias("hub"), F.count("*").alias("size")).where("size > 1").drop("size")
+    hubs = alike.join(hubs, ["order", "smallest"]).where("hub != node").select("node", "hub").distinct()
+    facts = facts.drop("smallest")
     near = (hubs.alias("h").join(facts.alias("x"), F.col("h.node") == F.col("x.node")).join(facts.alias("y"), F.col("h.hub") == F.col("y.node"))
-            # A hub that has hubs itself is found for fewer shingles than it shares.
-            .where(_near() & (2 * F.col("shared") >= _least_common())).select(F.col("h.hub").alias("a"), F.col("h.node").alias("b")))
+            .where(_near()).select(F.col("h.hub").alias("a"), F.col("h.node").alias("b")))
     links = _verified(documents, near)
 
     labels = component_labels(links)
