@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from harmonia.llm.staging import stored
+from harmonia.llm.staging import discard, stored
 
 
 def component_labels(links: DataFrame) -> DataFrame:
@@ -27,11 +27,14 @@ def component_labels(links: DataFrame) -> DataFrame:
         rounds.append(stored(parents, "parents"))
         of_a = rounds[-1].select(F.col("node").alias("a"), F.col("parent").alias("pa"))
         of_b = rounds[-1].select(F.col("node").alias("b"), F.col("parent").alias("pb"))
-        left = stored(left.join(of_a, "a").join(of_b, "b").where("pa != pb").select(F.col("pa").alias("a"), F.col("pb").alias("b")).distinct(), "links")
+        before, left = left, stored(left.join(of_a, "a").join(of_b, "b").where("pa != pb").select(F.col("pa").alias("a"), F.col("pb").alias("b")).distinct(), "links")
+        discard(before)
     if not rounds:
         return left.select(F.col("a").alias("node"), F.col("b").alias("component"))
     labels = rounds[-1].select("node", F.col("parent").alias("component"))
     for parents in reversed(rounds[:-1]):
         above = labels.select(F.col("node").alias("parent"), "component")
         labels = parents.join(above, "parent", "left").select("node", F.coalesce("component", "parent").alias("component"))
-    return stored(labels, "components")
+    whole = stored(labels, "components")
+    discard(*rounds)
+    return whole

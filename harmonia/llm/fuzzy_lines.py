@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harmonia.llm.components import component_labels
-from harmonia.llm.staging import ROW, numbered, stored
+from harmonia.llm.staging import ROW, discard, numbered, stored
 
 # UTF-8 bytes of a shingle; bands and hashes of a band. Shingles are short, so that a changed letter leaves
 # a line of 50 bytes similar. Lines of similarity 0.8 share a band with a probability of 0.96, lines
@@ -20,6 +20,8 @@ SHINGLE, BANDS, ROWS = 5, 6, 4
 PERCENT = 80
 # Bands with more lines than this are taken apart before their lines are compared with one another.
 CROWD = 100
+# Bits of the table that tells which lines' texts are needed.
+_TABLE_BITS = 22
 
 
 def _starts(line: str) -> Column:
@@ -53,8 +55,17 @@ def _bands(lines: DataFrame) -> DataFrame:
 
 
 def _texts(lines: DataFrame, keys: DataFrame) -> DataFrame:
-    """(key, line) of the given keys, each once."""
-    return lines.select("key", "line").join(keys, "key", "left_semi").dropDuplicates(["key"])
+    """(key, line) of the given keys, each once.
+
+    A table of bits, of the same size for any number of keys, keeps most other lines from being shuffled.
+    """
+    slot = F.shiftrightunsigned("key", 64 - _TABLE_BITS)
+    bit = F.expr(f"shiftleft(1L, int(shiftrightunsigned(key, {64 - _TABLE_BITS}) % 64))")
+    table = bytearray(1 << (_TABLE_BITS - 3))
+    for at, bits in keys.groupBy((slot / 64).cast("int").alias("at")).agg(F.bit_or(bit)).collect():
+        table[8 * at:8 * at + 8] = bits.to_bytes(8, "little", signed=True)
+    byte = F.conv(F.hex(F.substring(F.lit(bytes(table)), (slot / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return lines.select("key", "line").where(F.getbit(byte, (slot % 8).cast("int")) == 1).join(keys, "key", "left_semi").dropDuplicates(["key"])
 
 
 def _verified(lines: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -66,7 +77,9 @@ def _verified(lines: DataFrame, pairs: DataFrame) -> DataFrame:
     # As the argument of a function, a line's bytes and a pair's sets are made once and not at each of their uses.
     sets = F.array(F.struct(_shingle_set("x").alias("x"), _shingle_set("y").alias("y")))
     sizes = F.transform(sets, lambda s: F.struct(F.size(F.array_intersect(s["x"], s["y"])).alias("common"), (F.size(s["x"]) + F.size(s["y"])).alias("both")))
-    return stored(both.where(F.exists(sizes, lambda s: (100 + PERCENT) * s["common"] >= PERCENT * s["both"])).select("a", "b"), "similar")
+    similar = stored(both.where(F.exists(sizes, lambda s: (100 + PERCENT) * s["common"] >= PERCENT * s["both"])).select("a", "b"), "similar")
+    discard(pairs, texts)
+    return similar
 
 
 def _near() -> Column:
@@ -98,10 +111,12 @@ def _across(lines: DataFrame, banded: DataFrame, labels: DataFrame) -> DataFrame
     # Among many lines only those with a rare shingle in common are compared, which leaves out no similar ones.
     crowded = rows.where(F.col("size") > CROWD).select("key", "component").distinct()
     rare = _rarest_shingles(lines, crowded.select("key")).join(crowded, "key")
-    rows = rows.where(F.col("size") <= CROWD).select("key", "band", "component").unionByName(rare)
-    rows = stored(rows.join(facts, "key"), "open")
+    open_ = stored(rows.where(F.col("size") <= CROWD).select("key", "band", "component").unionByName(rare).join(facts, "key"), "open")
+    discard(rows, facts)
     apart = (F.col("x.band") == F.col("y.band")) & (F.col("x.key") < F.col("y.key")) & (F.col("x.component") != F.col("y.component"))
-    return rows.alias("x").join(rows.alias("y"), apart & _near()).select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct()
+    pairs = stored(open_.alias("x").join(open_.alias("y"), apart & _near()).select(F.col("x.key").alias("a"), F.col("y.key").alias("b")).distinct(), "across")
+    discard(open_)
+    return pairs
 
 
 def _components(lines: DataFrame) -> DataFrame:
@@ -115,8 +130,12 @@ def _components(lines: DataFrame) -> DataFrame:
     shared = stored(shared, "shared")
     more = banded.join(shared.where("n > 2").select("band", "a"), "band").select("a", F.col("key").alias("b"))
     links = _verified(lines, shared.select("a", "b").unionByName(more).where("a != b").distinct())
+    discard(shared)
     labels = component_labels(links)
-    further = _verified(lines, _across(lines, banded, labels))
+    across = _across(lines, banded, labels)
+    discard(banded)
+    further = _verified(lines, across)
+    discard(across)
     return labels if further.isEmpty() else component_labels(links.unionByName(further))
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from harmonia.llm import textarrays as ta
 from harmonia.llm.components import component_labels
-from harmonia.llm.staging import ROW, numbered, stored
+from harmonia.llm.staging import ROW, discard, numbered, stored
 
 SHINGLE, PERCENT = 5, 80
 MOST_MATCHES = 8
@@ -177,7 +177,9 @@ def _verified(documents: DataFrame, pairs: DataFrame) -> DataFrame:
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
     of = lambda node, name: sets.select(F.col("node").alias(node), F.col("shingles").alias(name))
-    return stored(pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long"), "links")
+    links = stored(pairs.join(of("a", "x"), "a").join(of("b", "y"), "b").select("a", "b", "x", "y").mapInArrow(run, "a long, b long"), "links")
+    discard(pairs, sets)
+    return links
 
 
 def near_duplicate_components(documents: DataFrame) -> DataFrame:
@@ -192,7 +194,9 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     prefixes = stored(_prefixes(documents, shingle_counts(documents)), "prefixes")
     entries = prefixes.select("node", F.explode("prefix").alias("shingle"))
     shared = entries.groupBy("shingle").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("shingle")
-    lists = stored(entries.join(stored(shared, "shared"), "shingle").dropDuplicates(["shingle", "node"]), "lists")
+    shared = stored(shared, "shared")
+    lists = stored(entries.join(shared, "shingle").dropDuplicates(["shingle", "node"]), "lists")
+    discard(shared)
     nodes = lists.select("node").distinct()
     facts = prefixes.select("node", "n", F.size("prefix").alias("p"), "need", "smallest", *_BITS)
     facts = stored(facts.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "facts")
@@ -209,11 +213,13 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     labelled = lists.select("shingle", "node").join(labels, "node", "left").select("shingle", "node", F.coalesce("component", "node").alias("component"))
     open_ = labelled.groupBy("shingle").agg(F.min("component").alias("a"), F.max("component").alias("b")).where("a != b").select("shingle")
     rows = stored(labelled.join(open_, "shingle", "left_semi").join(facts, "node"), "open")
+    discard(lists, facts)
     apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.node") < F.col("y.node")) & (F.col("x.component") != F.col("y.component"))
     pairs = (rows.alias("x").join(rows.alias("y"), apart & _near())
              .groupBy(F.col("x.node").alias("a"), F.col("y.node").alias("b")).agg(F.count("*").alias("n"), F.min(_least_common()).alias("least"))
              .where("n >= least").select("a", "b"))
     more = _verified(documents, pairs)
+    discard(rows)
     if not more.isEmpty():
         labels = component_labels(links.unionByName(more))
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harmonia.session import scratch_folder
+from harmonia.sinks.fs import remove_own
 
 
 # The column that tells rows apart whatever their ids are.
@@ -26,8 +27,21 @@ def privately_named(frame: DataFrame, *kept: str) -> tuple[DataFrame, list[Colum
     return frame.toDF(*names), [F.col(name).alias(c) for name, c in zip(names, frame.columns, strict=True)]
 
 
+_WRITTEN: set[str] = set()
+
+
 def stored(frame: DataFrame, purpose: str) -> DataFrame:
     """Write a frame as Parquet under ``spark.checkpoint.dir`` and return it read back."""
     spark, path = frame.sparkSession, scratch_folder(frame.sparkSession, purpose)
     frame.write.parquet(path)
+    _WRITTEN.add(path.rsplit("/", 1)[1])
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``stored`` wrote in this process, once nothing that is still to run reads them."""
+    for table in tables:
+        for path in {file.rsplit("/", 1)[0] for file in table.inputFiles()}:
+            if path.rsplit("/", 1)[1] in _WRITTEN:
+                remove_own(table.sparkSession, path)
+                _WRITTEN.discard(path.rsplit("/", 1)[1])
