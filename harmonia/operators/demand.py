@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from harmonia.functions.parse import parse_date
 from harmonia.operators.joins import left_join
 from harmonia.schema import DEMAND_COLUMNS
+from harmonia.session import materialize
 
 MATERIAL_ATTRIBUTES = ["O8_PART_NO", "PLANT_CODE", "STANDARD_PRICE", "O8_SUPPLIER_CODE",
                        "O8_PART_STATUS"]
@@ -71,3 +73,42 @@ def supplier_exposure(demand: DataFrame, current_materials: DataFrame, customers
             .select("O8_SUPPLIER_CODE", "Region_Code", "materials", "customers", "forecast_volume",
                     (F.try_divide(F.col("forecast_volume").cast("double"), F.col("__total")) * 100)
                     .alias("region_share")))
+
+
+def reassign_phased_out(demand: DataFrame, current_materials: DataFrame, successors: DataFrame) -> DataFrame:
+    """Demand with the part that is to serve it, passed on from parts that are phased out by then.
+
+    A part is phased out in a month if all its current rows end before the month. Its demand goes to the first
+    part along its successors (node, succ) that is not. ``status``: unknown (no part has the number), kept, moved, or
+    stranded, where the chain ends, turns in a circle or leaves the known parts; such demand stays with its part.
+
+    Only the distinct parts and months that have to move are walked, one successor a round; each remembers the
+    parts it has passed, which ends circles.
+    """
+    ends = parse_date("O8_PHASE_OUT_DATE", ["yyyy-MM-dd", "dd/MM/yyyy"])
+    parts = materialize(current_materials.groupBy("O8_PART_NO").agg(
+        F.when(F.count(F.lit(1)) == F.count(ends), F.max(ends)).alias("ends")))
+    numbers = parts.select(digits_value_key("O8_PART_NO").alias("number"), "O8_PART_NO", "ends").where("number IS NOT NULL")
+    matched = numbers.groupBy("number").agg(F.min(F.struct("O8_PART_NO", "ends")).alias("part"))
+    dated = F.col("YEAR_NO").isNotNull() & F.coalesce(F.col("MONTH_NO").between(1, 12), F.lit(False))
+    rows = (demand.select(*DEMAND_COLUMNS, F.when(dated, F.make_date("YEAR_NO", F.when(dated, F.col("MONTH_NO")), F.lit(1))).alias("month"))
+            .join(matched, F.col("MATERIAL_NO").cast("string") == F.col("number"), "left"))
+    out = rows.where("part.ends < month").select(F.col("part.O8_PART_NO").alias("origin"), "month").distinct()
+    walking = materialize(out.select("origin", "month", F.col("origin").alias("at"), F.array("origin").alias("passed")))
+    found = []
+    while not walking.isEmpty():
+        step = (walking.join(successors.select(F.col("node").alias("at"), "succ"), "at")
+                .where(~F.array_contains("passed", F.col("succ")))
+                .join(parts.select(F.col("O8_PART_NO").alias("succ"), "ends"), "succ"))
+        step = materialize(step.select("origin", "month", F.col("succ").alias("at"), F.array_append("passed", F.col("succ")).alias("passed"),
+                                       F.coalesce(F.col("ends") < F.col("month"), F.lit(False)).alias("over")))
+        found.append(step.where("NOT over").select("origin", "month", F.col("at").alias("reached")))
+        walking = step.where("over").drop("over")
+    reached = found[0] if found else out.withColumn("reached", F.lit(None).cast("string"))
+    for more in found[1:]:
+        reached = reached.unionByName(more)
+    reached = reached.withColumnRenamed("month", "moved_month")
+    joined = rows.join(reached, (F.col("part.O8_PART_NO") == F.col("origin")) & (F.col("month") == F.col("moved_month")), "left")
+    over = F.coalesce(F.col("part.ends") < F.col("month"), F.lit(False))
+    status = (F.when(F.col("part").isNull(), "unknown").when(~over, "kept").when(F.col("reached").isNotNull(), "moved").otherwise("stranded"))
+    return joined.select(*DEMAND_COLUMNS, F.coalesce("reached", "part.O8_PART_NO").alias("planned_part"), status.alias("status"))

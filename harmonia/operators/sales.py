@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from harmonia.functions.parse import parse_date, parse_decimal
 from harmonia.operators.fx import daily_rate_calendar, rates_on_days
+from harmonia.schema import TRANSACTION_COLUMNS
 from harmonia.sinks.sizing import broadcast_if_small
 
 
@@ -128,3 +129,25 @@ def monthly_product_sales(typed: DataFrame, sites: DataFrame, products: DataFram
                  F.sum("quantity").cast("decimal(28,3)").alias("quantity"),
                  F.sum(F.col("amount").cast("double") * F.col("rate")).alias("sales"),
                  F.sum(F.when(F.col("rate").isNull(), F.col("transactions")).otherwise(0)).alias("unconverted")))
+
+
+def sales_restatements(transactions: DataFrame) -> DataFrame:
+    """How each month's sales per site and currency changed as later files were loaded.
+
+    Rows that are equal but for their file are one transaction, loaded on the earliest date that a file name
+    ends with. One row per sales month and month of loading: the transactions loaded then, the amount
+    reported up to then, and how much of that was loaded after the sales month. Rows without a readable time or
+    file date are left out; unreadable amounts add nothing.
+    """
+    loaded = F.try_to_date(F.nullif(F.regexp_extract("source_file", r"(\d{8})\.csv$", 1), F.lit("")), "yyyyMMdd")
+    once = transactions.groupBy(*TRANSACTION_COLUMNS).agg(F.min(loaded).alias("loaded"))
+    read = transaction_conversions()
+    typed = once.select("SITE_ID", "CURRENCY", F.trunc(read["transaction_ts"].cast("date"), "month").alias("sales_month"),
+                        F.trunc("loaded", "month").alias("load_month"), read["amount"].alias("amount"))
+    months = (typed.where("sales_month IS NOT NULL AND load_month IS NOT NULL")
+              .groupBy("SITE_ID", "CURRENCY", "sales_month", "load_month")
+              .agg(F.count(F.lit(1)).alias("transactions"), F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(28,2)").alias("amount")))
+    so_far = Window.partitionBy("SITE_ID", "CURRENCY", "sales_month").orderBy("load_month").rowsBetween(Window.unboundedPreceding, 0)
+    late = F.when(F.col("load_month") > F.col("sales_month"), F.col("amount")).otherwise(0)
+    return months.select("*", F.sum("amount").over(so_far).cast("decimal(28,2)").alias("reported_amount"),
+                         F.sum(late).over(so_far).cast("decimal(28,2)").alias("restated"))

@@ -39,6 +39,21 @@ def _first_shortage(demand: Column, after: Column, on_hand: Column) -> Column:
     return F.aggregate(demand, start, step)
 
 
+def _latest_stock(tagged: DataFrame) -> DataFrame:
+    """Per snapshot, part and plant, the row that landed last, with its stock on hand if that is a whole number."""
+    key = ["snapshot_tag", "O8_PART_NO", "PLANT_CODE"]
+    order = [F.col("file_modified").desc()] + [F.col(c).asc_nulls_first() for c in MATERIAL_COLUMNS]
+    latest = latest_per_key(tagged.where("O8_PART_NO IS NOT NULL AND snapshot_tag IS NOT NULL"), key, order)
+    month = F.substring("snapshot_tag", 1, 4).cast("int") * 12 + F.substring("snapshot_tag", 5, 2).cast("int") - 1
+    return latest.withColumns({
+        "part_key": digits_value_key("O8_PART_NO"), "on_hand": parse_bigint("O8_ON_HAND_QTY_IN_RUOM", signed=False),
+        "snapshot_month": month}).where("on_hand IS NOT NULL")
+
+
+def _first_of(month: Column) -> Column:
+    return F.make_date(F.floor(month / 12).cast("int"), F.pmod(month, F.lit(12)) + 1, F.lit(1))
+
+
 def stockout_forecast(tagged: DataFrame, demand: DataFrame) -> DataFrame:
     """Per snapshot, part and plant, the month in which forecast demand uses up the stock on hand.
 
@@ -48,16 +63,51 @@ def stockout_forecast(tagged: DataFrame, demand: DataFrame) -> DataFrame:
     rows whose stock is no whole number.
     """
     key = ["snapshot_tag", "O8_PART_NO", "PLANT_CODE"]
-    order = [F.col("file_modified").desc()] + [F.col(c).asc_nulls_first() for c in MATERIAL_COLUMNS]
-    latest = latest_per_key(tagged.where("O8_PART_NO IS NOT NULL AND snapshot_tag IS NOT NULL"), key, order)
-    stock = latest.select(*key, digits_value_key("O8_PART_NO").alias("part_key"),
-                          parse_bigint("O8_ON_HAND_QTY_IN_RUOM", signed=False).alias("on_hand"),
-                          (F.substring("snapshot_tag", 1, 4).cast("int") * 12
-                           + F.substring("snapshot_tag", 5, 2).cast("int") - 1).alias("snapshot_month"))
-    joined = stock.where("on_hand IS NOT NULL").join(monthly_forecast(demand), ["part_key", "PLANT_CODE"])
+    joined = _latest_stock(tagged).select(*key, "part_key", "on_hand", "snapshot_month").join(
+        monthly_forecast(demand), ["part_key", "PLANT_CODE"])
     out = joined.select(*key, "on_hand", _first_shortage(
         F.col("demand"), F.col("snapshot_month"), F.col("on_hand")).alias("first")).where("first.month IS NOT NULL")
-    month = F.col("first.month")
-    return out.select(*key, "on_hand",
-                      F.make_date(F.floor(month / 12).cast("int"), month % 12 + 1, F.lit(1)).alias("stockout_month"),
+    return out.select(*key, "on_hand", _first_of(F.col("first.month")).alias("stockout_month"),
                       F.col("first.total").alias("demand"), (F.col("first.total") - F.col("on_hand")).alias("shortage"))
+
+
+def _up_to_multiple(quantity: Column, unit: Column) -> Column:
+    """The smallest multiple of ``unit`` that is no less than ``quantity``; any quantity will do if the unit is 0."""
+    return F.when(unit > 0, quantity + F.pmod(-quantity, F.greatest(unit, F.lit(1)))).otherwise(quantity)
+
+
+def replenishment_plan(tagged: DataFrame, demand: DataFrame) -> DataFrame:
+    """The monthly orders that keep each part at its buffer, planned anew from every snapshot.
+
+    Stock starts as that on hand and on order. Each month up to the last with a forecast, demand leaves it; if it
+    is then below the buffer, one order arrives: the smallest that fills the buffer, by minimum lot and rounding
+    value. Orders are split into lots of at most the maximum lot, and placed the lead time earlier. Quantities
+    that can't be read count as 0. The months of a part and plant are gathered once and walked for each snapshot.
+    """
+    number = lambda name: F.coalesce(parse_bigint(name, signed=False), F.lit(0))
+    stock = _latest_stock(tagged).select(
+        "snapshot_tag", "O8_PART_NO", "PLANT_CODE", "O8_SUPPLIER_CODE", "part_key", "snapshot_month",
+        (F.col("on_hand") + number("O8_OPEN_PURCHASE_ORDER_QTY_IN_RUOM") + number("O8_OPEN_SHOP_ORDER_QTY_IN_RUOM")).alias("stock"),
+        number("O8_TOTAL_BUFFER_QTY_IN_RUOM").alias("buffer"), number("O8_MIN_LOT_SIZE").alias("least"), number("MAX_LOT_SIZE").alias("most"),
+        number("O8_ORDER_QTY_IN_RUOM_ROUNDING_VALUE").alias("unit"), number("O8_REPLENISHMENT_LEAD_TIME").alias("lead"))
+    # Months after the last forecast would be walked for nothing; they have no volume.
+    forecast = monthly_forecast(demand.where("FORECAST_VOLUME IS NOT NULL"))
+    last = F.element_at("demand", -1)["month"]
+    months = F.when(last > F.col("snapshot_month"), F.sequence(F.col("snapshot_month") + 1, last)).otherwise(F.array().cast("array<int>"))
+    order = "struct<month:int,quantity:bigint,stock_after:bigint>"
+    start = F.struct(F.col("stock").alias("stock"), F.array().cast(f"array<{order}>").alias("orders"))
+
+    def step(state: Column, month: Column) -> Column:
+        left = state["stock"] - F.coalesce(F.try_element_at(F.col("volumes"), month), F.lit(0))
+        quantity = F.when(left < F.col("buffer"), _up_to_multiple(F.greatest(F.col("buffer") - left, F.col("least")), F.col("unit"))).otherwise(0)
+        after = left + quantity
+        new = F.struct(month.alias("month"), quantity.alias("quantity"), after.alias("stock_after"))
+        return F.struct(after.alias("stock"), F.when(quantity > 0, F.array_append(state["orders"], new)).otherwise(state["orders"]).alias("orders"))
+
+    joined = stock.join(forecast, ["part_key", "PLANT_CODE"]).withColumn("volumes", F.map_from_entries("demand"))
+    orders = joined.withColumn("o", F.explode(F.aggregate(months, start, step)["orders"]))
+    quantity, first_day = F.col("o.quantity"), _first_of(F.col("o.month"))
+    lots = F.when(F.col("most") > 0, F.expr("(o.quantity + most - 1) div greatest(most, 1)")).otherwise(1)
+    return orders.select("snapshot_tag", "O8_PART_NO", "PLANT_CODE", "O8_SUPPLIER_CODE", first_day.alias("month"),
+                         F.date_sub(first_day, F.col("lead").cast("int")).alias("order_by"), quantity.alias("quantity"),
+                         lots.cast("bigint").alias("lots"), F.col("o.stock_after").alias("stock_after"))

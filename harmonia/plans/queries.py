@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from harmonia.functions.parse import parse_decimal
 from harmonia.functions.text import WHITESPACE_CLASS
 from harmonia.operators import (
-    conform, demand, forecast, fx, graph, history, lineage, masters, matching, quality, repair, sales,
-    schedule, stock, validation, versions,
+    conform, demand, discovery, forecast, fx, graph, history, lineage, masters, matching, quality, release,
+    repair, sales, schedule, stock, validation, versions,
 )
 from harmonia.operators.joins import find_hot_keys
 from harmonia.operators.transform import constant_enrich as add_constants
@@ -257,16 +257,18 @@ def material_version_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return history.version_conflicts(cur, ["PartNumber", "PlantCode"], MATERIAL_OUTPUT_COLUMNS)
 
 
+def _successors(tagged: DataFrame) -> DataFrame:
+    """(node, succ): the replacement that each part names in its latest snapshot."""
+    per_tag = tagged.where("O8_PART_NO IS NOT NULL").groupBy("O8_PART_NO", "snapshot_tag").agg(
+        F.min("O8_REPLACEMENT_PART").alias("succ"))
+    latest = per_tag.groupBy("O8_PART_NO").agg(F.max_by("succ", "snapshot_tag").alias("succ"))
+    return latest.where(F.col("succ").isNotNull()).select(F.col("O8_PART_NO").alias("node"), "succ")
+
+
 def replacement_part_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Each part's replacement chain followed to its final successor."""
     rows = _tagged_materials(spark, folder).where(F.col("O8_PART_NO").isNotNull())
-    per_tag = rows.groupBy("O8_PART_NO", "snapshot_tag").agg(
-        F.min("O8_REPLACEMENT_PART").alias("succ"))
-    latest = per_tag.groupBy("O8_PART_NO").agg(F.max_by("succ", "snapshot_tag").alias("succ"))
-    successors = latest.where(F.col("succ").isNotNull()).select(
-        F.col("O8_PART_NO").alias("node"), "succ")
-    nodes = rows.select(F.col("O8_PART_NO").alias("node"))
-    resolved = graph.resolve_successors(successors, nodes)
+    resolved = graph.resolve_successors(_successors(rows), rows.select(F.col("O8_PART_NO").alias("node")))
     return resolved.select(F.col("node").alias("O8_PART_NO"), F.col("final").alias("final_part"),
                            "hops", "status")
 
@@ -593,3 +595,46 @@ def supplier_demand_exposure(spark: SparkSession, folder: str) -> DataFrame:
     """Forecast demand per customer region that depends on each supplier."""
     return demand.supplier_exposure(read_named_table(spark, folder, "demand_forecast"),
                                     material_current(spark, folder), current_customers(spark, folder))
+
+
+def sales_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's site sales changed after the month, as transactions arrived in later files."""
+    return sales.sales_restatements(_transactions(spark, folder))
+
+
+def replenishment_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly orders that keep each part at its buffer, planned from every snapshot."""
+    return stock.replenishment_plan(_tagged_materials(spark, folder), read_named_table(spark, folder, "demand_forecast"))
+
+
+def release_snapshots(spark: SparkSession, folder: str, released_path: str | None = None) -> DataFrame:
+    """Which snapshots are good enough to be curated; the rows of all are stored, held ones apart.
+
+    The rows go to ``released_path``, or to the session's working folder.
+    """
+    tagged = _tagged_materials(spark, folder)
+    checked = release.check_snapshots(tagged)
+    release.store_released(tagged, checked, released_path or scratch_folder(spark, "released-snapshots"))
+    return checked
+
+
+def reassign_phased_out_demand(spark: SparkSession, folder: str, planned_path: str | None = None) -> DataFrame:
+    """Demand passed on from phased-out parts to the replacement active in that month, as stored.
+
+    The table goes to ``planned_path``, or to the session's working folder.
+    """
+    planned = demand.reassign_phased_out(read_named_table(spark, folder, "demand_forecast"), material_current(spark, folder),
+                                         _successors(_tagged_materials(spark, folder)))
+    target = planned_path or scratch_folder(spark, "planned-demand")
+    safe_overwrite(planned, target)
+    return spark.read.schema(planned.schema).parquet(target)
+
+
+# The landed tables whose columns are compared.
+LANDED_TABLES = ["material_snapshot", "vendor_extract", "control_objects", "feed_config", "fx_rate_feed", "customer_sheet",
+                 "demand_forecast", "pos_transactions", "product_hierarchy", "site_master", "fx_rate_type"]
+
+
+def joinable_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Columns of different landed tables that hold the same keys."""
+    return discovery.joinable_columns({name: read_named_table(spark, folder, name) for name in LANDED_TABLES})

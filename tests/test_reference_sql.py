@@ -40,7 +40,9 @@ REPORTS = {
     "material_version_history": q.material_version_history, "restore_damaged_text": q.restore_damaged_text,
     "stockout_forecast": q.stockout_forecast, "missing_rate_files": q.missing_rate_files,
     "validate_transactions": q.validate_transactions, "monthly_product_sales": q.monthly_product_sales,
-    "supplier_demand_exposure": q.supplier_demand_exposure,
+    "supplier_demand_exposure": q.supplier_demand_exposure, "sales_restatements": q.sales_restatements,
+    "replenishment_plan": q.replenishment_plan, "joinable_columns": q.joinable_columns,
+    "reassign_phased_out_demand": q.reassign_phased_out_demand,
 }
 
 
