@@ -5,9 +5,9 @@ the first ``n - ceil(0.8 n) + 1`` of each. With a prefix that is longer by ``m -
 Every document picks the ``m`` with the lowest estimated cost, so that texts full of common
 passages need many shared shingles before anything is compared.
 
-Documents with the same set are one node. Nodes that have the smallest of their shingles in common, in
-any of a few orders, are first compared with one of them; only nodes that this leaves in different
-components are then joined pair by pair. So large groups of copies cost links, not pairs, and no
+Documents with the same set are one node. Nodes that have the smallest of their shingles in common, in any
+of a few orders, are first compared with the least edited of them; only nodes that this leaves in
+different components are then joined pair by pair. So large groups of copies cost links, not pairs, and no
 link that matters is lost.
 """
 
@@ -182,6 +182,17 @@ def _verified(documents: DataFrame, pairs: DataFrame) -> DataFrame:
     return links
 
 
+def _hubs(facts: DataFrame) -> DataFrame:
+    """Pairs (node, hub): for each order, the hub among the nodes with the same smallest shingle.
+
+    The hub is the node of which most of the prefix occurs elsewhere. In a group of edited copies that is the one
+    with the fewest edits, to which the others are most similar.
+    """
+    alike = facts.select("node", (F.col("listed") / F.col("p")).alias("common"), F.posexplode("smallest").alias("order", "smallest"))
+    hubs = alike.groupBy("order", "smallest").agg(F.max_by("node", F.struct("common", "node")).alias("hub"), F.count("*").alias("size"))
+    return alike.join(hubs.where("size > 1"), ["order", "smallest"]).where("hub != node").select("node", "hub").distinct()
+
+
 def near_duplicate_components(documents: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id.
 
@@ -197,14 +208,12 @@ def near_duplicate_components(documents: DataFrame) -> DataFrame:
     shared = stored(shared, "shared")
     lists = stored(entries.join(shared, "shingle").dropDuplicates(["shingle", "node"]), "lists")
     discard(shared)
-    nodes = lists.select("node").distinct()
+    listed = lists.groupBy("node").agg(F.count("*").alias("listed"))
     facts = prefixes.select("node", "n", F.size("prefix").alias("p"), "need", "smallest", *_BITS)
-    facts = stored(facts.join(nodes, "node", "left_semi").dropDuplicates(["node"]), "facts")
+    facts = stored(facts.dropDuplicates(["node"]).join(listed, "node"), "facts")
 
-    alike = facts.select("node", F.posexplode("smallest").alias("order", "smallest"))
-    hubs = alike.groupBy("order", "smallest").agg(F.min_by("node", F.xxhash64("order", "node")).alias("hub"), F.count("*").alias("size")).where("size > 1").drop("size")
-    hubs = alike.join(hubs, ["order", "smallest"]).where("hub != node").select("node", "hub").distinct()
-    facts = facts.drop("smallest")
+    hubs = _hubs(facts)
+    facts = facts.drop("smallest", "listed")
     near = (hubs.alias("h").join(facts.alias("x"), F.col("h.node") == F.col("x.node")).join(facts.alias("y"), F.col("h.hub") == F.col("y.node"))
             .where(_near()).select(F.col("h.hub").alias("a"), F.col("h.node").alias("b")))
     links = _verified(documents, near)
