@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from harmonia.llm import textarrays as ta
-from harmonia.llm.staging import ROW, numbered, stored
+from harmonia.llm.staging import ROW, discard, numbered, stored
 
 LENGTH, GRAM, BLOCK = 100, 32, 50
 # Surroundings merged by one task at a time, and of one shard; bytes.
@@ -194,13 +194,16 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     firsts = stored(firsts, "firsts")
     copies = found.select("row", "first", "count", "around", "place").join(firsts.where("n > 1").select("around", F.col("lead.place").alias("lead")), "around")
     copies = copies.where("place != lead")
-    spans = copies.select("row", "first", (F.col("first") + F.col("count") + (LENGTH - 1)).alias("end"))
+    spans = stored(copies.select("row", "first", (F.col("first") + F.col("count") + (LENGTH - 1)).alias("end")), "copies")
+    discard(found)
     # The first ones are compared with the different surroundings of the same anchor.
     groups = stored(firsts.groupBy("gram").agg(F.count("*").alias("size")).where("size > 1"), "groups")
     total = groups.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
     leads = stored(firsts.join(groups, "gram").select("lead.place", "size"), "leads")
+    discard(firsts, groups)
     opened = _surroundings(documents, _bit_table(leads.select(F.col("place").alias("h"))), "place").drop("around")
     opened = stored(opened.join(leads, "place"), "opened")
+    discard(leads)
     tasks = int(total * 1.5 * LENGTH // GROUP_BYTES) + 1
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
