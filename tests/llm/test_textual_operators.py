@@ -6,13 +6,17 @@ import hashlib
 import itertools
 import random
 import re
+import time
 from collections import defaultdict
+from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from harmonia.llm import decontamination, fuzzy_lines, licences, near_duplicates, repeated_bytes
 from harmonia.llm.components import component_labels
 from harmonia.llm.licence_texts import TEXTS
+from harmonia.llm.staging import stored
 
 DOCS = "doc_id long, text string, extra string"
 ODD = [(9001, None, None), (9002, "", "x"), (9003, " \n\t ", None), (9004, "a " * 3000, None)]
@@ -246,3 +250,15 @@ def test_documents_without_leaks_keep_their_columns(spark):
     docs = spark.createDataFrame([(1, "one two three", 777, "mine"), (2, "four five", 888, None)], "doc_id long, text string, n_words int, matches string")
     benchmark = spark.createDataFrame([("a", "four five")], "item_id string, text string")
     assert [tuple(r) for r in decontamination.without_leaks(docs, benchmark).collect()] == [(1, "one two three", 777, "mine")]
+
+
+def test_stored_tables_leave_no_shuffled_files(spark, scratch):
+    disks = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    shuffled = lambda: {path for disk in disks for path in Path(disk).rglob("shuffle_*.data")}
+    before = shuffled()
+    table = stored(spark.range(0, 1000, 1, 4).groupBy((F.col("id") % 10).alias("k")).count(), "counts")
+    deadline = time.monotonic() + 20
+    while shuffled() - before and time.monotonic() < deadline:
+        time.sleep(0.2)
+    assert not shuffled() - before
+    assert table.count() == 10
