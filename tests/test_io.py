@@ -1,5 +1,6 @@
 """Round trips through files and tables, on small rows built here (including awkward values)."""
 
+import hashlib
 import io
 import os
 import zipfile
@@ -290,3 +291,21 @@ def test_landing_twice_counts_each_file_once(spark, scratch):
         spark, "o8_master_data", f"{scratch}/raw", "o8_master_data_*.csv").collect()]
     assert counts == [("o8_master_data_20260113.csv", 5)]
     assert os.path.isdir(f"{scratch}/raw/_previous")
+
+
+def test_many_small_files_are_written_by_several_tasks(spark, scratch):
+    from harmonia.sinks.tables import write_files_by_name
+
+    rows = spark.range(40).selectExpr("concat('a file+%20_', id, '.csv') as name", "id")
+    tracker = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("files", "")
+    try:
+        write_files_by_name(rows, f"{scratch}/files", "name", options={"header": "true"})
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    stages = [tracker.getStageInfo(s) for job in tracker.getJobIdsForGroup("files") for s in tracker.getJobInfo(job).stageIds]
+    tasks = [s.numTasks for s in stages if s and s.name.startswith("save")]
+    assert tasks[-1] == int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for k in range(40):
+        with open(f"{scratch}/files/a file+%20_{k}.csv") as file:
+            assert file.read() == f"id\n{k}\n"
