@@ -14,7 +14,9 @@ lists the folder between the two renames finds it missing.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,24 @@ from pyspark.sql.types import StringType, StructType
 from harmonia.sinks import fs
 
 
+# So many files are open at once in a task; one that writes into more folders sorts the rest of its rows.
+_OPEN_FILES = 20
+# Up to so many files are each put together by a task of their own from rows stored by name.
+_FEW_NAMES = 32
+
+
+@contextmanager
+def _unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let tasks write into several folders at once, where they would sort and spill all their rows first."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting, "0")
+    spark.conf.set(setting, str(_OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def safe_overwrite(df: DataFrame, path: str, fmt: str = "parquet",
                    partition_by: list[str] | None = None,
                    options: Mapping[str, str] | None = None) -> str:
@@ -138,7 +158,8 @@ def write_files_by_name(df: DataFrame, folder: str, name_column: str, fmt: str =
 
     Each file is written by one task, row by row, and many files are written in parallel. ``gathered`` says
     that every name's rows are in one task already, as when whole files are read; otherwise they are
-    brought together first. The name column itself is not written. A name in ``empty_names`` that has no rows gets
+    brought together first: stored by name as compressed columns if there are few names, so that large files
+    aren't shuffled, else by a shuffle. The name column itself is not written. A name in ``empty_names`` that has no rows gets
     a file too, with a header if the format has one. An existing file of the same name is kept under
     ``_previous/``. Returns the written paths.
     """
@@ -146,11 +167,19 @@ def write_files_by_name(df: DataFrame, folder: str, name_column: str, fmt: str =
     folder = folder.rstrip("/")
     written: list[str] = []
     staging = fs.staging_path(f"{folder}/files")
-    # With a number of its own the shuffle isn't merged into few tasks, which would write many small files one by one.
-    rows = df if gathered else df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), F.col(name_column))
-    # Nobody reads the staging folder before the job has ended, so each task may put its files in place itself.
-    placed = {"mapreduce.fileoutputcommitter.algorithm.version": "2", **(options or {})}
-    rows.write.mode("error").format(fmt).options(**placed).partitionBy(name_column).save(staging)
+    by_name = fs.staging_path(f"{folder}/files", "by-name")
+    # Nobody reads the staging folders before the job has ended, so each task may put its files in place itself.
+    placed = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
+    few = not gathered and 0 < df.select(name_column).distinct().limit(_FEW_NAMES + 1).count() <= _FEW_NAMES
+    with _unsorted_writes(spark):
+        if few:
+            df.write.mode("error").options(compression="zstd", **placed).partitionBy(name_column).parquet(by_name)
+            _write_one_each(spark, by_name, staging, df.drop(name_column).schema, fmt, options or {})
+        else:
+            # With a number of its own the shuffle isn't merged into few tasks, which would write many small files one by one.
+            rows = df if gathered else df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), F.col(name_column))
+            rows.write.mode("error").format(fmt).options(**placed, **(options or {})).partitionBy(name_column).save(staging)
+    fs.remove_own(spark, by_name)
     parts = [(fs.partition_value(path.rsplit("/", 2)[1]), path) for path in fs.part_files(spark, staging)]
     names = {value for value, _ in parts}
     if len(names) != len(parts):
@@ -171,6 +200,18 @@ def write_files_by_name(df: DataFrame, folder: str, name_column: str, fmt: str =
     return written
 
 
+def _write_one_each(spark: SparkSession, stored: str, staging: str, schema: StructType, fmt: str, options: Mapping[str, str]) -> None:
+    """Write the rows stored in each folder of ``stored`` as one file in a folder of the same name, several at a time."""
+
+    def write(path: str) -> None:
+        rows = spark.read.schema(schema).parquet(path).coalesce(1)
+        rows.write.mode("error").format(fmt).options(**options).save(f"{staging}/{path.rsplit('/', 1)[1]}")
+
+    with ThreadPoolExecutor(16) as pool:
+        for _ in pool.map(write, fs.list_dirs(spark, stored)):
+            pass
+
+
 def _move_into_place(spark: SparkSession, src: str, target: str) -> str:
     if fs.exists(spark, target):
         fs.rename(spark, target, fs.previous_version_path(target))

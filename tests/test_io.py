@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from harmonia.plans import stages
-from harmonia.sinks import audit, tables
+from harmonia.sinks import audit, fs, tables
 from harmonia.sources import csv as csvsrc
 from harmonia.sources.excel import excel_scan
 from harmonia.sources.files import binary_file_inventory
@@ -332,3 +332,19 @@ def test_inventory_digests_files_piece_by_piece(spark, scratch):
     assert found == {name: (len(content), hashlib.sha256(content).hexdigest()) for name, content in files.items()}
     # No step asks for a file's whole content.
     assert "sha2(content" not in table._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_every_large_file_is_written_by_a_task_of_its_own(spark, scratch, monkeypatch):
+    moved, rename_all = [], fs.rename_all
+    monkeypatch.setattr(fs, "rename_all", lambda session, moves: (moved.extend(moves), rename_all(session, moves)))
+    monkeypatch.setattr(tables, "_FEW_NAMES", 3)
+    few = spark.range(0, 40, numPartitions=4).selectExpr("concat('f', id % 3, '.csv') as f", "cast(id as string) as a")
+    many = spark.range(0, 40, numPartitions=4).selectExpr("concat('f', id % 4, '.csv') as f", "cast(id as string) as a")
+    for df, folder in ((few, "few"), (many, "many")):
+        moved.clear()
+        written = tables.write_files_by_name(df, f"{scratch}/{folder}", "f", "csv", csvsrc.SOURCE_DIALECT.write_options())
+        back = csvsrc.csv_scan(spark, written, ["a"], file_column="f")
+        assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
+        # A task gives all of its files the same name.
+        assert folder == "many" or len({source.rsplit("/", 1)[1] for source, _ in moved}) == 3
+    assert not [name for name in os.listdir(f"{scratch}/few") if "by-name" in name]
