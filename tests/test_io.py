@@ -1,10 +1,13 @@
 """Round trips through files and tables, on small rows built here (including awkward values)."""
 
+import glob
 import hashlib
 import io
 import os
+import time
 import zipfile
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -348,3 +351,20 @@ def test_every_large_file_is_written_by_a_task_of_its_own(spark, scratch, monkey
         # A task gives all of its files the same name.
         assert folder == "many" or len({source.rsplit("/", 1)[1] for source, _ in moved}) == 3
     assert not [name for name in os.listdir(f"{scratch}/few") if "by-name" in name]
+
+
+def test_rows_go_to_their_folders_without_being_gathered_first(spark, scratch):
+    def with_a_look_at_the_files(batches):
+        for batch in batches:
+            yield batch
+        written, end = [], time.monotonic() + 10
+        while not written and time.monotonic() < end:
+            time.sleep(0.1)
+            written = glob.glob(f"{scratch}/**/part-*", recursive=True, include_hidden=True)
+        yield pa.RecordBatch.from_pydict({"a": [str(bool(written))], "f": ["last"]}, schema=batch.schema)
+
+    rows = spark.range(0, 100_000, numPartitions=1).selectExpr("cast(id as string) as a", "concat('f', id % 3) as f")
+    tables.safe_overwrite(rows.mapInArrow(with_a_look_at_the_files, "a string, f string"), f"{scratch}/table", partition_by=["f"])
+    stored = spark.read.parquet(f"{scratch}/table")
+    assert stored.count() == 100_001
+    assert [r.a for r in stored.where("f = 'last'").collect()] == ["True"]
