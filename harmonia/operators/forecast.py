@@ -15,6 +15,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from harmonia.session import materialize
+
 SERIES_KEY = ["MATERIAL_NO", "CUSTOMER_CODE", "PLANT", "YEAR_NO", "MONTH_NO"]
 # Whose earlier months are averaged. Most pairs of material and customer have few months of their own.
 LEVELS = {
@@ -54,7 +56,8 @@ def with_history(series: DataFrame, known_until: int | None = None) -> DataFrame
 
     Actuals from month ``known_until`` on are not looked at. Each value that is missing becomes 0 and is
     marked by a ``no_...`` column. Months are summed up before they are put in order, so a customer or
-    material with very many rows is a short list of months.
+    material with very many rows is a short list of months. The tables of months grow with the demand, so
+    they are joined by merging and never sent whole to every task.
     """
     known = F.col("actual_log") if known_until is None else F.when(F.col("month_ix") < known_until, F.col("actual_log"))
     seen = series
@@ -64,7 +67,7 @@ def with_history(series: DataFrame, known_until: int | None = None) -> DataFrame
         values = {name: F.try_divide(F.sum("total").over(before), F.sum("n").over(before))}
         if name == "material_level":
             values["latest"] = F.last(F.try_divide("total", "n"), ignorenulls=True).over(before)
-        seen = seen.join(months.withColumns(values).drop("total", "n"), [*keys, "month_ix"], "left")
+        seen = seen.join(months.withColumns(values).drop("total", "n").hint("merge"), [*keys, "month_ix"], "left")
     return seen.withColumns({f"no_{c}": F.col(c).isNull().cast("double") for c in KNOWN_BEFORE}).fillna(0.0, KNOWN_BEFORE)
 
 
@@ -78,7 +81,7 @@ def train_demand_model(history: DataFrame) -> PipelineModel:
 
 def forecast_open_months(demand: DataFrame) -> DataFrame:
     """Learn from every month with actuals and predict the months that have none yet."""
-    history = with_history(monthly_series(demand))
+    history = materialize(with_history(materialize(monthly_series(demand))))
     scored = train_demand_model(history).transform(history.where(F.col("actual").isNull()))
     return scored.select(*SERIES_KEY, F.col("forecast").alias("forecast_volume"),
                          signed_exp(F.col("pred_log")).alias("predicted_demand"))

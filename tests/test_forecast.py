@@ -39,6 +39,13 @@ def test_model_learns_from_history_where_no_forecast_helps(spark):
         assert found[f"M{m}"].predicted_demand == pytest.approx(10 * 4 ** m, rel=0.25)
 
 
+def test_months_known_before_are_never_broadcast(spark, data_root):
+    """Compressed files look small to the optimiser, but these tables grow with the demand."""
+    demand = spark.read.parquet(os.path.join(data_root, "sf0.01", "demand_forecast.parquet"))
+    history = forecast.with_history(forecast.monthly_series(demand))
+    assert "Broadcast" not in history._jdf.queryExecution().executedPlan().toString()
+
+
 def test_export_split_never_wraps(spark):
     df = spark.createDataFrame([(1, 2147483647), (2, 2147483648), (3, None), (4, -2147483649)],
                                "id int, v bigint")
