@@ -98,7 +98,8 @@ def csv_scan(spark: SparkSession, paths: list[str] | str, columns: list[str],
     """
     reader = (spark.read.options(**dialect.read_options()).schema(text_schema(columns))
               .option("header", str(header).lower()).option("enforceSchema", "false"))
-    df = reader.csv(paths)
+    with fs.listed_together(spark):
+        df = reader.csv(paths)
     if file_column:
         df = df.select(landed_file_name().alias(file_column), *columns)
     return df

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql.types import StructType
 
-from harmonia.sources.csv import text_schema
+from harmonia.sources.csv import csv_scan, text_schema
 from harmonia.streaming import ingest
 
 COLS = ["Rate_type", "Country_cd", "Country_name", "from_Currency", "to_Currency",
@@ -93,3 +93,16 @@ def test_files_keep_their_names_and_rows(spark, scratch):
     ingest.fx_rate_dedupe_stream(spark, f"{scratch}/in", f"{scratch}/first", f"{scratch}/progress", f"{scratch}/ck2", COLS)
     kept = ingest.read_batches(spark, f"{scratch}/first", StructType.fromDDL(ingest.DEDUPE_SCHEMA), ("exchange_month",))
     assert sorted(r.file_name for r in kept.collect()) == sorted(names)
+
+
+def test_many_files_are_listed_by_few_tasks(spark, scratch):
+    for k in range(60):
+        land(f"{scratch}/in", f"fx_{k}.csv", [f"1000,DE,Germany,EUR,USD,1.{k},2024-01-01"], 1_700_000_000)
+    context = spark.sparkContext
+    context.setJobGroup("listing", "listing")
+    rows = csv_scan(spark, [f"{scratch}/in/fx_{k}.csv" for k in range(60)], COLS)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [s for job in status.getJobIdsForGroup("listing") for s in status.getJobInfo(job).stageIds]
+    assert stages and all(status.getStageInfo(s).numTasks < 60 for s in stages)
+    assert rows.count() == 60
