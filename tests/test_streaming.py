@@ -95,6 +95,23 @@ def test_files_keep_their_names_and_rows(spark, scratch):
     assert sorted(r.file_name for r in kept.collect()) == sorted(names)
 
 
+def test_rate_dedupe_reads_only_the_latest_progress(spark, scratch):
+    """Progress of earlier batches is made unreadable for the test; later batches don't need it."""
+    run = lambda: ingest.fx_rate_dedupe_stream(spark, f"{scratch}/in", f"{scratch}/out", f"{scratch}/progress", f"{scratch}/ck", COLS,
+                                               max_files_per_trigger=1)
+    for k, date in enumerate(["2024-01-01", "2024-01-20"]):
+        land(f"{scratch}/in", f"fx_{k}.csv", [f"1000,DE,Germany,EUR,USD,1.{k},{date}"], 1_700_000_000 + k)
+    run()
+    for name in os.listdir(f"{scratch}/progress/batch_id=0"):
+        with open(f"{scratch}/progress/batch_id=0/{name}", "w") as file:
+            file.write("damaged")
+    land(f"{scratch}/in", "fx_2.csv", ["1000,DE,Germany,EUR,USD,1.2,2024-01-01", "1000,DE,Germany,EUR,USD,1.3,2023-12-01",
+                                       "1000,DE,Germany,EUR,USD,1.4,2024-01-21"], 1_700_000_002)
+    run()
+    kept = ingest.read_batches(spark, f"{scratch}/out", StructType.fromDDL(ingest.DEDUPE_SCHEMA), ("exchange_month",))
+    assert sorted(r.exchange_rate for r in kept.collect()) == [1.0, 1.1, 1.4]
+
+
 def test_many_files_are_listed_by_few_tasks(spark, scratch):
     for k in range(60):
         land(f"{scratch}/in", f"fx_{k}.csv", [f"1000,DE,Germany,EUR,USD,1.{k},2024-01-01"], 1_700_000_000)
