@@ -20,6 +20,15 @@ def with_snapshot_tag(df: DataFrame, file_column: str = "source_file",
     return df.withColumn(name, snapshot_tag(file_column))
 
 
+def together_by_key(df: DataFrame, key: list[str]) -> DataFrame:
+    """Shuffle rows by their key before anything sorts them.
+
+    A window that keeps the first rows would otherwise sort all that a task has read before it is shuffled. Wide
+    rows take many times the room in memory that they take in a columnar file, so that sort spills.
+    """
+    return df.repartition(*[F.col(k) for k in key])
+
+
 def latest_per_key(df: DataFrame, key: list[str], order: list[Column],
                    rank_name: str = "__rank") -> DataFrame:
     """Keep, per key, the first row under ``order`` (a list of sort expressions).
@@ -43,7 +52,7 @@ def current_rows(rows: DataFrame, key: list[str], columns: list[str],
     order = [F.col(tag).desc(), F.col(modified).desc()] + [F.col(c).asc_nulls_first()
                                                           for c in columns]
     w_all = Window.partitionBy(*[F.col(k) for k in key])
-    spans = rows.withColumn("first_tag", F.min(tag).over(w_all)) \
+    spans = together_by_key(rows, key).withColumn("first_tag", F.min(tag).over(w_all)) \
         .withColumn("last_tag", F.max(tag).over(w_all))
     return latest_per_key(spans, key, order)
 

@@ -60,3 +60,18 @@ def test_scans_prune_columns(spark, tables_dir):
 def test_price_history_shuffles_once(spark, tables_dir):
     plan = physical(q.material_price_history(spark, tables_dir))
     assert shuffles(plan) == 1
+
+
+def sorted_before_shuffle(df) -> bool:
+    """Whether a task sorts the material rows it reads before they are shuffled."""
+    lines = physical(df).splitlines()
+    scan = next(k for k, line in enumerate(lines) if "FileScan parquet" in line and "O8_PART_NO" in line)
+    shuffle = max(k for k in range(scan) if "Exchange hashpartitioning" in lines[k])
+    return any("Sort " in line for line in lines[shuffle:scan])
+
+
+@pytest.mark.parametrize("columns", [
+    ["O8_PART_NO", "PLANT_CODE", "STANDARD_PRICE", "O8_SUPPLIER_CODE", "O8_PART_STATUS"],
+])
+def test_current_materials_are_shuffled_before_they_are_sorted(spark, tables_dir, columns):
+    assert not sorted_before_shuffle(q.material_current(spark, tables_dir).select(*columns))
