@@ -73,6 +73,7 @@ def sorted_before_shuffle(df) -> bool:
 @pytest.mark.parametrize("columns", [
     ["O8_PART_NO", "PLANT_CODE", "STANDARD_PRICE", "O8_SUPPLIER_CODE", "O8_PART_STATUS"],
     ["O8_PART_NO", "O8_PHASE_OUT_DATE"],
+    ["O8_PART_NO", "PLANT_CODE", "O8_SUPPLIER_CODE"],
 ])
 def test_current_materials_are_shuffled_before_they_are_sorted(spark, tables_dir, columns):
     assert not sorted_before_shuffle(q.material_current(spark, tables_dir).select(*columns))
