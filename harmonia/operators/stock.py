@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from harmonia.functions.parse import parse_bigint
 from harmonia.operators.demand import digits_value_key
-from harmonia.operators.history import latest_per_key
+from harmonia.operators.history import latest_per_key, together_by_key
 from harmonia.schema import MATERIAL_COLUMNS
 
 
@@ -43,7 +43,7 @@ def _latest_stock(tagged: DataFrame) -> DataFrame:
     """Per snapshot, part and plant, the row that landed last, with its stock on hand if that is a whole number."""
     key = ["snapshot_tag", "O8_PART_NO", "PLANT_CODE"]
     order = [F.col("file_modified").desc()] + [F.col(c).asc_nulls_first() for c in MATERIAL_COLUMNS]
-    latest = latest_per_key(tagged.where("O8_PART_NO IS NOT NULL AND snapshot_tag IS NOT NULL"), key, order)
+    latest = latest_per_key(together_by_key(tagged.where("O8_PART_NO IS NOT NULL AND snapshot_tag IS NOT NULL"), key), key, order)
     month = F.substring("snapshot_tag", 1, 4).cast("int") * 12 + F.substring("snapshot_tag", 5, 2).cast("int") - 1
     return latest.withColumns({
         "part_key": digits_value_key("O8_PART_NO"), "on_hand": parse_bigint("O8_ON_HAND_QTY_IN_RUOM", signed=False),

@@ -77,3 +77,7 @@ def sorted_before_shuffle(df) -> bool:
 ])
 def test_current_materials_are_shuffled_before_they_are_sorted(spark, tables_dir, columns):
     assert not sorted_before_shuffle(q.material_current(spark, tables_dir).select(*columns))
+
+
+def test_stock_is_shuffled_before_it_is_sorted(spark, tables_dir):
+    assert not sorted_before_shuffle(q.replenishment_plan(spark, tables_dir))
