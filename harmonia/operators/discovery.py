joinable_columns: trim distinct values instead of every cell

Symptom: Listing the columns with common values took 1,403 CPU seconds per GB, most of it in the scan of the material rows.
Evidence: The test that leaves out empty values used the trimmed value, so the optimizer moved it to the scan, where several regular expressions ran on every cell. That stage took 99 of the JVM's 135 CPU seconds on 0.10 GB.
Fix: A cell is now kept if it holds anything but white space, and only distinct values are trimmed, once each. Cells are compared with their column's number instead of its names.
Effect: at 1 GB of input CPU 2442 -> 1074 s, shuffle 1.67 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 162 -> 53 s, peak JVM execution memory of a task 671 -> 369 MB; at 6 GB of input CPU 13313 -> 4878 s, shuffle 6.24 -> 7.57 GB, spill 2.52 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 236 -> 68 s, peak JVM execution memory of a task 705 -> 604 MB; with hot keys, at 1 GB of input CPU 2287 -> 1087 s, shuffle 1.66 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 1.01 GB, longest task 158 -> 56 s, peak JVM execution memory of a task 671 -> 369 MB.

@@ -23,12 +23,15 @@ def column_values(tables: Mapping[str, DataFrame]) -> DataFrame:
     frames = []
     for table, frame in tables.items():
         names = [f.name for f in frame.schema.fields if f.dataType.simpleString() in _KINDS]
-        cells = F.array(*[F.struct(F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name")).alias("column"),
-                                   F.col(c).cast("string").alias("value")) for c in names])
-        frames.append(frame.select(F.explode(cells).alias("c")).select("c.*").where("value IS NOT NULL").distinct())
-    trimmed = F.regexp_replace("value", edge, "")
-    plain = F.when(trimmed.rlike("^[0-9]+$"), F.regexp_replace(trimmed, "^0+(?=[0-9])", "")).otherwise(trimmed)
-    return reduce(DataFrame.unionByName, frames).select("column", plain.alias("value")).where("value != ''").distinct()
+        # Cells are compared with a column's number, which is shorter than its names.
+        cells = frame.select(F.posexplode(F.array(*[F.col(c).cast("string") for c in names])).alias("number", "value"))
+        columns = F.array(*[F.struct(F.lit(table).alias("table_name"), F.lit(c).alias("column_name")) for c in names])
+        # Every cell passes this test. One of the trimmed value would trim all cells instead of the distinct ones.
+        filled = cells.where(F.col("value").rlike(f"[^{WHITESPACE_CLASS}]")).distinct()
+        frames.append(filled.select(columns[F.col("number")].alias("column"), "value"))
+    trimmed = reduce(DataFrame.unionByName, frames).select("column", F.regexp_replace("value", edge, "").alias("value"))
+    plain = F.when(F.col("value").rlike("^[0-9]+$"), F.regexp_replace("value", "^0+(?=[0-9])", "")).otherwise(F.col("value"))
+    return trimmed.select("column", plain.alias("value")).distinct()
 
 
 def joinable_columns(tables: Mapping[str, DataFrame]) -> DataFrame:

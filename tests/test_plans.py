@@ -81,3 +81,12 @@ def test_current_materials_are_shuffled_before_they_are_sorted(spark, tables_dir
 
 def test_stock_is_shuffled_before_it_is_sorted(spark, tables_dir):
     assert not sorted_before_shuffle(q.replenishment_plan(spark, tables_dir))
+
+
+def test_joinable_columns_trim_distinct_values_only(spark, tables_dir):
+    lines = physical(q.joinable_columns(spark, tables_dir)).splitlines()
+    scans = [k for k, line in enumerate(lines) if "FileScan parquet" in line]
+    assert scans and any("regexp_replace" in line for line in lines)
+    for scan in scans:
+        shuffle = max(k for k in range(scan) if "Exchange hashpartitioning" in lines[k])
+        assert not any("regexp_replace" in line for line in lines[shuffle:scan])
