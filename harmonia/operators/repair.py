restore_damaged_text: look for damaged values once

Symptom: Restoring damaged text read all material rows six times: 6,183,624 rows for a table of 1,030,604.
Evidence: The distinct damaged values are the start of three steps. Each step needed other columns of them, so Spark could not reuse their shuffle and searched every cell of the table again.
Fix: The distinct damaged values are stored once in the checkpoint folder, and the three steps read them from there.
Effect: at 1 GB of input CPU 2432 -> 1896 s, shuffle 5.60 -> 5.60 GB, spill 0.00 -> 0.00 GB, read 5.03 -> 3.35 GB, longest task 76 -> 70 s, peak JVM execution memory of a task 240 -> 173 MB; at 6 GB of input CPU 13699 -> 8152 s, shuffle 35.57 -> 35.54 GB, spill 0.00 -> 0.00 GB, read 30.18 -> 20.12 GB, longest task 91 -> 77 s, peak JVM execution memory of a task 445 -> 445 MB; with hot keys, at 1 GB of input CPU 3504 -> 1738 s, shuffle 5.58 -> 5.57 GB, spill 0.00 -> 0.00 GB, read 5.02 -> 3.34 GB, longest task 89 -> 53 s, peak JVM execution memory of a task 240 -> 173 MB.

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from harmonia.schema import MATERIAL_COLUMNS
+from harmonia.session import materialize
 
 _MARK = "?"
 _KEY = ["O8_PART_NO", "PLANT_CODE"]
@@ -55,11 +56,12 @@ def damaged_text_repairs(materials: DataFrame, columns: list[str] | None = None)
     columns = columns or MATERIAL_COLUMNS
     # A struct compares NULL plants as equal in joins as well as in groups.
     rows = materials.where("O8_PART_NO IS NOT NULL").withColumn("plant", F.struct("PLANT_CODE"))
-    damaged = (rows.select("O8_PART_NO", "plant", F.explode(_cells(columns, _damaged)).alias("c"))
-               .groupBy("O8_PART_NO", "plant", "c.column_name", F.col("c.value").alias("damaged_value"))
-               .agg(F.count(F.lit(1)).alias("cells"))
-               .withColumn("length", F.length("damaged_value"))
-               .withColumn("pattern", _known_lengths(F.col("damaged_value"))))
+    # Stored, as all steps below start from it and would each search the material rows for it again.
+    damaged = materialize(rows.select("O8_PART_NO", "plant", F.explode(_cells(columns, _damaged)).alias("c"))
+                          .groupBy("O8_PART_NO", "plant", "c.column_name", F.col("c.value").alias("damaged_value"))
+                          .agg(F.count(F.lit(1)).alias("cells"))
+                          .withColumn("length", F.length("damaged_value"))
+                          .withColumn("pattern", _known_lengths(F.col("damaged_value"))))
     patterns = damaged.select(*_CELL_KEY, "length", "pattern").distinct()
     # At most one entry per column, so the list that a part's rows are joined to stays short.
     wanted = damaged.groupBy("O8_PART_NO", "plant").agg(F.collect_set("column_name").alias("wanted"))

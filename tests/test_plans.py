@@ -5,6 +5,7 @@ import re
 
 import pytest
 
+from harmonia.operators.repair import damaged_text_repairs
 from harmonia.plans import queries as q
 
 
@@ -90,3 +91,9 @@ def test_joinable_columns_trim_distinct_values_only(spark, tables_dir):
     for scan in scans:
         shuffle = max(k for k in range(scan) if "Exchange hashpartitioning" in lines[k])
         assert not any("regexp_replace" in line for line in lines[shuffle:scan])
+
+
+def test_damaged_values_are_looked_for_once(spark, tables_dir):
+    repairs = damaged_text_repairs(spark.read.parquet(os.path.join(tables_dir, "material_snapshot.parquet")))
+    # What is left to read are the sound values.
+    assert physical(repairs).count("FileScan parquet") == 1
